@@ -49,7 +49,7 @@ def local_time(ts: Column, tz: str) -> Column:
 
 def minutes_between(start: Column, end: Column) -> Column:
     """Fractional minutes from ``start`` to ``end``."""
-    return F.timestampdiff("MICROSECOND", start, end) / F.lit(60_000_000.0)
+    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(60_000_000.0)
 
 
 def ts_lit(value: datetime) -> Column:

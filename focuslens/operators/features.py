@@ -57,7 +57,7 @@ def horizon_steps(users: DataFrame, as_of: datetime, tz: str, hours: int = C.HOR
     local_now = local_of(as_of, tz)
     base = F.expr(f"timestamp_ntz'{local_now.strftime('%Y-%m-%d %H:%M:%S.%f')}'")
     steps = users.select("user_id", F.explode(F.sequence(F.lit(1), F.lit(hours))).alias("step"))
-    ts_local = F.timestampadd("HOUR", F.col("step"), base)
+    ts_local = F.timestamp_add("HOUR", F.col("step"), base)
     return steps.select("user_id", F.col("step").cast("int"), ts_local.alias("ts_local"),
                         F.hour(ts_local).alias("hour"))
 

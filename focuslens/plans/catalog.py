@@ -8,13 +8,23 @@ instant and the default zone; pass others to report a different moment.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from focuslens import config as C
 from focuslens.operators import dashboard as D
+from focuslens.operators import decisions as B
 from focuslens.operators import events as E
+from focuslens.operators import features as FT
+from focuslens.operators import forecast as FC
+from focuslens.operators import graph as G
+from focuslens.operators import insights as I
+from focuslens.operators import regime as RG
+from focuslens.operators import representation as R
+from focuslens.operators import sessions as S
+from focuslens.plans import jobs as J
+from focuslens.session import scratch_dir
 from focuslens.sources.tables import read_table, users_of
 
 AS_OF = C.REPORT_AS_OF
@@ -127,3 +137,274 @@ def top_activities(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
 
 def top_drivers(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
     return D.top_drivers(top_activities(spark, root, as_of, tz), _users(spark, root))
+
+
+def _t(spark, root, name):
+    return read_table(spark, root, name)
+
+
+# ---- features, forecasts, risk ----------------------------------------------
+
+def feature_frame(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    return FT.feature_frame(_ev(spark, root), as_of, tz)
+
+
+def feature_store_summary(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    return FT.feature_store_summary(feature_frame(spark, root, as_of, tz), _users(spark, root))
+
+
+def refresh_focus_features(spark, root, as_of: datetime = AS_OF, tz: str = TZ, out_base: str | None = None):
+    return J.refresh_focus_features(_ev(spark, root), _users(spark, root), as_of,
+                                    out_base or scratch_dir(spark, "focus_features"), tz)
+
+
+def quantile_forecast(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    return FT.quantile_forecast(feature_frame(spark, root, as_of, tz), as_of, tz)
+
+
+def approx_quantile_forecast(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    return FT.approx_quantile_forecast(feature_frame(spark, root, as_of, tz), as_of, tz)
+
+
+def daily_minutes(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    return FT.daily_minutes(_ev(spark, root), as_of, tz)
+
+
+def period_split(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    return FT.period_split(daily_minutes(spark, root, as_of, tz)).select(
+        "user_id", "local_date", "n_days", "is_recent", "in_risk_baseline", "in_regime_baseline")
+
+
+def anomaly_risk(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    return FT.anomaly_risk(FT.period_split(daily_minutes(spark, root, as_of, tz)), _users(spark, root))
+
+
+def horizon_lookup(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    return FT.horizon_lookup(feature_frame(spark, root, as_of, tz), _users(spark, root), as_of, tz)
+
+
+def recent_focus_mean(spark, root, as_of: datetime = AS_OF):
+    return FT.recent_focus_mean(_ev(spark, root), _users(spark, root), as_of)
+
+
+def blended_forecast(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    ev = _ev(spark, root)
+    return FC.blended_forecast(ev, FT.recent_focus_mean(ev, _users(spark, root), as_of), as_of, tz)
+
+
+def detect_regime(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    return RG.detect_regime(_ev(spark, root), _users(spark, root), as_of, tz)
+
+
+def ranked_schedule(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    return FC.ranked_schedule(blended_forecast(spark, root, as_of, tz), detect_regime(spark, root, as_of, tz))
+
+
+def backfill_daily_regimes(spark, root, first: datetime = datetime(2024, 1, 8, 18, 0), last: datetime = AS_OF,
+                           tz: str = TZ):
+    return RG.backfill_daily_regimes(_ev(spark, root), _users(spark, root), first, last, tz)
+
+
+def regime_snapshot_job(spark, root, as_of: datetime = AS_OF, tz: str = TZ, out_base: str | None = None):
+    return J.regime_snapshot_job(_ev(spark, root), _users(spark, root), _t(spark, root, "regime_snapshots"), as_of,
+                                 out_base or scratch_dir(spark, "regime"), tz)
+
+
+def seasonal_forecast(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    return FC.seasonal_forecast(_ev(spark, root), as_of, tz)
+
+
+def tomorrow_peak_hours(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    return FC.tomorrow_peak_hours(seasonal_forecast(spark, root, as_of, tz))
+
+
+# ---- decisions ----------------------------------------------------------------
+
+def _logs(spark, root):
+    return _t(spark, root, "interventions")
+
+
+def action_space(spark, root):
+    return B.action_space(_users(spark, root), _logs(spark, root))
+
+
+def recent_context(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    ev, users = _ev(spark, root), _users(spark, root)
+    return B.recent_context(ev, users, RG.detect_regime(ev, users, as_of, tz), as_of, tz)
+
+
+def action_prior(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    return B.action_prior(action_space(spark, root), recent_context(spark, root, as_of, tz))
+
+
+def latest_interventions(spark, root):
+    return B.latest_interventions(_logs(spark, root))
+
+
+def recommend_actions(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    logs, users = _logs(spark, root), _users(spark, root)
+    actions = B.action_space(users, logs)
+    return B.recommend_actions(actions, action_prior(spark, root, as_of, tz), B.latest_interventions(logs), logs,
+                               users)
+
+
+def estimate_uplift(spark, root):
+    logs, users = _logs(spark, root), _users(spark, root)
+    return B.estimate_uplift(B.action_space(users, logs), B.latest_interventions(logs), logs, users)
+
+
+# ---- transition graph -----------------------------------------------------------
+
+def _edges(spark, root):
+    return _t(spark, root, "influence_edges")
+
+
+def transitions(spark, root, as_of: datetime = AS_OF):
+    return G.transitions(_ev(spark, root), as_of)
+
+
+def build_influence_edges(spark, root, as_of: datetime = AS_OF):
+    return G.influence_edges(transitions(spark, root, as_of))
+
+
+def rebuild_influence_graph(spark, root, as_of: datetime = AS_OF, out_base: str | None = None):
+    table, _ = J.rebuild_influence_graph(_ev(spark, root), _edges(spark, root), as_of,
+                                         out_base or scratch_dir(spark, "graph"))
+    return table
+
+
+def top_edges(spark, root):
+    return G.top_edges(_edges(spark, root))
+
+
+def graph_nodes(spark, root):
+    return G.graph_nodes(G.scored_edges(_edges(spark, root)))
+
+
+def node_scores(spark, root):
+    return G.node_scores(G.scored_edges(_edges(spark, root)))
+
+
+def leverage_recommendations(spark, root):
+    scored = G.scored_edges(_edges(spark, root))
+    return G.leverage_recommendations(scored, G.node_scores(scored))
+
+
+# ---- embeddings -------------------------------------------------------------------
+
+def _vectors(spark, root, as_of, tz):
+    return R.lookback_vectors(_ev(spark, root), as_of, tz)
+
+
+def embed_texts(spark, root, encoder=None):
+    return R.embed_texts(E.with_event_text(_ev(spark, root)), encoder).select(
+        "event_id", "user_id", "text", "embedding", "used_hash_fallback")
+
+
+def class_prototypes(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    return R.class_prototypes(_vectors(spark, root, as_of, tz))
+
+
+def prototype_classify(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    v = _vectors(spark, root, as_of, tz)
+    out = R.prototype_classify(v, R.class_prototypes(v))
+    return out.select("event_id", "user_id", "predicted_class",
+                      R.round_half_up("raw_confidence", 4).alias("confidence"), "used_fallback")
+
+
+def spherical_kmeans(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    return R.spherical_kmeans(_vectors(spark, root, as_of, tz))
+
+
+def refresh_embeddings(spark, root, as_of: datetime = AS_OF, tz: str = TZ, out_base: str | None = None):
+    table, _ = J.refresh_embeddings(_ev(spark, root), _t(spark, root, "activity_embeddings"), _users(spark, root),
+                                    as_of, out_base or scratch_dir(spark, "embeddings"), tz)
+    return table
+
+
+def representation_summary(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    v = _vectors(spark, root, as_of, tz)
+    return R.representation_summary(R.prototype_classify(v, R.class_prototypes(v)), _users(spark, root))
+
+
+def embeddings_with_events(spark, root, as_of: datetime = AS_OF):
+    return R.embeddings_with_events(_t(spark, root, "activity_embeddings"), _ev(spark, root), as_of)
+
+
+def classification_quality(spark, root, as_of: datetime = AS_OF):
+    return R.classification_quality(embeddings_with_events(spark, root, as_of), _users(spark, root))
+
+
+def top_mismatches(spark, root, as_of: datetime = AS_OF):
+    return R.top_mismatches(embeddings_with_events(spark, root, as_of))
+
+
+# ---- insights and the dashboard document -------------------------------------------
+
+def seed_insights(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    return I.seed_insights(best_focus_window(spark, root, as_of, tz), class_totals(spark, root, as_of, tz),
+                           _users(spark, root))
+
+
+def rule_insights(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    return I.rule_insights(class_totals(spark, root, as_of, tz))
+
+
+def insight_prompts(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    return I.insight_prompts(class_totals(spark, root, as_of, tz), top_activities(spark, root, as_of, tz),
+                             _users(spark, root))
+
+
+def clean_insights(spark, root):
+    return I.clean_insights(_t(spark, root, "llm_responses"))
+
+
+def user_dashboard(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    return J.user_dashboard(_ev(spark, root), _users(spark, root), _t(spark, root, "llm_responses"), as_of, tz)
+
+
+# ---- ingest, replay and sessions --------------------------------------------------------
+
+def ingest_event_payloads(spark, root, as_of: datetime = AS_OF, tz: str = TZ, out_base: str | None = None):
+    return J.ingest_event_payloads(_t(spark, root, "payloads"), _ev(spark, root), as_of,
+                                   out_base or scratch_dir(spark, "ingest"), tz)
+
+
+def ingest_decision_posts(spark, root, out_base: str | None = None):
+    return J.ingest_decision_posts(_t(spark, root, "decision_posts"), _logs(spark, root),
+                                   out_base or scratch_dir(spark, "decisions"))
+
+
+def replay_offline_buffer(spark, root, as_of: datetime = AS_OF, tz: str = TZ, out_base: str | None = None):
+    base = out_base or scratch_dir(spark, "replay")
+    J.write_buffer(_t(spark, root, "payloads"), f"{base}/buffer")
+    return J.replay_buffer(spark, f"{base}/buffer", _ev(spark, root), as_of, base, f"{base}/buffer-next", tz)
+
+
+def extract_app(spark, root):
+    return S.title_apps(_t(spark, root, "focus_samples"))
+
+
+def categorize_titles(spark, root):
+    return S.categorize_titles(_t(spark, root, "focus_samples"))
+
+
+def sessionize_samples(spark, root, out_base: str | None = None):
+    return J.sessionize_samples(_t(spark, root, "focus_samples"), _ev(spark, root),
+                                out_base or scratch_dir(spark, "sessions"))
+
+
+def stream_ingest_payloads(spark, root, as_of: datetime = AS_OF, tz: str = TZ, out_base: str | None = None):
+    from focuslens.streaming.ingest import run_ingest_once
+    base = out_base or scratch_dir(spark, "stream-ingest")
+    run_ingest_once(spark, root, f"{base}/events", f"{base}/quarantine", f"{base}/checkpoint", as_of, tz,
+                    glob="payloads.parquet")
+    return spark.read.parquet(f"{base}/events").select("payload_id", "user_id", "event_type", "start_time",
+                                                      "duration_minutes", "focus_score", "metadata")
+
+
+def stream_sessionize_samples(spark, root, out_base: str | None = None):
+    from focuslens.streaming.sessionize import run_sessionize_once
+    base = out_base or scratch_dir(spark, "stream-sessions")
+    run_sessionize_once(spark, root, f"{base}/sessions", f"{base}/checkpoint", glob="focus_samples.parquet")
+    return spark.read.parquet(f"{base}/sessions")
