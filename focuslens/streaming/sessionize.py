@@ -70,7 +70,7 @@ def _fold(min_samples: int):
             run_type, run_start, run_meta, run_count = atype, ts, meta, 1
         state.update((run_type, run_start, run_meta, int(run_count), last_ts, last_sid, json.dumps(pending)))
         if pending:
-            state.setTimeoutTimestamp(max(r[0] for r in pending) // 1000 + 1)
+            state.setTimeoutTimestamp(pending[0][0] // 1000 + 1)
         if out:
             df = pd.DataFrame(out, columns=SESSION_COLUMNS)
             df["start_time"] = pd.to_datetime(df["start_time"], unit="us")
