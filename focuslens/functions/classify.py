@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from focuslens import config as C
@@ -79,34 +79,43 @@ def extract_app(title: Column) -> Column:
             .otherwise(whole))
 
 
-def categorize_title(title: Column) -> Column:
-    """The poller's first-match rules on a window title.
+# Outcomes of the title rules, indexed by rule number (0 = no activity).
+_RULE_TYPE = (None, "Deep Work", "Algorithm Practice", "Study", "Study", "Neutral", "Waste", "Neutral")
+_RULE_CLASS = (None, "Productive", "Productive", "Productive", "Productive", "Neutral", "Waste", "Neutral")
+_RULE_PLATFORM = (None, "IDE", "Browser", "PDF/Notes", "YouTube", "YouTube", None, None)
+_RULE_CONTEXT = (None, "Coding", "Interview Prep", "University Curriculum", "Learning", None, None, None)
 
-    Returns struct(event_type, classification, platform, context, trigger, app)
-    or null for a null or empty title.
-    """
-    t = F.lower(title)
 
-    def rule(event_type, classification, platform=None, context=None, trigger=None):
-        return F.struct(F.lit(event_type).alias("event_type"),
-                        F.lit(classification).alias("classification"),
-                        F.lit(platform).cast("string").alias("platform"),
-                        F.lit(context).cast("string").alias("context"),
-                        (trigger if trigger is not None else F.lit(None).cast("string")).alias("trigger"))
+def _pick(values, rule: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(v).cast("string") for v in values]), rule + 1)
+
 
+def with_title_category(df: DataFrame, title: str = "window_title", out: str = "cat") -> DataFrame:
+    """Add struct ``out`` (event_type, classification, platform, context,
+    trigger, app) by the poller's first-match rules on ``title``; null for a
+    null or empty title.
+
+    The lower-cased title and the number of the rule that fires are computed
+    once per row in their own projections; the struct fields are then
+    lookups by rule number.
+    """
+    lt, rule, trig = f"_{out}_lt", f"_{out}_rule", f"_{out}_trigger"
+    df = df.withColumn(lt, F.lower(F.col(title)))
+    t = F.col(lt)
     youtube = t.contains("youtube")
-    learning = first_word_present(t, C.LEARNING_WORDS)
-    waste = first_word_present(t, C.WASTE_WORDS)
-    picked = (F.when(contains_any(t, C.EDITOR_WORDS), rule("Deep Work", "Productive", "IDE", "Coding"))
-              .when(contains_any(t, C.ALGORITHM_SITE_WORDS),
-                    rule("Algorithm Practice", "Productive", "Browser", "Interview Prep"))
-              .when(contains_any(t, C.STUDY_DOC_WORDS),
-                    rule("Study", "Productive", "PDF/Notes", "University Curriculum"))
-              .when(youtube & learning.isNotNull(), rule("Study", "Productive", "YouTube", "Learning", learning))
-              .when(youtube, rule("Neutral", "Neutral", "YouTube"))
-              .when(waste.isNotNull(), rule("Waste", "Waste", trigger=waste))
-              .otherwise(rule("Neutral", "Neutral")))
-    return F.when(title.isNull() | (title == ""), F.lit(None)).otherwise(
-        F.struct(picked["event_type"].alias("event_type"), picked["classification"].alias("classification"),
-                 picked["platform"].alias("platform"), picked["context"].alias("context"),
-                 picked["trigger"].alias("trigger"), extract_app(title).alias("app")))
+    number = (F.when(F.col(title).isNull() | (F.col(title) == ""), F.lit(0))
+              .when(contains_any(t, C.EDITOR_WORDS), F.lit(1))
+              .when(contains_any(t, C.ALGORITHM_SITE_WORDS), F.lit(2))
+              .when(contains_any(t, C.STUDY_DOC_WORDS), F.lit(3))
+              .when(youtube & contains_any(t, C.LEARNING_WORDS), F.lit(4))
+              .when(youtube, F.lit(5))
+              .when(contains_any(t, C.WASTE_WORDS), F.lit(6))
+              .otherwise(F.lit(7)))
+    df = df.withColumn(rule, number)
+    r = F.col(rule)
+    df = df.withColumn(trig, F.when(r == 4, first_word_present(t, C.LEARNING_WORDS))
+                       .when(r == 6, first_word_present(t, C.WASTE_WORDS)))
+    value = F.struct(_pick(_RULE_TYPE, r).alias("event_type"), _pick(_RULE_CLASS, r).alias("classification"),
+                     _pick(_RULE_PLATFORM, r).alias("platform"), _pick(_RULE_CONTEXT, r).alias("context"),
+                     F.col(trig).alias("trigger"), extract_app(F.col(title)).alias("app"))
+    return df.withColumn(out, F.when(r == 0, F.lit(None)).otherwise(value)).drop(lt, rule, trig)

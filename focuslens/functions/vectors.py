@@ -1,15 +1,22 @@
 """Dense-vector expressions over array<double> columns.
 
-Higher-order array functions keep the work in the JVM; no Python worker is
-involved.  Helpers that reuse an intermediate array take and return a
+Higher-order array functions keep the work in the JVM; the hash embedding
+also has an Arrow-batched form, since hashing every token inside
+interpreted array lambdas is the slowest step of the embedding job.  Helpers that reuse an intermediate array take and return a
 DataFrame so the intermediate is computed once per row: Catalyst does not
 inline a non-trivial column into a projection that reads it more than once.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from focuslens import config as C
 
@@ -36,11 +43,69 @@ def hash_counts(text: Column, dim: int = C.HASH_DIM) -> Column:
                        lambda acc, p: F.transform(acc, lambda x, j: F.when(j == p["i"], x + p["s"]).otherwise(x)))
 
 
-def with_hash_embedding(df: DataFrame, text: str, out: str, dim: int = C.HASH_DIM) -> DataFrame:
-    """Add ``out``: the L2-normalised signed feature-hash vector of ``text``."""
+def with_hash_embedding(df: DataFrame, text: str, out: str, dim: int = C.HASH_DIM,
+                        vectorized: bool = True) -> DataFrame:
+    """Add ``out``: the L2-normalised signed feature-hash vector of ``text``.
+
+    ``vectorized`` hashes Arrow batches in a pandas UDF (token digests are
+    memoised per batch, and tokens repeat heavily); otherwise the whole
+    computation runs as JVM higher-order functions.  Both give the same
+    vectors.
+    """
+    if vectorized:
+        return df.withColumn(out, hash_embed_batch(dim)(F.col(text)))
     return with_normalized(df.withColumn(out, hash_counts(F.col(text), dim)), out, out)
 
 
+_TOKEN = re.compile(r"[a-z0-9_]+")
+
+
+def hash_vector(text: str | None, dim: int = C.HASH_DIM, cache: dict | None = None) -> np.ndarray:
+    """One text's normalised signed hash vector (the same rule as ``hash_counts``)."""
+    v = np.zeros(dim)
+    cache = {} if cache is None else cache
+    for tok in _TOKEN.findall((text or "").lower()):
+        slot = cache.get(tok)
+        if slot is None:
+            h = hashlib.sha256(tok.encode("utf-8")).digest()
+            slot = cache[tok] = ((h[0] + 256 * h[1]) % dim, 1.0 if h[2] % 2 == 0 else -1.0)
+        v[slot[0]] += slot[1]
+    n = float(np.sqrt((v * v).sum()))
+    return v / n if n > 0 else v
+
+
+def hash_embed_batch(dim: int = C.HASH_DIM):
+    """Pandas UDF: a batch of texts → their hash vectors.
+
+    The function is self-contained (standard library and NumPy only), so
+    Python workers need nothing from this package.
+    """
+    @F.pandas_udf(ArrayType(DoubleType()))
+    def embed(texts: pd.Series) -> pd.Series:
+        import hashlib as _h
+        import re as _re
+
+        import numpy as _np
+        import pandas as _pd
+
+        token = _re.compile(r"[a-z0-9_]+")
+        cache: dict = {}
+        out = []
+        for text in texts:
+            v = _np.zeros(dim)
+            for tok in token.findall((text or "").lower()):
+                slot = cache.get(tok)
+                if slot is None:
+                    h = _h.sha256(tok.encode("utf-8")).digest()
+                    slot = cache[tok] = ((h[0] + 256 * h[1]) % dim, 1.0 if h[2] % 2 == 0 else -1.0)
+                v[slot[0]] += slot[1]
+            n = float(_np.sqrt((v * v).sum()))
+            out.append(v / n if n > 0 else v)
+        return _pd.Series(out)
+
+    return embed
+
+
 def with_normalized(df: DataFrame, col: str, out: str) -> DataFrame:
     """Add ``out`` = ``col`` divided by its Euclidean norm; zero stays zero."""
     n = f"_{out}_norm"

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from focuslens import config as C
-from focuslens.functions.classify import categorize_title, extract_app
-from focuslens.operators.timeline import drop_bucket, hour_bucket, with_previous, with_running_count
+from focuslens.functions.classify import extract_app, with_title_category
+from focuslens.operators.timeline import (drop_bucket, hour_bucket, partition_by_bucket, with_previous,
+                                          with_running_count)
 
 SESSION_COLUMNS = ["user_id", "event_type", "start_time", "emitted_at", "duration_minutes", "metadata"]
 
@@ -35,10 +36,8 @@ def categorize_titles(samples: DataFrame) -> DataFrame:
     distinct non-empty title."""
     titles = (samples.where(F.col("window_title").isNotNull() & (F.col("window_title") != ""))
               .select("window_title").distinct())
-    c = categorize_title(F.col("window_title"))
-    return titles.select("window_title", c["event_type"].alias("event_type"),
-                         c["classification"].alias("classification"), c["platform"].alias("platform"),
-                         c["context"].alias("context"), c["trigger"].alias("trigger"), c["app"].alias("app"))
+    return with_title_category(titles).select("window_title", "cat.event_type", "cat.classification",
+                                              "cat.platform", "cat.context", "cat.trigger", "cat.app")
 
 
 def session_metadata(cat: F.Column, title: F.Column) -> F.Column:
@@ -50,15 +49,28 @@ def session_metadata(cat: F.Column, title: F.Column) -> F.Column:
 
 
 def label_samples(samples: DataFrame) -> DataFrame:
-    """Deduplicated samples with their categorisation (null = no activity)."""
-    dedup = samples.dropDuplicates(["sample_id"])
-    return dedup.select("user_id", "sample_id", "ts", "window_title",
-                        categorize_title(F.col("window_title")).alias("cat")).withColumn("atype", F.col("cat.event_type"))
+    """Deduplicated samples with their categorisation (null = no activity).
 
+    Copies of a sample share user and ts, so after one hash partitioning by
+    (user, hour bucket) they meet in the same partition: the deduplication
+    and every later window on the timeline reuse that single shuffle.
+    """
+    parted = partition_by_bucket(samples.select("user_id", "sample_id", "ts", "window_title"), ["user_id"],
+                                 hour_bucket("ts"))
+    dedup = parted.dropDuplicates(["user_id", "_tl_bucket", "sample_id"])
+    return with_title_category(dedup).withColumn("atype", F.col("cat.event_type"))
 
-def sessionize(samples: DataFrame, min_samples: int = C.MIN_SESSION_SAMPLES) -> DataFrame:
-    """Sessions of every user from raw samples (see module notes)."""
+
+def sessionize(samples: DataFrame, min_samples: int = C.MIN_SESSION_SAMPLES, materialize: bool = True) -> DataFrame:
+    """Sessions of every user from raw samples (see module notes).
+
+    The labelled samples and the per-run table each feed several branches
+    (bucket summaries, carries, the next-run join); with ``materialize``
+    they are checkpointed once instead of recomputed by every branch.
+    """
     s = label_samples(samples)
+    if materialize:
+        s = s.checkpoint(eager=True)
     order = ["ts", "sample_id"]
     s = with_previous(s, ["user_id"], order, ["atype"], hour_bucket("ts"), name="prev")
     starts = F.col("prev").isNull() | ~F.col("prev.atype").eqNullSafe(F.col("atype"))
@@ -66,6 +78,8 @@ def sessionize(samples: DataFrame, min_samples: int = C.MIN_SESSION_SAMPLES) ->
     runs = s.groupBy("user_id", "run").agg(
         F.count("*").alias("n"),
         F.min_by(F.struct("ts", "window_title", "cat"), F.struct("ts", "sample_id")).alias("first"))
+    if materialize:
+        runs = runs.checkpoint(eager=True)
     nxt = runs.select("user_id", (F.col("run") - 1).alias("run"), F.col("first.ts").alias("emitted_at"))
     done = (runs.where(F.col("first.cat").isNotNull() & (F.col("n") >= min_samples))
             .join(nxt, ["user_id", "run"], "inner"))

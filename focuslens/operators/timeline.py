@@ -19,6 +19,13 @@ def _with_bucket(df: DataFrame, bucket: Column) -> DataFrame:
     return df if _B in df.columns else df.withColumn(_B, bucket)
 
 
+def partition_by_bucket(df: DataFrame, keys: list[str], bucket: Column) -> DataFrame:
+    """Add the bucket column and hash-partition by (keys, bucket) once, so the
+    bucket summaries, the windows and any grouping that includes these
+    columns reuse that partitioning instead of shuffling again."""
+    return _with_bucket(df, bucket).repartition(*keys, _B)
+
+
 def hour_bucket(ts: str) -> Column:
     return F.date_trunc("HOUR", F.col(ts))
 

@@ -142,7 +142,7 @@ def replay_buffer(spark: SparkSession, buffer: str, existing_events: DataFrame,
 
 def sessionize_samples(samples: DataFrame, existing_events: DataFrame, out_base: str) -> DataFrame:
     """Build sessions from samples and append them as events with new ids."""
-    sessions = sessionize(samples).checkpoint(eager=True)
+    sessions = sessionize(samples)
     append_events(sessions.withColumn("focus_score", F.lit(None).cast("int"))
                   .withColumn("event_date", F.to_date("start_time")), existing_events, out_base)
     return sessions

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from focuslens import config as C
-from focuslens.functions.classify import categorize_title
+from focuslens.functions.classify import with_title_category
 from focuslens.operators.sessions import SESSION_COLUMNS, session_metadata
 
 SAMPLE_SCHEMA = "sample_id bigint, user_id bigint, ts timestamp_ntz, window_title string"
@@ -32,12 +32,11 @@ STATE_SCHEMA = ("run_type string, run_start long, run_meta string, run_count lon
 
 
 def _labelled(stream: DataFrame, delay: str) -> DataFrame:
-    cat = categorize_title(F.col("window_title"))
-    return (stream.withColumn("ts", F.col("ts").cast("timestamp"))
-            .withWatermark("ts", delay)
-            .dropDuplicatesWithinWatermark(["sample_id"])
-            .select("user_id", "sample_id", "ts", cat["event_type"].alias("atype"),
-                    session_metadata(cat, F.col("window_title")).alias("meta")))
+    deduped = (stream.withColumn("ts", F.col("ts").cast("timestamp"))
+               .withWatermark("ts", delay)
+               .dropDuplicatesWithinWatermark(["sample_id"]))
+    return with_title_category(deduped).select("user_id", "sample_id", "ts", F.col("cat.event_type").alias("atype"),
+                                               session_metadata(F.col("cat"), F.col("window_title")).alias("meta"))
 
 
 def _fold(min_samples: int):

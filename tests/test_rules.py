@@ -103,6 +103,10 @@ def test_hash_embed_examples_and_brute_force(spark):
     assert got[4] == [0.0] * 64
     for i, t in enumerate(texts):
         assert np.allclose(got[i + 1], brute_hash(t), atol=1e-12), t
+    from focuslens.functions.vectors import with_hash_embedding
+    jvm = {r.event_id: r.v for r in with_hash_embedding(E.with_event_text(df), "text", "v", vectorized=False).collect()}
+    for i, t in enumerate(texts):
+        assert np.allclose(jvm[i + 1], brute_hash(t), atol=1e-12), t
 
 
 APP_CASES = [("a - - b", "- b"), ("x - ", ""), ("Calculator", "Calculator"), ("   ", "Unknown"),
