@@ -4,7 +4,8 @@ Each ``focuslens/operators/<query>.sql`` file states one query over the
 tables as views under their own names.  Placeholders: ``{as_of}`` (UTC
 reporting instant), ``{today}`` and ``{week_start}`` (local dates), ``{ev}``
 (events up to the instant with local time, parsed metadata and class) and
-``{ev_all}`` (every event, same columns).  The tests compare the Spark
+``{ev_all}`` (every event, same columns); ``{q:<name>}`` inlines another
+query's statement as a subquery.  The tests compare the Spark
 queries with these statements.
 """
 
@@ -47,6 +48,9 @@ def load(name: str, as_of: datetime = C.REPORT_AS_OF, tz: str = C.DEFAULT_TZ) ->
     text = (SQL_DIR / f"{name}.sql").read_text()
     first, today, _ = week_bounds(as_of, tz)
     stamp = as_of.strftime("%Y-%m-%d %H:%M:%S")
+    for other in names():
+        if "{q:" + other + "}" in text:
+            text = text.replace("{q:" + other + "}", "(" + load(other, as_of, tz) + ")")
     ev = _fill(_EVENTS, ws=_WS, tz=tz, where=f"WHERE e.start_time <= TIMESTAMP '{stamp}'")
     ev_all = _fill(_EVENTS, ws=_WS, tz=tz, where="")
     return _fill(text, ev=ev, ev_all=ev_all, as_of=stamp, tz=tz, today=today.isoformat(),

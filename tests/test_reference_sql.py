@@ -9,16 +9,14 @@ from focuslens.plans import catalog as Q
 from focuslens.plans import oracle_sql
 from tests.compare import assert_same, duck
 
-# Rounded outputs may differ in the last kept digit where a binary double
-# sits on a rounding tie; those columns are compared at that resolution.
-ROUNDED = {"weekly_trend": 0.0100001, "focus_heatmap": 0.0100001, "today_analysis": 0.0100001,
-           "week_shares": 0.100001, "node_scores": 0.0001001}
+# Columns of free wording, which the statements do not fix.
+FREE_TEXT = {"rule_insights": ["message"]}
 
 
 @pytest.mark.parametrize("name", oracle_sql.names())
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, tables, name, folder):
     root = str(tables / folder)
-    got = getattr(Q, name)(spark, root).toPandas()
+    got = getattr(Q, name)(spark, root).drop(*FREE_TEXT.get(name, [])).toPandas()
     ref = duck(root, oracle_sql.load(name))
-    assert_same(got, ref, atol=ROUNDED.get(name, 1e-6))
+    assert_same(got, ref, atol=1e-9)
