@@ -10,7 +10,8 @@ from focuslens.plans import oracle_sql
 from tests.compare import assert_same, duck
 
 # Columns of free wording, which the statements do not fix.
-FREE_TEXT = {"rule_insights": ["message"]}
+FREE_TEXT = {"rule_insights": ["message"], "seed_insights": ["message"], "leverage_recommendations": ["message"],
+             "recommend_actions": ["why"], "insight_prompts": ["prompt"]}
 
 
 @pytest.mark.parametrize("name", oracle_sql.names())
