@@ -23,6 +23,7 @@ from focuslens.functions import classify as K
 from focuslens.functions.core import round_half_up
 from focuslens.functions.vectors import dot, round_elements, with_hash_embedding, with_normalized, zeros
 from focuslens.operators.events import enrich, with_event_text
+from focuslens.session import checkpointed
 from focuslens.sources.tables import lookback
 
 
@@ -95,7 +96,7 @@ def spherical_kmeans(vectors: DataFrame, k: int = C.KMEANS_K, steps: int = C.KME
     checkpointed each step so the plan does not grow with the steps.
     """
     if checkpoint:
-        vectors = vectors.select("event_id", "user_id", "start_time", "vec").checkpoint(eager=True)
+        vectors = checkpointed(vectors.select("event_id", "user_id", "start_time", "vec"))
     w = Window.partitionBy("user_id").orderBy("start_time", "event_id")
     cents = (vectors.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)
              .select("user_id", (F.col("rn") - 1).cast("int").alias("cluster"), F.col("vec").alias("c")))
@@ -113,7 +114,7 @@ def spherical_kmeans(vectors: DataFrame, k: int = C.KMEANS_K, steps: int = C.KME
         cents = (cents.join(sums, ["user_id", "cluster"], "left")
                  .select("user_id", "cluster", F.coalesce("new_c", "c").alias("c")))
         if checkpoint:
-            cents = cents.checkpoint(eager=True)
+            cents = checkpointed(cents)
     return assigned.select("event_id", "user_id", "cluster_id")
 
 

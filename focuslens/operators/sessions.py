@@ -21,6 +21,7 @@ from focuslens import config as C
 from focuslens.functions.classify import extract_app, with_title_category
 from focuslens.operators.timeline import (drop_bucket, hour_bucket, partition_by_bucket, with_previous,
                                           with_running_count)
+from focuslens.session import checkpointed
 
 SESSION_COLUMNS = ["user_id", "event_type", "start_time", "emitted_at", "duration_minutes", "metadata"]
 
@@ -70,7 +71,7 @@ def sessionize(samples: DataFrame, min_samples: int = C.MIN_SESSION_SAMPLES, mat
     """
     s = label_samples(samples)
     if materialize:
-        s = s.checkpoint(eager=True)
+        s = checkpointed(s)
     order = ["ts", "sample_id"]
     s = with_previous(s, ["user_id"], order, ["atype"], hour_bucket("ts"), name="prev")
     starts = F.col("prev").isNull() | ~F.col("prev.atype").eqNullSafe(F.col("atype"))
@@ -79,7 +80,7 @@ def sessionize(samples: DataFrame, min_samples: int = C.MIN_SESSION_SAMPLES, mat
         F.count("*").alias("n"),
         F.min_by(F.struct("ts", "window_title", "cat"), F.struct("ts", "sample_id")).alias("first"))
     if materialize:
-        runs = runs.checkpoint(eager=True)
+        runs = checkpointed(runs)
     nxt = runs.select("user_id", (F.col("run") - 1).alias("run"), F.col("first.ts").alias("emitted_at"))
     done = (runs.where(F.col("first.cat").isNotNull() & (F.col("n") >= min_samples))
             .join(nxt, ["user_id", "run"], "inner"))

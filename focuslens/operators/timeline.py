@@ -27,7 +27,9 @@ def partition_by_bucket(df: DataFrame, keys: list[str], bucket: Column) -> DataF
 
 
 def hour_bucket(ts: str) -> Column:
-    return F.date_trunc("HOUR", F.col(ts))
+    """Whole hours since the epoch of a timestamp_ntz (independent of the
+    session time zone)."""
+    return F.floor(F.timestamp_diff("MINUTE", F.expr("timestamp_ntz'1970-01-01 00:00:00'"), F.col(ts)) / 60)
 
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], cols: list[str], bucket: Column,

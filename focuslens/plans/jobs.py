@@ -22,6 +22,7 @@ from focuslens.operators import insights as I
 from focuslens.operators import representation as R
 from focuslens.operators.regime import detect_regime, regime_details
 from focuslens.operators.sessions import sessionize
+from focuslens.session import checkpointed
 from focuslens.sources import ingest as IN
 from focuslens.sources.snapshots import (assign_ids, merge_embeddings, merge_regime_snapshots, next_id,
                                          replace_edges, write_snapshot)
@@ -58,9 +59,9 @@ def refresh_embeddings(ev: DataFrame, existing: DataFrame, users: DataFrame, as_
                        tz: str = C.DEFAULT_TZ) -> tuple[DataFrame, DataFrame]:
     """Two-hourly: embed, classify and cluster lookback events and upsert
     them into the embedding table.  Returns (merged table, summary)."""
-    vectors = R.lookback_vectors(ev, as_of, tz).checkpoint(eager=True)
+    vectors = checkpointed(R.lookback_vectors(ev, as_of, tz))
     classified, clusters = R.representation(vectors)
-    classified = classified.checkpoint(eager=True)
+    classified = checkpointed(classified)
     rows = R.embedding_rows(classified, clusters)
     path = write_snapshot(merge_embeddings(existing, rows, as_of), out_base, "activity_embeddings", as_of)
     return _spark(ev).read.parquet(path), R.representation_summary(classified, users)
@@ -97,7 +98,7 @@ def ingest_event_payloads(payloads: DataFrame, existing_events: DataFrame, as_of
                           tz: str = C.DEFAULT_TZ) -> DataFrame:
     """Validate payloads; append accepted events (new ids, UTC-date
     partitions) and write rejects with a reason to a quarantine folder."""
-    v = IN.validate_event_bodies(payloads, as_of, tz).checkpoint(eager=True)
+    v = checkpointed(IN.validate_event_bodies(payloads, as_of, tz))
     accepted = IN.accepted_events(v)
     append_events(IN.events_for_table(accepted), existing_events, out_base)
     write_snapshot(IN.rejected(v, "payload_id"), out_base, "quarantine", as_of)
@@ -107,7 +108,7 @@ def ingest_event_payloads(payloads: DataFrame, existing_events: DataFrame, as_of
 def ingest_decision_posts(posts: DataFrame, existing_logs: DataFrame, out_base: str) -> DataFrame:
     """Validate action-log posts; append accepted ones with new log ids and
     quarantine the rest."""
-    v = IN.validate_decision_bodies(posts).checkpoint(eager=True)
+    v = checkpointed(IN.validate_decision_bodies(posts))
     accepted = v.where(F.col("reason").isNull()).select(
         "post_id", "user_id", "action", "context", "predicted_uplift", "reward", "accepted", "notes",
         F.col("received_at").alias("created_at"))
@@ -134,7 +135,7 @@ def replay_buffer(spark: SparkSession, buffer: str, existing_events: DataFrame,
     Returns one row per line with ``accepted``."""
     lines = spark.read.text(buffer).withColumnRenamed("value", "line")
     parsed = lines.select("line", F.from_json("line", BUFFER_SCHEMA).alias("r")).select("line", "r.*")
-    v = IN.validate_event_bodies(parsed, as_of, tz).checkpoint(eager=True)
+    v = checkpointed(IN.validate_event_bodies(parsed, as_of, tz))
     append_events(IN.events_for_table(IN.accepted_events(v)), existing_events, out_base)
     v.where(F.col("reason").isNotNull()).orderBy("seq").select("line").write.mode("errorifexists").text(new_buffer)
     return v.select("payload_id", "user_id", F.col("reason").isNull().alias("accepted"))

@@ -57,3 +57,10 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     base = ensure_checkpoint_dir(spark)
     path = os.path.join(base, f"{name}-{os.urandom(6).hex()}")
     return path
+
+
+def checkpointed(df):
+    """Reliable, eager checkpoint of ``df`` in the session's checkpoint folder
+    (cuts the lineage; recomputation after a lost executor reads the files)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

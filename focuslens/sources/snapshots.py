@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from focuslens.functions.core import ts_lit
+from focuslens.session import checkpointed
 
 
 def new_snapshot_path(base: str, name: str, as_of: datetime | None = None) -> str:
@@ -45,7 +46,7 @@ def assign_ids(df: DataFrame, column: str, start: int) -> DataFrame:
     plus the row's position in its partition, which stays the same when a
     lost task is recomputed.
     """
-    fixed = df.checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
+    fixed = checkpointed(df).withColumn("_pid", F.spark_partition_id())
     fixed = fixed.withColumn("_mono", F.monotonically_increasing_id())
     counts = sorted((r[0], r[1]) for r in fixed.groupBy("_pid").count().collect())
     offsets, acc = [], start

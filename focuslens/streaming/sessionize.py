@@ -22,10 +22,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from focuslens import config as C
 from focuslens.functions.classify import with_title_category
-from focuslens.operators.sessions import SESSION_COLUMNS, session_metadata
+from focuslens.operators.sessions import session_metadata
 
 SAMPLE_SCHEMA = "sample_id bigint, user_id bigint, ts timestamp_ntz, window_title string"
-OUTPUT_SCHEMA = ("user_id long, event_type string, start_time timestamp, emitted_at timestamp, "
+OUTPUT_SCHEMA = ("user_id long, event_type string, start_us long, emitted_us long, "
                  "duration_minutes int, metadata string")
 STATE_SCHEMA = ("run_type string, run_start long, run_meta string, run_count long, last_ts long, last_sid long, "
                 "pending string")
@@ -35,7 +35,9 @@ def _labelled(stream: DataFrame, delay: str) -> DataFrame:
     deduped = (stream.withColumn("ts", F.col("ts").cast("timestamp"))
                .withWatermark("ts", delay)
                .dropDuplicatesWithinWatermark(["sample_id"]))
-    return with_title_category(deduped).select("user_id", "sample_id", "ts", F.col("cat.event_type").alias("atype"),
+    # Times cross into Python as epoch microseconds, the unit of the watermark.
+    return with_title_category(deduped).select("user_id", "sample_id", "ts", F.unix_micros("ts").alias("us"),
+                                               F.col("cat.event_type").alias("atype"),
                                                session_metadata(F.col("cat"), F.col("window_title")).alias("meta"))
 
 
@@ -47,7 +49,7 @@ def _fold(min_samples: int):
         else:
             run_type, run_start, run_meta, run_count, last_ts, last_sid, pending = None, None, None, 0, None, None, []
         for pdf in batches:
-            us = pdf["ts"].astype("datetime64[us]").astype("int64")
+            us = pdf["us"]
             pending.extend([[int(t), int(s), a if isinstance(a, str) else None, m]
                             for t, s, a, m in zip(us, pdf["sample_id"], pdf["atype"], pdf["meta"])])
         # Samples before the watermark can no longer be preceded by a late
@@ -71,9 +73,8 @@ def _fold(min_samples: int):
         if pending:
             state.setTimeoutTimestamp(pending[0][0] // 1000 + 1)
         if out:
-            df = pd.DataFrame(out, columns=SESSION_COLUMNS)
-            df["start_time"] = pd.to_datetime(df["start_time"], unit="us")
-            df["emitted_at"] = pd.to_datetime(df["emitted_at"], unit="us")
+            df = pd.DataFrame(out, columns=["user_id", "event_type", "start_us", "emitted_us", "duration_minutes",
+                                            "metadata"])
             df["duration_minutes"] = df["duration_minutes"].astype("int32")
             yield df
 
@@ -85,8 +86,9 @@ def sessionize_stream(stream: DataFrame, delay: str = "4 days", min_samples: int
     out = (_labelled(stream, delay).groupBy("user_id")
            .applyInPandasWithState(_fold(min_samples), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
                                    GroupStateTimeout.EventTimeTimeout))
-    return out.select("user_id", "event_type", F.col("start_time").cast("timestamp_ntz").alias("start_time"),
-                      F.col("emitted_at").cast("timestamp_ntz").alias("emitted_at"), "duration_minutes", "metadata")
+    return out.select("user_id", "event_type", F.timestamp_micros("start_us").cast("timestamp_ntz").alias("start_time"),
+                      F.timestamp_micros("emitted_us").cast("timestamp_ntz").alias("emitted_at"), "duration_minutes",
+                      "metadata")
 
 
 def run_sessionize_once(spark, source: str, sink: str, checkpoint: str, delay: str = "4 days",
