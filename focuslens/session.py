@@ -61,6 +61,16 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 
 def checkpointed(df):
     """Reliable, eager checkpoint of ``df`` in the session's checkpoint folder
-    (cuts the lineage; recomputation after a lost executor reads the files)."""
+    (cuts the lineage; recomputation after a lost executor reads the files).
+
+    The input is persisted first: a reliable checkpoint otherwise computes
+    its input twice, once for the eager count and once to write the files.
+    """
+    from pyspark import StorageLevel
+
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+

@@ -27,19 +27,34 @@ def users_of(profiles: DataFrame) -> DataFrame:
     return profiles.select("user_id")
 
 
+# Partition column of event tables written by ingest: the UTC date of start_time.
+DATE_PARTITION = "event_date"
+
+
+def _prune(df: DataFrame, column: str, start: datetime | None, end: datetime) -> DataFrame:
+    """Also bound the UTC date partition, when the table has one, so whole
+    folders are skipped before any file is opened."""
+    if column != "start_time" or DATE_PARTITION not in df.columns:
+        return df
+    cond = F.col(DATE_PARTITION) <= F.lit(end.date())
+    if start is not None:
+        cond = cond & (F.col(DATE_PARTITION) >= F.lit(start.date()))
+    return df.where(cond)
+
+
 def until(df: DataFrame, as_of: datetime, column: str = "start_time") -> DataFrame:
     """Rows at or before ``as_of``; the bound is on the raw UTC column so it
     reaches the Parquet reader as a pushed filter."""
-    return df.where(F.col(column) <= ts_lit(as_of))
+    return _prune(df, column, None, as_of).where(F.col(column) <= ts_lit(as_of))
 
 
 def lookback(df: DataFrame, as_of: datetime, days: float | None = None, hours: float | None = None,
              column: str = "start_time") -> DataFrame:
     """Rows with ``as_of - interval <= column <= as_of``."""
     span = timedelta(days=days or 0, hours=hours or 0)
-    return df.where((F.col(column) >= ts_lit(as_of - span)) & (F.col(column) <= ts_lit(as_of)))
+    return between(df, as_of - span, as_of, column)
 
 
 def between(df: DataFrame, start: datetime, end: datetime, column: str = "start_time") -> DataFrame:
     """Rows with ``start <= column <= end``."""
-    return df.where((F.col(column) >= ts_lit(start)) & (F.col(column) <= ts_lit(end)))
+    return _prune(df, column, start, end).where((F.col(column) >= ts_lit(start)) & (F.col(column) <= ts_lit(end)))
