@@ -24,6 +24,7 @@ from focuslens.operators import regime as RG
 from focuslens.operators import representation as R
 from focuslens.operators import sessions as S
 from focuslens.plans import jobs as J
+from focuslens.functions.core import round_half_up
 from focuslens.session import scratch_dir
 from focuslens.sources.tables import read_table, users_of
 
@@ -309,7 +310,7 @@ def prototype_classify(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
     v = _vectors(spark, root, as_of, tz)
     out = R.prototype_classify(v, R.class_prototypes(v))
     return out.select("event_id", "user_id", "predicted_class",
-                      R.round_half_up("raw_confidence", 4).alias("confidence"), "used_fallback")
+                      round_half_up("raw_confidence", 4).alias("confidence"), "used_fallback")
 
 
 def spherical_kmeans(spark, root, as_of: datetime = AS_OF, tz: str = TZ):

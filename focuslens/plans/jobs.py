@@ -87,10 +87,16 @@ def rebuild_influence_graph(ev: DataFrame, existing: DataFrame, as_of: datetime,
 
 
 def append_events(events: DataFrame, existing_events: DataFrame, out_base: str, name: str = "activity_events") -> str:
-    """Give new rows fresh event ids and append them, partitioned by UTC date."""
+    """Give new rows fresh event ids and append them, partitioned by UTC date.
+
+    Rows are range-partitioned by (date, user) first, so each task writes a
+    contiguous slice (one or two dates) and the number of files stays near
+    the number of tasks plus dates instead of tasks × dates.
+    """
     with_ids = assign_ids(events, "event_id", next_id(existing_events, "event_id"))
     path = f"{out_base.rstrip('/')}/{name}"
-    with_ids.write.mode("append").partitionBy("event_date").parquet(path)
+    (with_ids.repartitionByRange("event_date", "user_id")
+     .write.mode("append").partitionBy("event_date").parquet(path))
     return path
 
 
