@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from focuslens import config as C
 from focuslens.functions.classify import extract_app, with_title_category
-from focuslens.operators.timeline import (drop_bucket, hour_bucket, partition_by_bucket, with_previous,
-                                          with_running_count)
+from focuslens.operators.timeline import drop_bucket, hour_bucket, partition_by_bucket, with_runs
 from focuslens.session import checkpointed
 
 SESSION_COLUMNS = ["user_id", "event_type", "start_time", "emitted_at", "duration_minutes", "metadata"]
@@ -65,17 +64,12 @@ def label_samples(samples: DataFrame) -> DataFrame:
 def sessionize(samples: DataFrame, min_samples: int = C.MIN_SESSION_SAMPLES, materialize: bool = True) -> DataFrame:
     """Sessions of every user from raw samples (see module notes).
 
-    The labelled samples and the per-run table each feed several branches
-    (bucket summaries, carries, the next-run join); with ``materialize``
-    they are checkpointed once instead of recomputed by every branch.
+    The labelled samples are shuffled once by (user, hour bucket) and read
+    by both passes of the run numbering; the per-run table feeds the
+    next-run join, so with ``materialize`` it is checkpointed once.
     """
     s = label_samples(samples)
-    if materialize:
-        s = checkpointed(s)
-    order = ["ts", "sample_id"]
-    s = with_previous(s, ["user_id"], order, ["atype"], hour_bucket("ts"), name="prev")
-    starts = F.col("prev").isNull() | ~F.col("prev.atype").eqNullSafe(F.col("atype"))
-    s = drop_bucket(with_running_count(s, ["user_id"], order, starts, hour_bucket("ts"), "run"))
+    s = drop_bucket(with_runs(s, ["user_id"], ["ts", "sample_id"], "atype", hour_bucket("ts")))
     runs = s.groupBy("user_id", "run").agg(
         F.count("*").alias("n"),
         F.min_by(F.struct("ts", "window_title", "cat"), F.struct("ts", "sample_id")).alias("first"))

@@ -51,18 +51,38 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], cols: list[s
             .drop("_tl_carry"))
 
 
-def with_running_count(df: DataFrame, keys: list[str], order: list[str], flag: Column, bucket: Column,
-                       name: str) -> DataFrame:
-    """Add ``name``: rows with ``flag`` true up to and including this row, per key."""
-    df = _with_bucket(df, bucket).withColumn("_tl_flag", flag.cast("long"))
-    totals = df.groupBy(*keys, _B).agg(F.sum("_tl_flag").alias("_tl_n"))
-    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, _B, F.coalesce(F.sum("_tl_n").over(before), F.lit(0)).alias("_tl_off"))
-    w = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (df.join(offsets, [*keys, _B], "left")
-            .withColumn(name, F.sum("_tl_flag").over(w) + F.col("_tl_off"))
-            .drop("_tl_flag", "_tl_off"))
-
-
 def drop_bucket(df: DataFrame) -> DataFrame:
     return df.drop(_B)
+
+
+def with_runs(df: DataFrame, keys: list[str], order: list[str], value: str, bucket: Column) -> DataFrame:
+    """Add ``prev`` (struct of the previous row's ``value``, null on a key's
+    first row), ``is_start`` (value differs from the previous row's, nulls
+    equal) and ``run`` (1-based number of the run of equal values).
+
+    Both passes read the same (keys, bucket) partitioning: the first finds,
+    per bucket, its first and last value and its internal changes; a small
+    window over buckets turns those into carries and run offsets; the
+    second pass adds them to in-bucket lags and running counts.
+    """
+    df = _with_bucket(df, bucket)
+    w = Window.partitionBy(*keys, _B).orderBy(*order)
+    row = F.struct(F.col(value).alias("v"))
+    order_key = F.struct(*[F.col(c) for c in order])
+    lagged = df.withColumn("_tl_lag", F.lag(row).over(w))
+    change = F.col("_tl_lag").isNotNull() & ~F.col("_tl_lag.v").eqNullSafe(F.col(value))
+    stats = lagged.groupBy(*keys, _B).agg(
+        F.min_by(row, order_key).alias("_tl_first"), F.max_by(row, order_key).alias("_tl_last"),
+        F.sum(change.cast("long")).alias("_tl_inner"))
+    wb = Window.partitionBy(*keys).orderBy(_B)
+    opens = F.col("_tl_carry").isNull() | ~F.col("_tl_carry.v").eqNullSafe(F.col("_tl_first.v"))
+    stats = (stats.withColumn("_tl_carry", F.lag("_tl_last").over(wb))
+             .withColumn("_tl_starts", F.col("_tl_inner") + opens.cast("long")))
+    stats = stats.select(*keys, _B, "_tl_carry", F.coalesce(
+        F.sum("_tl_starts").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_tl_off"))
+    prev = F.coalesce(F.col("_tl_lag"), F.col("_tl_carry"))
+    out = (lagged.join(stats, [*keys, _B], "left")
+           .withColumn("prev", prev)
+           .withColumn("is_start", F.col("prev").isNull() | ~F.col("prev.v").eqNullSafe(F.col(value))))
+    running = F.sum(F.col("is_start").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return out.withColumn("run", F.col("_tl_off") + running).drop("_tl_lag", "_tl_carry", "_tl_off")

@@ -159,8 +159,9 @@ def user_dashboard(ev: DataFrame, users: DataFrame, responses: DataFrame, as_of:
                    tz: str = C.DEFAULT_TZ) -> DataFrame:
     """One row per user with the whole dashboard as nested columns and a
     JSON document.  Every nested list is bounded (7 days, 7×24 cells, 40
-    activities, 24 hours), so the per-user collects stay small."""
-    ev = ev.persist()
+    activities, 24 hours), so the per-user collects stay small.  Each part
+    reads only its own time slice of the events (pushed down to the scan),
+    which is cheaper than caching the whole table."""
     today = D.deep_work_today(ev, users, as_of, tz).join(D.best_focus_hour(ev, users, as_of, tz), "user_id") \
         .join(D.today_analysis(ev, users, as_of, tz), "user_id")
     streak = D.deep_work_streak(ev, users, as_of, tz)
