@@ -405,7 +405,8 @@ def stream_ingest_payloads(spark, root, as_of: datetime = AS_OF, tz: str = TZ, o
 
 
 def stream_sessionize_samples(spark, root, out_base: str | None = None):
-    from focuslens.streaming.sessionize import run_sessionize_once
+    from focuslens.streaming.sessionize_batches import read_sessions, run_sessionize_batches
     base = out_base or scratch_dir(spark, "stream-sessions")
-    run_sessionize_once(spark, root, f"{base}/sessions", f"{base}/checkpoint", glob="focus_samples.parquet")
-    return spark.read.parquet(f"{base}/sessions")
+    run_sessionize_batches(spark, root, f"{base}/sessions", f"{base}/checkpoint", f"{base}/state",
+                           glob="focus_samples.parquet")
+    return read_sessions(spark, f"{base}/sessions")

@@ -1,5 +1,11 @@
 """Live sessionization of window samples with checkpointed per-user state.
 
+This is the low-latency form: a state-store operator keyed by user.  Its
+state per user is bounded by the watermark delay, not by history, but one
+very hot account keeps its whole in-delay backlog in a single state entry;
+``focuslens.streaming.sessionize_batches`` is the form that scales with such
+accounts and is the one the query catalog runs.
+
 Samples may arrive late and out of order, so each user's state holds the
 samples not yet behind the watermark plus the open run.  When the watermark
 passes a sample it is folded, in (ts, sample_id) order, into the run; a run

@@ -1,0 +1,152 @@
+"""Live sessionization that scales with a very hot account.
+
+Each micro-batch (``foreachBatch``) merges the arriving samples with the
+samples still pending from earlier batches, moves the watermark to the
+largest time seen minus the delay, and folds every pending sample older than
+the watermark into sessions with the same bucketed run numbering as the
+batch job.  The open run of each user is carried between batches as one
+row, so the fold never gathers one account's samples into a single task or
+state entry.
+
+State lives in versioned folders ``<state>/v=<batch id>`` (pending samples,
+open runs, watermark), committed with a marker file after all three are
+written; sessions go to ``<sink>/batch=<batch id>``, overwritten if a batch
+is replayed.  With the source offsets in the query's checkpoint, a stopped
+stream resumes without losing or repeating a sample or a session.  Samples
+behind the watermark when they arrive are dropped as late.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from focuslens import config as C
+from focuslens.functions.classify import with_title_category
+from focuslens.functions.core import ts_lit
+from focuslens.operators.sessions import session_metadata
+from focuslens.operators.timeline import drop_bucket, hour_bucket, with_runs
+from focuslens.session import checkpointed
+
+SAMPLE_SCHEMA = "sample_id bigint, user_id bigint, ts timestamp_ntz, window_title string"
+CAT_TYPE = ("struct<event_type:string, classification:string, platform:string, context:string, "
+            "trigger:string, app:string>")
+OPEN_SCHEMA = (f"user_id bigint, sample_id bigint, ts timestamp_ntz, atype string, w bigint, "
+               f"first_ts timestamp_ntz, first_title string, first_cat {CAT_TYPE}")
+META_SCHEMA = "frontier timestamp_ntz"
+COMMIT_MARK = "_COMMITTED"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _latest_version(spark: SparkSession, state: str, before: int) -> int | None:
+    root, fs = _fs(spark, state)
+    if not fs.exists(root):
+        return None
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("v=") and int(name[2:]) < before and \
+                fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARK)):
+            found.append(int(name[2:]))
+    return max(found) if found else None
+
+
+def fold_ready(ready: DataFrame, open_runs: DataFrame, min_samples: int = C.MIN_SESSION_SAMPLES):
+    """Sessions ended among ``ready`` samples (continuing each user's open
+    run) and the new open runs.  Returns (sessions, open_runs)."""
+    cat = with_title_category(ready).withColumn("atype", F.col("cat.event_type"))
+    real = cat.select("user_id", "sample_id", "ts", "atype", F.lit(1).cast("bigint").alias("w"),
+                      F.col("ts").alias("first_ts"), F.col("window_title").alias("first_title"),
+                      F.col("cat").alias("first_cat"))
+    rows = real.unionByName(open_runs.select(*real.columns))
+    numbered = drop_bucket(with_runs(rows, ["user_id"], ["ts", "sample_id"], "atype", hour_bucket("ts")))
+    order = F.struct("ts", "sample_id")
+    runs = numbered.groupBy("user_id", "run").agg(
+        F.sum("w").alias("n"),
+        F.min_by(F.struct("first_ts", "first_title", "first_cat", "atype"), order).alias("first"),
+        F.max_by(F.struct("ts", "sample_id"), order).alias("last"))
+    # Both the ended sessions and the new open runs come from this table.
+    runs = checkpointed(runs)
+    nxt = runs.select("user_id", (F.col("run") - 1).alias("run"), F.col("first.first_ts").alias("emitted_at"))
+    closed = runs.join(nxt, ["user_id", "run"])
+    sessions = (closed.where(F.col("first.atype").isNotNull() & (F.col("n") >= min_samples))
+                .select("user_id", F.col("first.atype").alias("event_type"),
+                        F.col("first.first_ts").alias("start_time"), "emitted_at",
+                        F.col("n").cast("int").alias("duration_minutes"),
+                        session_metadata(F.col("first.first_cat"), F.col("first.first_title")).alias("metadata")))
+    still_open = runs.join(nxt, ["user_id", "run"], "left_anti").select(
+        "user_id", F.col("last.sample_id").alias("sample_id"), F.col("last.ts").alias("ts"),
+        F.col("first.atype").alias("atype"), F.col("n").alias("w"), F.col("first.first_ts").alias("first_ts"),
+        F.col("first.first_title").alias("first_title"), F.col("first.first_cat").alias("first_cat"))
+    return sessions, still_open
+
+
+def make_batch_function(sink: str, state: str, delay: timedelta = timedelta(days=4),
+                        min_samples: int = C.MIN_SESSION_SAMPLES):
+    """The ``foreachBatch`` function folding each micro-batch."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prev = _latest_version(spark, state, batch_id)
+        if prev is None:
+            pending = spark.createDataFrame([], SAMPLE_SCHEMA)
+            open_runs = spark.createDataFrame([], OPEN_SCHEMA)
+            frontier = None
+        else:
+            base = f"{state}/v={prev}"
+            pending = spark.read.parquet(f"{base}/pending")
+            open_runs = spark.read.parquet(f"{base}/open_runs")
+            frontier = spark.read.parquet(f"{base}/meta").first()["frontier"]
+        incoming = batch.select("sample_id", "user_id", "ts", "window_title")
+        if frontier is not None:
+            incoming = incoming.where(F.col("ts") >= ts_lit(frontier))
+        # The pool is bounded by the watermark delay; it is read by the
+        # watermark, the fold and the new pending table, so it is kept.
+        pool = pending.unionByName(incoming).dropDuplicates(["sample_id"]).persist()
+        newest = pool.agg(F.max("ts")).first()[0]
+        mark = frontier
+        if newest is not None and (mark is None or newest - delay > mark):
+            mark = newest - delay
+        if mark is None:
+            ready = pool.limit(0)
+            remaining = pool
+        else:
+            ready = pool.where(F.col("ts") < ts_lit(mark))
+            remaining = pool.where(F.col("ts") >= ts_lit(mark))
+        sessions, still_open = fold_ready(ready, open_runs, min_samples)
+        sessions.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        out = f"{state}/v={batch_id}"
+        remaining.write.mode("overwrite").parquet(f"{out}/pending")
+        still_open.write.mode("overwrite").parquet(f"{out}/open_runs")
+        spark.createDataFrame([(mark,)], META_SCHEMA).write.mode("overwrite").parquet(f"{out}/meta")
+        path, fs = _fs(spark, f"{out}/{COMMIT_MARK}")
+        fs.create(path, True).close()
+        pool.unpersist()
+
+    return run
+
+
+def run_sessionize_batches(spark: SparkSession, source: str, sink: str, checkpoint: str, state: str,
+                           delay: timedelta = timedelta(days=4), max_files_per_trigger: int | None = None,
+                           glob: str | None = None) -> None:
+    """Process all samples that have arrived in folder ``source`` into the
+    session sink, then stop."""
+    reader = spark.readStream.schema(SAMPLE_SCHEMA).option("latestFirst", "false")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    q = (reader.parquet(source).writeStream.foreachBatch(make_batch_function(sink, state, delay))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def read_sessions(spark: SparkSession, sink: str) -> DataFrame:
+    return spark.read.parquet(sink).drop("batch")

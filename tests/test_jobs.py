@@ -143,3 +143,27 @@ def test_stream_sessionize_equals_batch_up_to_cutoff(spark, tables):
     assert len(have) == len(set(have))
     assert set(want) <= set(have)
     assert set(have) <= set(rows(batch, *cols))
+
+
+def test_batched_stream_sessionize_equals_batch_up_to_cutoff(spark, tables):
+    from datetime import timedelta
+    from focuslens.streaming.sessionize_batches import read_sessions, run_sessionize_batches
+    root = str(tables / "sf0.001")
+    samples = read_table(spark, root, "focus_samples")
+    src, out = scratch(), scratch()
+    lo, hi = samples.agg(F.min("sample_id"), F.max("sample_id")).first()
+    edges = [lo + (hi - lo + 1) * i // 4 for i in range(5)]
+    for i in range(4):
+        samples.where((F.col("sample_id") >= edges[i]) & (F.col("sample_id") < edges[i + 1])) \
+            .write.parquet(f"{src}/part={i}")
+        # A fresh run after each arrival: it resumes from checkpoint and state.
+        run_sessionize_batches(spark, src, f"{out}/sessions", f"{out}/ckpt", f"{out}/state",
+                               max_files_per_trigger=1, glob="*.parquet")
+    got = read_sessions(spark, f"{out}/sessions")
+    cutoff = samples.agg(F.max("ts")).first()[0] - timedelta(days=4)
+    batch = sessionize(samples)
+    cols = ["user_id", "event_type", "start_time", "emitted_at", "duration_minutes", "metadata"]
+    have = rows(got, *cols)
+    assert len(have) == len(set(have))
+    assert set(rows(batch.where(F.col("emitted_at") <= F.lit(cutoff)), *cols)) <= set(have)
+    assert set(have) <= set(rows(batch, *cols))
