@@ -9,9 +9,6 @@ inline a non-trivial column into a projection that reads it more than once.
 
 from __future__ import annotations
 
-import hashlib
-import re
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -57,23 +54,6 @@ def with_hash_embedding(df: DataFrame, text: str, out: str, dim: int = C.HASH_DI
     return with_normalized(df.withColumn(out, hash_counts(F.col(text), dim)), out, out)
 
 
-_TOKEN = re.compile(r"[a-z0-9_]+")
-
-
-def hash_vector(text: str | None, dim: int = C.HASH_DIM, cache: dict | None = None) -> np.ndarray:
-    """One text's normalised signed hash vector (the same rule as ``hash_counts``)."""
-    v = np.zeros(dim)
-    cache = {} if cache is None else cache
-    for tok in _TOKEN.findall((text or "").lower()):
-        slot = cache.get(tok)
-        if slot is None:
-            h = hashlib.sha256(tok.encode("utf-8")).digest()
-            slot = cache[tok] = ((h[0] + 256 * h[1]) % dim, 1.0 if h[2] % 2 == 0 else -1.0)
-        v[slot[0]] += slot[1]
-    n = float(np.sqrt((v * v).sum()))
-    return v / n if n > 0 else v
-
-
 def hash_embed_batch(dim: int = C.HASH_DIM):
     """Pandas UDF: a batch of texts → their hash vectors.
 
