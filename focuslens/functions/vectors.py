@@ -9,7 +9,6 @@ inline a non-trivial column into a projection that reads it more than once.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

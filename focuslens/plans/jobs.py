@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from focuslens import config as C
-from focuslens.functions.core import local_today, ts_lit
+from focuslens.functions.core import local_today
 from focuslens.operators import dashboard as D
 from focuslens.operators import features as FT
 from focuslens.operators import graph as G

@@ -15,7 +15,7 @@ from datetime import datetime
 from pathlib import Path
 
 from focuslens import config as C
-from focuslens.functions.core import local_today, week_bounds
+from focuslens.functions.core import week_bounds
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "operators"
 
