@@ -55,28 +55,38 @@ def action_prior(actions: DataFrame, context: DataFrame) -> DataFrame:
     return j.select("user_id", "action", prior.alias("prior"))
 
 
-def latest_interventions(logs: DataFrame, recent: int = C.RECENT_LOGS, rewarded: int = C.REWARDED_LOGS) -> DataFrame:
-    """Rank of each log among the user's newest logs and newest rewarded logs.
+def ranked_logs(logs: DataFrame, recent: int = C.RECENT_LOGS, rewarded: int = C.REWARDED_LOGS) -> DataFrame:
+    """Each user's newest logs and newest rewarded logs with their ranks,
+    action and reward.
 
     Each ranking has its own ``rank <= k`` filter so it is planned as a
     group limit; the two bounded results are then joined by log id.
     """
     order = [F.col("created_at").desc(), F.col("log_id").desc()]
     w = Window.partitionBy("user_id").orderBy(*order)
-    all_ = (logs.select("user_id", "log_id", "created_at").withColumn("rank_all", F.row_number().over(w))
-            .where(F.col("rank_all") <= recent).select("user_id", "log_id", "rank_all"))
-    rew = (logs.where(F.col("reward").isNotNull()).select("user_id", "log_id", "created_at")
+    cols = ["user_id", "log_id", "created_at", "action", "reward"]
+    all_ = (logs.select(*cols).withColumn("rank_all", F.row_number().over(w))
+            .where(F.col("rank_all") <= recent).drop("created_at"))
+    rew = (logs.where(F.col("reward").isNotNull()).select(*cols)
            .withColumn("rank_rewarded", F.row_number().over(w)).where(F.col("rank_rewarded") <= rewarded)
-           .select("user_id", "log_id", "rank_rewarded"))
-    return (all_.join(rew, ["user_id", "log_id"], "full")
-            .select("user_id", "log_id", F.col("rank_all").cast("int"), F.col("rank_rewarded").cast("int")))
+           .drop("created_at"))
+    j = all_.alias("a").join(rew.alias("r"), ["user_id", "log_id"], "full")
+    return j.select("user_id", "log_id", F.coalesce("a.action", "r.action").alias("action"),
+                    F.coalesce("a.reward", "r.reward").alias("reward"),
+                    F.col("rank_all").cast("int").alias("rank_all"),
+                    F.col("rank_rewarded").cast("int").alias("rank_rewarded"))
+
+
+def latest_interventions(logs: DataFrame, recent: int = C.RECENT_LOGS, rewarded: int = C.REWARDED_LOGS) -> DataFrame:
+    """Rank of each log among the user's newest logs and newest rewarded logs."""
+    return ranked_logs(logs, recent, rewarded).select("user_id", "log_id", "rank_all", "rank_rewarded")
 
 
-def recommend_actions(actions: DataFrame, priors: DataFrame, ranks: DataFrame, logs: DataFrame,
-                      users: DataFrame, k: int = C.RECOMMENDATIONS, exploration: float = 0.35) -> DataFrame:
-    """Rank actions by prior + mean reward + exploration bonus; keep k."""
-    window = ranks.where(F.col("rank_all").isNotNull()).join(
-        logs.select("log_id", "action", "reward"), "log_id")
+def recommend_actions(actions: DataFrame, priors: DataFrame, ranks: DataFrame, users: DataFrame,
+                      k: int = C.RECOMMENDATIONS, exploration: float = 0.35) -> DataFrame:
+    """Rank actions by prior + mean reward + exploration bonus; keep k.
+    ``ranks`` is ``ranked_logs`` (ranks with action and reward)."""
+    window = ranks.where(F.col("rank_all").isNotNull())
     big_n = window.groupBy("user_id").agg(F.count("*").alias("n_logs"))
     stats = (window.where(F.col("reward").isNotNull()).groupBy("user_id", "action")
              .agg(F.count("*").alias("n"), F.avg("reward").alias("mean")))
@@ -98,11 +108,11 @@ def recommend_actions(actions: DataFrame, priors: DataFrame, ranks: DataFrame, l
         F.col("n").cast("bigint").alias("sample_size"), "prior", "mean_reward", "bonus", why.alias("why"))
 
 
-def estimate_uplift(actions: DataFrame, ranks: DataFrame, logs: DataFrame, users: DataFrame,
-                    min_rows: int = 8) -> DataFrame:
+def estimate_uplift(actions: DataFrame, ranks: DataFrame, users: DataFrame, min_rows: int = 8) -> DataFrame:
     """Difference of each action's mean reward from the overall mean over the
-    newest rewarded logs.  A difference of means, not a causal effect."""
-    r = ranks.where(F.col("rank_rewarded").isNotNull()).join(logs.select("log_id", "action", "reward"), "log_id")
+    newest rewarded logs (``ranks`` is ``ranked_logs``).  A difference of
+    means, not a causal effect."""
+    r = ranks.where(F.col("rank_rewarded").isNotNull())
     overall = r.groupBy("user_id").agg(F.count("*").alias("R"), F.avg("reward").alias("baseline"))
     per = r.groupBy("user_id", "action").agg(F.count("*").alias("t"), F.avg("reward").alias("m"))
     enough = overall.where(F.col("R") >= min_rows)

@@ -245,13 +245,12 @@ def latest_interventions(spark, root):
 def recommend_actions(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
     logs, users = _logs(spark, root), _users(spark, root)
     actions = B.action_space(users, logs)
-    return B.recommend_actions(actions, action_prior(spark, root, as_of, tz), B.latest_interventions(logs), logs,
-                               users)
+    return B.recommend_actions(actions, action_prior(spark, root, as_of, tz), B.ranked_logs(logs), users)
 
 
 def estimate_uplift(spark, root):
     logs, users = _logs(spark, root), _users(spark, root)
-    return B.estimate_uplift(B.action_space(users, logs), B.latest_interventions(logs), logs, users)
+    return B.estimate_uplift(B.action_space(users, logs), B.ranked_logs(logs), users)
 
 
 # ---- transition graph -----------------------------------------------------------

@@ -49,7 +49,7 @@ def test_uplift_example(spark):
         [(i, 1, "a" if i < 4 else "b", 1.0 if i < 4 else 0.0, datetime(2024, 3, 1) + timedelta(hours=i))
          for i in range(8)], "log_id long, user_id long, action string, reward double, created_at timestamp_ntz")
     users = spark.createDataFrame([(1,), (2,)], "user_id long")
-    out = B.estimate_uplift(B.action_space(users, logs), B.latest_interventions(logs), logs, users).collect()
+    out = B.estimate_uplift(B.action_space(users, logs), B.ranked_logs(logs), users).collect()
     u1 = {r.action: r for r in out if r.user_id == 1}
     assert u1["a"].uplift_pct == 50.0 and u1["b"].uplift_pct == -50.0 and u1["a"].confidence == 0.42
     assert u1["a"].baseline_reward == 0.5 and u1["short_break"].uplift_pct == 0.0 and u1["a"].rank == 1
@@ -65,7 +65,7 @@ def test_recommend_example(spark):
                                 "user_id long, hour int, productive_minutes long, waste_minutes long, "
                                 "neutral_minutes long, avg_focus double, regime string")
     actions = B.action_space(users, logs)
-    out = B.recommend_actions(actions, B.action_prior(actions, ctx), B.latest_interventions(logs), logs,
+    out = B.recommend_actions(actions, B.action_prior(actions, ctx), B.ranked_logs(logs),
                               users).orderBy("rank").collect()
     assert [(r.action, r.score, r.predicted_uplift_pct) for r in out] == [("start_deep_work", 0.5, 6.0),
                                                                          ("short_break", 0.25, 3.0)]
