@@ -24,6 +24,7 @@ def events(spark, rows):
     return spark.createDataFrame(full, EVENT_SCHEMA)
 
 
+# Event types, metadata and titles below are made up for the test.
 CLASS_CASES = [
     ("random", '{"classification": "productive"}', "Productive"),
     ("random", '{"classification": "waste"}', "Waste"),
