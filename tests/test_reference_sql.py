@@ -14,10 +14,18 @@ FREE_TEXT = {"rule_insights": ["message"], "seed_insights": ["message"], "levera
              "recommend_actions": ["why"], "insight_prompts": ["prompt"]}
 
 
+def _blank_notices(df):
+    """The notice shown when a response yields nothing is free wording."""
+    if "source" in df.columns and "insights" in df.columns:
+        df = df.copy()
+        df.loc[df["source"] == "local_llm_required", "insights"] = None
+    return df
+
+
 @pytest.mark.parametrize("name", oracle_sql.names())
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, tables, name, folder):
     root = str(tables / folder)
-    got = getattr(Q, name)(spark, root).drop(*FREE_TEXT.get(name, [])).toPandas()
-    ref = duck(root, oracle_sql.load(name))
+    got = _blank_notices(getattr(Q, name)(spark, root).drop(*FREE_TEXT.get(name, [])).toPandas())
+    ref = _blank_notices(duck(root, oracle_sql.load(name)))
     assert_same(got, ref, atol=1e-9)
