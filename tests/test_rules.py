@@ -147,3 +147,14 @@ def test_categorize_titles(spark):
         r = got[title]
         assert (r.event_type, r.platform, r.trigger) == (etype, platform, trigger), title
     assert got["Netflix - Chrome"].classification == "Waste" and got["Netflix - Chrome"].app == "Chrome"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hash_embed_whole_table_matches_python(spark, tables, folder):
+    from focuslens.plans import catalog as Q
+    root = str(tables / folder)
+    texts = {r.event_id: r.text for r in Q.event_text(spark, root).collect()}
+    got = {r.event_id: r.embedding for r in Q.hash_embed(spark, root).collect()}
+    assert set(got) == set(texts)
+    for eid, text in texts.items():
+        assert np.allclose(got[eid], brute_hash(text), atol=1e-12), (eid, text)
