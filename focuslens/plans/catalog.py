@@ -43,100 +43,124 @@ def _users(spark: SparkSession, root: str) -> DataFrame:
 # ---- per-event projections -------------------------------------------------
 
 def classify_event(spark, root):
+    """Activity class (Productive, Waste, Neutral) of every stored event."""
     return E.classify_event(_ev(spark, root))
 
 
 def activity_flags(spark, root):
+    """Productive and waste flags of every event under the feature rules."""
     return E.activity_flags(_ev(spark, root))
 
 
 def filter_by_type(spark, root):
+    """Events whose type names focused study work (deep work, study, algorithm)."""
     return E.filter_by_type(_ev(spark, root))
 
 
 def local_time_features(spark, root, tz: str = TZ):
+    """Local wall-clock time, date, hour and Monday-based weekday of every event."""
     return E.local_time_features(_ev(spark, root), tz)
 
 
 def class_minutes(spark, root):
+    """Per event: productive minutes, waste minutes and focus as a double."""
     return E.class_minutes(_ev(spark, root))
 
 
 def activity_label(spark, root):
+    """Graph label and weekly-rollup label and app of every event."""
     return E.activity_label(_ev(spark, root))
 
 
 def event_text(spark, root):
+    """The text that represents each event for embedding and keyword rules."""
     return E.event_text(_ev(spark, root))
 
 
 def keyword_fallback(spark, root):
+    """Keyword class and fixed confidence of each event's text."""
     return E.keyword_fallback(_ev(spark, root))
 
 
 def hash_embed(spark, root):
+    """64-dimensional signed feature-hash vector of each event's text."""
     return E.hash_embed(_ev(spark, root))
 
 
 # ---- dashboard ---------------------------------------------------------------
 
 def deep_work_today(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Minutes of deep work each user logged today."""
     return D.deep_work_today(_ev(spark, root), _users(spark, root), as_of, tz)
 
 
 def best_focus_hour(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Each user's local hour of today with the highest mean focus."""
     return D.best_focus_hour(_ev(spark, root), _users(spark, root), as_of, tz)
 
 
 def deep_work_days(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Local dates with deep work, per user, over all history."""
     return D.deep_work_days(_ev(spark, root), as_of, tz)
 
 
 def deep_work_streak(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Each user's run of consecutive deep-work days ending today."""
     return D.deep_work_streak(_ev(spark, root), _users(spark, root), as_of, tz)
 
 
 def weekly_trend(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Daily focus and minutes of focused study work over the week, empty days kept."""
     return D.weekly_trend(_ev(spark, root), _users(spark, root), as_of, tz)
 
 
 def focus_heatmap(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Mean focus per day of the week and local hour: a dense 7×24 grid per user."""
     return D.focus_heatmap(_ev(spark, root), _users(spark, root), as_of, tz)
 
 
 def heatmap_coverage(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Populated heatmap cells per user and their focus bands."""
     return D.heatmap_coverage(focus_heatmap(spark, root, as_of, tz))
 
 
 def hour_profile(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Mean of each hour's rounded heatmap cells over the week."""
     return D.hour_profile(focus_heatmap(spark, root, as_of, tz))
 
 
 def best_focus_window(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Each user's best two adjacent hours of the week."""
     return D.best_focus_window(hour_profile(spark, root, as_of, tz))
 
 
 def class_totals(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Week minutes per activity class, all three classes per user."""
     return D.class_totals(_ev(spark, root), _users(spark, root), as_of, tz)
 
 
 def week_shares(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Week total minutes and productive and waste percentages."""
     return D.week_shares(class_totals(spark, root, as_of, tz))
 
 
 def today_analysis(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Today's minutes per class and mean focus."""
     return D.today_analysis(_ev(spark, root), _users(spark, root), as_of, tz)
 
 
 def activity_rollup(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Week minutes, sessions and last-seen time per activity (label, app, class)."""
     return D.activity_rollup(_ev(spark, root), as_of, tz)
 
 
 def top_activities(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Each user's 40 largest activities of the week."""
     return D.top_activities(activity_rollup(spark, root, as_of, tz))
 
 
 def top_drivers(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Leading waste and productive activity among the week's top 40."""
     return D.top_drivers(top_activities(spark, root, as_of, tz), _users(spark, root))
 
 
@@ -147,75 +171,93 @@ def _t(spark, root, name):
 # ---- features, forecasts, risk ----------------------------------------------
 
 def feature_frame(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Per-event features over 60 days: local hour and weekday, flags, gap and type switch."""
     return FT.feature_frame(_ev(spark, root), as_of, tz)
 
 
 def feature_store_summary(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Per user: lookback, feature row count and feature column names."""
     return FT.feature_store_summary(feature_frame(spark, root, as_of, tz), _users(spark, root))
 
 
 def refresh_focus_features(spark, root, as_of: datetime = AS_OF, tz: str = TZ, out_base: str | None = None):
+    """Hourly job: write feature frame, quantile forecast and anomaly risk; return the summary."""
     return J.refresh_focus_features(_ev(spark, root), _users(spark, root), as_of,
                                     out_base or scratch_dir(spark, "focus_features"), tz)
 
 
 def quantile_forecast(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Exact P10/P50/P90 of focus for each of the next 24 local hours."""
     return FT.quantile_forecast(feature_frame(spark, root, as_of, tz), as_of, tz)
 
 
 def approx_quantile_forecast(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """The same forecast with approximate quantiles of bounded rank error."""
     return FT.approx_quantile_forecast(feature_frame(spark, root, as_of, tz), as_of, tz)
 
 
 def daily_minutes(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Productive and waste minutes and focus totals per observed local day."""
     return FT.daily_minutes(_ev(spark, root), as_of, tz)
 
 
 def period_split(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Recent week and the two baseline styles over each user's observed days."""
     return FT.period_split(daily_minutes(spark, root, as_of, tz)).select(
         "user_id", "local_date", "n_days", "is_recent", "in_risk_baseline", "in_regime_baseline")
 
 
 def anomaly_risk(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Normal, medium or high risk from productive drop and waste growth."""
     return FT.anomaly_risk(FT.period_split(daily_minutes(spark, root, as_of, tz)), _users(spark, root))
 
 
 def horizon_lookup(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Focus history of each of the next 24 local hours' hour of day."""
     return FT.horizon_lookup(feature_frame(spark, root, as_of, tz), _users(spark, root), as_of, tz)
 
 
 def recent_focus_mean(spark, root, as_of: datetime = AS_OF):
+    """Mean of each user's latest 24 focus scores (6.0 when none)."""
     return FT.recent_focus_mean(_ev(spark, root), _users(spark, root), as_of)
 
 
 def blended_forecast(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Predicted focus, productive potential and waste risk for the next 24 hours."""
     ev = _ev(spark, root)
     return FC.blended_forecast(ev, FT.recent_focus_mean(ev, _users(spark, root), as_of), as_of, tz)
 
 
 def detect_regime(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Normal, exam or burnout regime from six weeks of daily minutes."""
     return RG.detect_regime(_ev(spark, root), _users(spark, root), as_of, tz)
 
 
 def ranked_schedule(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Each user's best eight next-day one-hour blocks with a suggested task."""
     return FC.ranked_schedule(blended_forecast(spark, root, as_of, tz), detect_regime(spark, root, as_of, tz))
 
 
 def backfill_daily_regimes(spark, root, first: datetime = datetime(2024, 1, 8, 18, 0), last: datetime = AS_OF,
                            tz: str = TZ):
+    """The regime as it would have been at the same time on each day from
+    ``first`` to ``last`` (by default the snapshot's history)."""
     return RG.backfill_daily_regimes(_ev(spark, root), _users(spark, root), first, last, tz)
 
 
 def regime_snapshot_job(spark, root, as_of: datetime = AS_OF, tz: str = TZ, out_base: str | None = None):
+    """Daily job: upsert each user's regime into the snapshot table."""
     return J.regime_snapshot_job(_ev(spark, root), _users(spark, root), _t(spark, root, "regime_snapshots"), as_of,
                                  out_base or scratch_dir(spark, "regime"), tz)
 
 
 def seasonal_forecast(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Per-user trend + daily + weekly seasonal regression; tomorrow's 24 hours."""
     return FC.seasonal_forecast(_ev(spark, root), as_of, tz)
 
 
 def tomorrow_peak_hours(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Each user's two best predicted hours of tomorrow as labelled slots."""
     return FC.tomorrow_peak_hours(seasonal_forecast(spark, root, as_of, tz))
 
 
@@ -226,29 +268,35 @@ def _logs(spark, root):
 
 
 def action_space(spark, root):
+    """Each user's candidate actions: three defaults plus every logged action."""
     return B.action_space(_users(spark, root), _logs(spark, root))
 
 
 def recent_context(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Local hour, last three hours' minutes per class, recent focus and regime."""
     ev, users = _ev(spark, root), _users(spark, root)
     return B.recent_context(ev, users, RG.detect_regime(ev, users, as_of, tz), as_of, tz)
 
 
 def action_prior(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Context prior of each candidate action."""
     return B.action_prior(action_space(spark, root), recent_context(spark, root, as_of, tz))
 
 
 def latest_interventions(spark, root):
+    """Ranks of each user's newest 500 logs and newest 1,000 rewarded logs."""
     return B.latest_interventions(_logs(spark, root))
 
 
 def recommend_actions(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Hourly job: each user's two best next actions (prior + reward + exploration)."""
     logs, users = _logs(spark, root), _users(spark, root)
     actions = B.action_space(users, logs)
     return B.recommend_actions(actions, action_prior(spark, root, as_of, tz), B.ranked_logs(logs), users)
 
 
 def estimate_uplift(spark, root):
+    """Per action, mean reward minus the overall mean over the newest rewarded logs."""
     logs, users = _logs(spark, root), _users(spark, root)
     return B.estimate_uplift(B.action_space(users, logs), B.ranked_logs(logs), users)
 
@@ -260,32 +308,39 @@ def _edges(spark, root):
 
 
 def transitions(spark, root, as_of: datetime = AS_OF):
+    """Consecutive event pairs over 60 days with labels, gap and target class."""
     return G.transitions(_ev(spark, root), as_of)
 
 
 def build_influence_edges(spark, root, as_of: datetime = AS_OF):
+    """Weighted directed edges between activity labels."""
     return G.influence_edges(transitions(spark, root, as_of))
 
 
 def rebuild_influence_graph(spark, root, as_of: datetime = AS_OF, out_base: str | None = None):
+    """Six-hourly job: rebuild graphs, keeping those of users with too little data."""
     table, _ = J.rebuild_influence_graph(_ev(spark, root), _edges(spark, root), as_of,
                                          out_base or scratch_dir(spark, "graph"))
     return table
 
 
 def top_edges(spark, root):
+    """Each user's 120 heaviest stored edges."""
     return G.top_edges(_edges(spark, root))
 
 
 def graph_nodes(spark, root):
+    """Distinct labels of each user's 5,000 heaviest edges."""
     return G.graph_nodes(G.scored_edges(_edges(spark, root)))
 
 
 def node_scores(spark, root):
+    """Top 40 labels by weighted outgoing and incoming influence."""
     return G.node_scores(G.scored_edges(_edges(spark, root)))
 
 
 def leverage_recommendations(spark, root):
+    """For the eight most influential labels, up to three likely next activities."""
     scored = G.scored_edges(_edges(spark, root))
     return G.leverage_recommendations(scored, G.node_scores(scored))
 
@@ -297,15 +352,18 @@ def _vectors(spark, root, as_of, tz):
 
 
 def embed_texts(spark, root, encoder=None):
+    """Event text vectors from a caller-supplied encoder, else the hash embedding."""
     return R.embed_texts(E.with_event_text(_ev(spark, root)), encoder).select(
         "event_id", "user_id", "text", "embedding", "used_hash_fallback")
 
 
 def class_prototypes(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Normalised mean vector per user and class over 45 days."""
     return R.class_prototypes(_vectors(spark, root, as_of, tz))
 
 
 def prototype_classify(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Softmax prototype classification with keyword fallback."""
     v = _vectors(spark, root, as_of, tz)
     out = R.prototype_classify(v, R.class_prototypes(v))
     return out.select("event_id", "user_id", "predicted_class",
@@ -313,88 +371,106 @@ def prototype_classify(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
 
 
 def spherical_kmeans(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Three cosine k-means clusters per user with fixed seeding and eight steps."""
     return R.spherical_kmeans(_vectors(spark, root, as_of, tz))
 
 
 def refresh_embeddings(spark, root, as_of: datetime = AS_OF, tz: str = TZ, out_base: str | None = None):
+    """Two-hourly job: embed, classify, cluster and upsert stored embeddings."""
     table, _ = J.refresh_embeddings(_ev(spark, root), _t(spark, root, "activity_embeddings"), _users(spark, root),
                                     as_of, out_base or scratch_dir(spark, "embeddings"), tz)
     return table
 
 
 def representation_summary(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Per user: events processed, fallbacks, class counts and mean confidence."""
     v = _vectors(spark, root, as_of, tz)
     return R.representation_summary(R.prototype_classify(v, R.class_prototypes(v)), _users(spark, root))
 
 
 def embeddings_with_events(spark, root, as_of: datetime = AS_OF):
+    """Recently updated stored embeddings joined to their events."""
     return R.embeddings_with_events(_t(spark, root, "activity_embeddings"), _ev(spark, root), as_of)
 
 
 def classification_quality(spark, root, as_of: datetime = AS_OF):
+    """Agreement of stored predictions with the rule-based class."""
     return R.classification_quality(embeddings_with_events(spark, root, as_of), _users(spark, root))
 
 
 def top_mismatches(spark, root, as_of: datetime = AS_OF):
+    """Each user's ten newest disagreements between stored and rule-based class."""
     return R.top_mismatches(embeddings_with_events(spark, root, as_of))
 
 
 # ---- insights and the dashboard document -------------------------------------------
 
 def seed_insights(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Best two-hour window message and waste-over-productive warning."""
     return I.seed_insights(best_focus_window(spark, root, as_of, tz), class_totals(spark, root, as_of, tz),
                            _users(spark, root))
 
 
 def rule_insights(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Rule-based advice from the week's class split."""
     return I.rule_insights(class_totals(spark, root, as_of, tz))
 
 
 def insight_prompts(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """One language-model prompt per user with class totals and top activities."""
     return I.insight_prompts(class_totals(spark, root, as_of, tz), top_activities(spark, root, as_of, tz),
                              _users(spark, root))
 
 
 def clean_insights(spark, root):
+    """Up to three cleaned insight lines per generated response."""
     return I.clean_insights(_t(spark, root, "llm_responses"))
 
 
 def user_dashboard(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
+    """Each user's dashboard document (the flagship query)."""
     return J.user_dashboard(_ev(spark, root), _users(spark, root), _t(spark, root, "llm_responses"), as_of, tz)
 
 
 # ---- ingest, replay and sessions --------------------------------------------------------
 
 def ingest_event_payloads(spark, root, as_of: datetime = AS_OF, tz: str = TZ, out_base: str | None = None):
+    """Validate event posts, append accepted events, quarantine the rest."""
     return J.ingest_event_payloads(_t(spark, root, "payloads"), _ev(spark, root), as_of,
                                    out_base or scratch_dir(spark, "ingest"), tz)
 
 
 def ingest_decision_posts(spark, root, out_base: str | None = None):
+    """Validate action-log posts, append accepted logs, quarantine the rest."""
     return J.ingest_decision_posts(_t(spark, root, "decision_posts"), _logs(spark, root),
                                    out_base or scratch_dir(spark, "decisions"))
 
 
 def replay_offline_buffer(spark, root, as_of: datetime = AS_OF, tz: str = TZ, out_base: str | None = None):
+    """Write a JSON-lines buffer and replay it through ingest."""
     base = out_base or scratch_dir(spark, "replay")
     J.write_buffer(_t(spark, root, "payloads"), f"{base}/buffer")
     return J.replay_buffer(spark, f"{base}/buffer", _ev(spark, root), as_of, base, f"{base}/buffer-next", tz)
 
 
 def extract_app(spark, root):
+    """Application name of each distinct window title."""
     return S.title_apps(_t(spark, root, "focus_samples"))
 
 
 def categorize_titles(spark, root):
+    """Activity type, class, platform, context and trigger of each distinct title."""
     return S.categorize_titles(_t(spark, root, "focus_samples"))
 
 
 def sessionize_samples(spark, root, out_base: str | None = None):
+    """Window samples → activity sessions, appended as events."""
     return J.sessionize_samples(_t(spark, root, "focus_samples"), _ev(spark, root),
                                 out_base or scratch_dir(spark, "sessions"))
 
 
 def stream_ingest_payloads(spark, root, as_of: datetime = AS_OF, tz: str = TZ, out_base: str | None = None):
+    """Continuous, checkpointed event ingest over arriving payload files."""
     from focuslens.streaming.ingest import run_ingest_once
     base = out_base or scratch_dir(spark, "stream-ingest")
     run_ingest_once(spark, root, f"{base}/events", f"{base}/quarantine", f"{base}/checkpoint", as_of, tz,
@@ -404,6 +480,7 @@ def stream_ingest_payloads(spark, root, as_of: datetime = AS_OF, tz: str = TZ, o
 
 
 def stream_sessionize_samples(spark, root, out_base: str | None = None):
+    """Continuous sessionization with open runs carried between micro-batches."""
     from focuslens.streaming.sessionize_batches import read_sessions, run_sessionize_batches
     base = out_base or scratch_dir(spark, "stream-sessions")
     run_sessionize_batches(spark, root, f"{base}/sessions", f"{base}/checkpoint", f"{base}/state",
