@@ -86,14 +86,15 @@ def rebuild_influence_graph(ev: DataFrame, existing: DataFrame, as_of: datetime,
     return out, status
 
 
-def append_events(events: DataFrame, existing_events: DataFrame, out_base: str, name: str = "activity_events") -> str:
+def append_events(events: DataFrame, existing_events: DataFrame, out_base: str, name: str = "activity_events",
+                  stable: bool = False) -> str:
     """Give new rows fresh event ids and append them, partitioned by UTC date.
 
     Rows are range-partitioned by (date, user) first, so each task writes a
     contiguous slice (one or two dates) and the number of files stays near
     the number of tasks plus dates instead of tasks × dates.
     """
-    with_ids = assign_ids(events, "event_id", next_id(existing_events, "event_id"))
+    with_ids = assign_ids(events, "event_id", next_id(existing_events, "event_id"), stable)
     path = f"{out_base.rstrip('/')}/{name}"
     (with_ids.repartitionByRange("event_date", "user_id")
      .write.mode("append").partitionBy("event_date").parquet(path))
@@ -106,7 +107,7 @@ def ingest_event_payloads(payloads: DataFrame, existing_events: DataFrame, as_of
     partitions) and write rejects with a reason to a quarantine folder."""
     v = checkpointed(IN.validate_event_bodies(payloads, as_of, tz))
     accepted = IN.accepted_events(v)
-    append_events(IN.events_for_table(accepted), existing_events, out_base)
+    append_events(IN.events_for_table(accepted), existing_events, out_base, stable=True)
     write_snapshot(IN.rejected(v, "payload_id"), out_base, "quarantine", as_of)
     return accepted
 
@@ -118,7 +119,7 @@ def ingest_decision_posts(posts: DataFrame, existing_logs: DataFrame, out_base:
     accepted = v.where(F.col("reason").isNull()).select(
         "post_id", "user_id", "action", "context", "predicted_uplift", "reward", "accepted", "notes",
         F.col("received_at").alias("created_at"))
-    rows = assign_ids(accepted.drop("post_id"), "log_id", next_id(existing_logs, "log_id"))
+    rows = assign_ids(accepted.drop("post_id"), "log_id", next_id(existing_logs, "log_id"), stable=True)
     rows.write.mode("append").parquet(f"{out_base.rstrip('/')}/interventions")
     write_snapshot(IN.rejected(v, "post_id"), out_base, "quarantine", None)
     return accepted
@@ -142,7 +143,7 @@ def replay_buffer(spark: SparkSession, buffer: str, existing_events: DataFrame,
     lines = spark.read.text(buffer).withColumnRenamed("value", "line")
     parsed = lines.select("line", F.from_json("line", BUFFER_SCHEMA).alias("r")).select("line", "r.*")
     v = checkpointed(IN.validate_event_bodies(parsed, as_of, tz))
-    append_events(IN.events_for_table(IN.accepted_events(v)), existing_events, out_base)
+    append_events(IN.events_for_table(IN.accepted_events(v)), existing_events, out_base, stable=True)
     v.where(F.col("reason").isNotNull()).orderBy("seq").select("line").write.mode("errorifexists").text(new_buffer)
     return v.select("payload_id", "user_id", F.col("reason").isNull().alias("accepted"))
 

@@ -25,41 +25,42 @@ _OFFSET = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 EVENT_COLUMNS = ["event_type", "start_time", "duration_minutes", "focus_score", "metadata"]
 
 
-class _Body:
-    """Typed access to the fields of a parsed JSON body."""
+def _parsed(df: DataFrame, body: str, fields: list[str], json_fields: tuple[str, ...] = ()) -> DataFrame:
+    """Parse the body once and extract, per field, its JSON type (``_k_<f>``:
+    null when absent, 'VOID' for JSON null) and its text (``_t_<f>``), and
+    for ``json_fields`` its JSON text (``_j_<f>``).  Each is its own column,
+    so later rules read them without parsing the body again."""
+    df = df.withColumn("_v", F.try_parse_json(F.col(body)))
+    cols = [F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False)).alias("_obj")]
+    for f in fields:
+        cols += [F.schema_of_variant(F.try_variant_get(F.col("_v"), f"$.{f}", "variant")).alias(f"_k_{f}"),
+                 F.try_variant_get(F.col("_v"), f"$.{f}", "string").alias(f"_t_{f}")]
+    for f in json_fields:
+        cols.append(F.to_json(F.try_variant_get(F.col("_v"), f"$.{f}", "variant")).alias(f"_j_{f}"))
+    return df.select("*", *cols).drop("_v")
 
-    def __init__(self, v: Column):
-        self.v = v
 
-    def kind(self, key: str) -> Column:
-        """JSON type of the field: null when absent, 'VOID' for JSON null."""
-        return F.schema_of_variant(F.try_variant_get(self.v, f"$.{key}", "variant"))
+def _k(f: str) -> Column:
+    return F.col(f"_k_{f}")
 
-    def text(self, key: str) -> Column:
-        return F.try_variant_get(self.v, f"$.{key}", "string")
 
-    def json(self, key: str) -> Column:
-        return F.to_json(F.try_variant_get(self.v, f"$.{key}", "variant"))
+def _t(f: str) -> Column:
+    return F.col(f"_t_{f}")
 
-    def is_object(self) -> Column:
-        return F.coalesce(F.schema_of_variant(self.v).startswith("OBJECT"), F.lit(False))
 
-
-def _integral(b: _Body, key: str) -> tuple[Column, Column]:
+def _integral(f: str) -> tuple[Column, Column]:
     """(ok, value) for an integer given as a number or numeric text."""
-    k, t = b.kind(key), b.text(key)
-    looks = (k.rlike(_NUMERIC) | (k == "STRING")) & t.rlike(_INTEGRAL_TEXT)
-    value = F.regexp_extract(t, r"^(-?[0-9]+)", 1).try_cast("int")
+    looks = (_k(f).rlike(_NUMERIC) | (_k(f) == "STRING")) & _t(f).rlike(_INTEGRAL_TEXT)
+    value = F.regexp_extract(_t(f), r"^(-?[0-9]+)", 1).try_cast("int")
     return looks & value.isNotNull(), value
 
 
-def _finite(b: _Body, key: str) -> tuple[Column, Column]:
+def _finite(f: str) -> tuple[Column, Column]:
     """(ok, value) for a finite number given as a number or numeric text."""
-    k, t = b.kind(key), b.text(key)
-    value = t.try_cast("double")
+    value = _t(f).try_cast("double")
     finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
-    return (k.rlike(_NUMERIC) | ((k == "STRING") & t.rlike(r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"))) \
-        & finite, value
+    text_ok = (_k(f) == "STRING") & _t(f).rlike(r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$")
+    return (_k(f).rlike(_NUMERIC) | text_ok) & finite, value
 
 
 def _iso_to_utc(text: Column, tz: str) -> Column:
@@ -78,59 +79,68 @@ def _iso_to_utc(text: Column, tz: str) -> Column:
             .otherwise(F.convert_timezone(F.lit(tz), F.lit("UTC"), wall)))
 
 
+_EVENT_FIELDS = ["event_type", "duration_minutes", "start_time", "focus_score", "metadata"]
+
+
 def validate_event_bodies(df: DataFrame, as_of: datetime, tz: str = C.DEFAULT_TZ, body: str = "body") -> DataFrame:
     """Add the five event fields and ``reason`` (null when accepted)."""
-    b = _Body(F.try_parse_json(F.col(body)))
-    et_kind = b.kind("event_type")
-    et = strip_ws(b.text("event_type"))
-    dur_ok, dur = _integral(b, "duration_minutes")
-    fs_kind = b.kind("focus_score")
-    fs_ok, fs = _integral(b, "focus_score")
-    st_kind = b.kind("start_time")
-    st = _iso_to_utc(b.text("start_time"), tz)
-    md_kind = b.kind("metadata")
-    reason = (F.when(~b.is_object(), "body is not a JSON object")
-              .when(et_kind.isNull() | ~(et_kind.rlike(_NUMERIC) | (et_kind == "STRING")), "event_type missing or not text")
+    p = _parsed(df, body, _EVENT_FIELDS, ("metadata",))
+    p = p.withColumn("_et", strip_ws(_t("event_type"))).withColumn("_st", _iso_to_utc(_t("start_time"), tz))
+    dur_ok, dur = _integral("duration_minutes")
+    fs_ok, fs = _integral("focus_score")
+    p = p.withColumn("_dur_ok", dur_ok).withColumn("_dur", dur).withColumn("_fs_ok", fs_ok).withColumn("_fs", fs)
+    et, st = F.col("_et"), F.col("_st")
+    reason = (F.when(~F.col("_obj"), "body is not a JSON object")
+              .when(_k("event_type").isNull() | ~(_k("event_type").rlike(_NUMERIC) | (_k("event_type") == "STRING")),
+                    "event_type missing or not text")
               .when(et == "", "event_type blank")
               .when(F.length(et) > 100, "event_type longer than 100 characters")
-              .when(~dur_ok, "duration_minutes missing or not an integer")
-              .when(st_kind.isNotNull() & ((st_kind != "STRING") | st.isNull()), "start_time not ISO 8601")
-              .when(fs_kind.isNotNull() & (fs_kind != "VOID") & ~fs_ok, "focus_score not an integer")
-              .when(md_kind.isNotNull() & ~md_kind.startswith("OBJECT"), "metadata not a JSON object"))
-    return df.select(
-        "*",
+              .when(~F.col("_dur_ok"), "duration_minutes missing or not an integer")
+              .when(_k("start_time").isNotNull() & ((_k("start_time") != "STRING") | st.isNull()),
+                    "start_time not ISO 8601")
+              .when(_k("focus_score").isNotNull() & (_k("focus_score") != "VOID") & ~F.col("_fs_ok"),
+                    "focus_score not an integer")
+              .when(_k("metadata").isNotNull() & ~_k("metadata").startswith("OBJECT"), "metadata not a JSON object"))
+    out = p.select(
+        *df.columns,
         et.alias("event_type"),
-        F.when(st_kind.isNull(), ts_lit(as_of)).otherwise(st).alias("start_time"),
-        dur.alias("duration_minutes"),
-        F.when(fs_ok, fs).cast("int").alias("focus_score"),
-        F.when(md_kind.isNull(), F.lit("{}")).otherwise(b.json("metadata")).alias("metadata"),
+        F.when(_k("start_time").isNull(), ts_lit(as_of)).otherwise(st).alias("start_time"),
+        F.col("_dur").alias("duration_minutes"),
+        F.when(F.col("_fs_ok"), F.col("_fs")).cast("int").alias("focus_score"),
+        F.when(_k("metadata").isNull(), F.lit("{}")).otherwise(F.col("_j_metadata")).alias("metadata"),
         reason.alias("reason"))
+    return out
+
+
+_DECISION_FIELDS = ["action", "context", "predicted_uplift", "reward", "accepted", "notes"]
 
 
 def validate_decision_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     """Add the action-log fields and ``reason`` (null when accepted)."""
-    b = _Body(F.try_parse_json(F.col(body)))
-    a_kind = b.kind("action")
-    action = strip_ws(b.text("action"))
-    c_kind = b.kind("context")
-    up_kind, rw_kind, acc_kind, nt_kind = b.kind("predicted_uplift"), b.kind("reward"), b.kind("accepted"), b.kind("notes")
-    up_ok, up = _finite(b, "predicted_uplift")
-    rw_ok, rw = _finite(b, "reward")
-    reason = (F.when(~b.is_object(), "body is not a JSON object")
-              .when(a_kind.isNull() | ~(a_kind.rlike(_NUMERIC) | (a_kind == "STRING")), "action missing or not text")
+    p = _parsed(df, body, _DECISION_FIELDS, ("context",)).withColumn("_action", strip_ws(_t("action")))
+    up_ok, up = _finite("predicted_uplift")
+    rw_ok, rw = _finite("reward")
+    p = p.withColumn("_up_ok", up_ok).withColumn("_up", up).withColumn("_rw_ok", rw_ok).withColumn("_rw", rw)
+    action = F.col("_action")
+    reason = (F.when(~F.col("_obj"), "body is not a JSON object")
+              .when(_k("action").isNull() | ~(_k("action").rlike(_NUMERIC) | (_k("action") == "STRING")),
+                    "action missing or not text")
               .when(action == "", "action blank")
-              .when(c_kind.isNotNull() & (c_kind != "VOID") & ~c_kind.startswith("OBJECT"), "context not an object")
-              .when(up_kind.isNotNull() & ~up_ok, "predicted_uplift not a finite number")
-              .when(rw_kind.isNotNull() & (rw_kind != "VOID") & ~rw_ok, "reward not a finite number")
-              .when(acc_kind.isNotNull() & (acc_kind != "BOOLEAN"), "accepted not a boolean")
-              .when(nt_kind.isNotNull() & (nt_kind != "STRING"), "notes not text"))
-    return df.select(
-        "*", action.alias("action"),
-        F.when(c_kind.isNull() | (c_kind == "VOID"), F.lit("{}")).otherwise(b.json("context")).alias("context"),
-        F.when(up_kind.isNull(), F.lit(0.0)).otherwise(up).alias("predicted_uplift"),
-        F.when(rw_ok, rw).alias("reward"),
-        F.when(acc_kind.isNull(), F.lit(True)).otherwise(F.try_variant_get(b.v, "$.accepted", "boolean")).alias("accepted"),
-        F.when(nt_kind.isNull(), F.lit("")).otherwise(b.text("notes")).alias("notes"),
+              .when(_k("context").isNotNull() & (_k("context") != "VOID") & ~_k("context").startswith("OBJECT"),
+                    "context not an object")
+              .when(_k("predicted_uplift").isNotNull() & ~F.col("_up_ok"), "predicted_uplift not a finite number")
+              .when(_k("reward").isNotNull() & (_k("reward") != "VOID") & ~F.col("_rw_ok"),
+                    "reward not a finite number")
+              .when(_k("accepted").isNotNull() & (_k("accepted") != "BOOLEAN"), "accepted not a boolean")
+              .when(_k("notes").isNotNull() & (_k("notes") != "STRING"), "notes not text"))
+    return p.select(
+        *df.columns, action.alias("action"),
+        F.when(_k("context").isNull() | (_k("context") == "VOID"), F.lit("{}")).otherwise(F.col("_j_context"))
+        .alias("context"),
+        F.when(_k("predicted_uplift").isNull(), F.lit(0.0)).otherwise(F.col("_up")).alias("predicted_uplift"),
+        F.when(F.col("_rw_ok"), F.col("_rw")).alias("reward"),
+        F.when(_k("accepted").isNull(), F.lit(True)).otherwise(_t("accepted").try_cast("boolean")).alias("accepted"),
+        F.when(_k("notes").isNull(), F.lit("")).otherwise(_t("notes")).alias("notes"),
         reason.alias("reason"))
 
 

@@ -38,15 +38,17 @@ def next_id(df: DataFrame, column: str) -> int:
     return int(top or 0) + 1
 
 
-def assign_ids(df: DataFrame, column: str, start: int) -> DataFrame:
+def assign_ids(df: DataFrame, column: str, start: int, stable: bool = False) -> DataFrame:
     """Add dense, unique ids ``start, start+1, …``.
 
     The input is checkpointed first so its partitions are fixed; ids are then
     a per-partition offset (one number per partition reaches the driver)
     plus the row's position in its partition, which stays the same when a
-    lost task is recomputed.
+    lost task is recomputed.  ``stable`` declares that ``df`` is already a
+    narrow projection of checkpointed data (fixed partitions and row order),
+    so no second checkpoint is written.
     """
-    fixed = checkpointed(df).withColumn("_pid", F.spark_partition_id())
+    fixed = (df if stable else checkpointed(df)).withColumn("_pid", F.spark_partition_id())
     fixed = fixed.withColumn("_mono", F.monotonically_increasing_id())
     counts = sorted((r[0], r[1]) for r in fixed.groupBy("_pid").count().collect())
     offsets, acc = [], start
