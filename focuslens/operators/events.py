@@ -27,6 +27,12 @@ def enrich(ev: DataFrame, tz: str = C.DEFAULT_TZ) -> DataFrame:
             .withColumn("weekday", F.weekday("local_time")))
 
 
+def _with_meta(ev: DataFrame) -> DataFrame:
+    """Parse the metadata once per row into its own column (a projection
+    that reads a parsed field several times would otherwise parse again)."""
+    return ev if "meta" in ev.columns else ev.withColumn("meta", parse_metadata("metadata"))
+
+
 def classify_event(ev: DataFrame) -> DataFrame:
     meta = parse_metadata("metadata")
     return ev.select("event_id", "user_id",
@@ -34,7 +40,8 @@ def classify_event(ev: DataFrame) -> DataFrame:
 
 
 def activity_flags(ev: DataFrame) -> DataFrame:
-    meta = parse_metadata("metadata")
+    ev = _with_meta(ev)
+    meta = F.col("meta")
     return ev.select("event_id", "user_id",
                      K.productive_flag(F.col("event_type"), meta["classification"]).alias("is_productive"),
                      K.waste_flag(F.col("event_type"), meta["classification"]).alias("is_waste"))
@@ -66,7 +73,8 @@ def class_minutes(ev: DataFrame) -> DataFrame:
 
 
 def activity_label(ev: DataFrame) -> DataFrame:
-    meta = parse_metadata("metadata")
+    ev = _with_meta(ev)
+    meta = F.col("meta")
     return ev.select("event_id", "user_id",
                      T.graph_label(F.col("event_type"), meta).alias("graph_label"),
                      T.rollup_label(F.col("event_type"), meta).alias("rollup_label"),
@@ -74,8 +82,10 @@ def activity_label(ev: DataFrame) -> DataFrame:
 
 
 def with_event_text(ev: DataFrame) -> DataFrame:
-    meta = parse_metadata("metadata")
-    return ev.withColumn("text", T.event_text(F.col("event_type"), meta, F.col("metadata")))
+    had_meta = "meta" in ev.columns
+    ev = _with_meta(ev)
+    out = ev.withColumn("text", T.event_text(F.col("event_type"), F.col("meta"), F.col("metadata")))
+    return out if had_meta else out.drop("meta")
 
 
 def event_text(ev: DataFrame) -> DataFrame:

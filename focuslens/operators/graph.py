@@ -25,8 +25,8 @@ EDGE_COLUMNS = ["user_id", "source_label", "target_label", "weight", "transition
 
 def transitions(ev: DataFrame, as_of: datetime, days: int = C.GRAPH_LOOKBACK_DAYS) -> DataFrame:
     """Consecutive lookback events per user, ordered by (start_time, event_id)."""
-    meta = parse_metadata("metadata")
-    e = (lookback(ev, as_of, days=days)
+    meta = F.col("meta")
+    e = (lookback(ev, as_of, days=days).withColumn("meta", parse_metadata("metadata"))
          .select("user_id", "event_id", "start_time",
                  T.graph_label(F.col("event_type"), meta).alias("label"),
                  (activity_class(F.col("event_type"), meta["classification"]) == "Productive").alias("productive")))
