@@ -93,11 +93,10 @@ def spherical_kmeans(vectors: DataFrame, k: int = C.KMEANS_K, steps: int = C.KME
 
     The vectors are checkpointed once.  Each step joins them to their user's
     centroid row (adaptive execution picks the join from runtime sizes) and
-    sums, per user, every vector into its cluster's slot of a k·dim array
-    plus k member counts, with a partial aggregate.
-    The old centroids travel along the aggregate, so each step's centroid
-    table depends on the previous one only once and the whole iteration is
-    one linear plan.
+    sums the members per (user, cluster) with a partial aggregate, then
+    gathers each user's at most k sums.  The old centroids travel along the
+    aggregates, so each step's centroid table depends on the previous one
+    only once and the whole iteration is one linear plan.
     """
     if checkpoint:
         vectors = checkpointed(vectors.select("event_id", "user_id", "start_time", "vec"))
@@ -105,7 +104,6 @@ def spherical_kmeans(vectors: DataFrame, k: int = C.KMEANS_K, steps: int = C.KME
     seeds = (vectors.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)
              .select("user_id", (F.col("rn") - 1).cast("int").alias("cluster"), F.col("vec").alias("c")))
     table = seeds.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("cluster", "c"))).alias("cs"))
-    slots = F.sequence(F.lit(0), F.lit(k - 1))
     assigned = None
     for step in range(steps):
         a = (vectors.select("event_id", "user_id", "vec").join(table, "user_id")
@@ -113,23 +111,22 @@ def spherical_kmeans(vectors: DataFrame, k: int = C.KMEANS_K, steps: int = C.KME
         assigned = a.withColumn("cluster_id", (F.array_position("d", F.array_max("d")) - 1).cast("int"))
         if step == steps - 1:
             break
-        cid = F.col("cluster_id")
-        contrib = F.concat(
-            F.flatten(F.transform(slots, lambda j: F.when(j == cid, F.col("vec"))
-                                  .otherwise(F.transform(F.col("vec"), lambda v: v * 0.0)))),
-            F.transform(slots, lambda j: F.when(j == cid, F.lit(1.0)).otherwise(F.lit(0.0))))
-        agg = (assigned.withColumn("contrib", contrib).groupBy("user_id")
-               .agg(F.any_value("cs").alias("cs"), _vector_sum("contrib").alias("s")))
+        # Member sums per (user, cluster), partially aggregated; the old
+        # centroids ride along so the next table depends on this one once.
+        sums = (assigned.groupBy("user_id", "cluster_id")
+                .agg(F.any_value("cs").alias("cs"), _vector_sum("vec").alias("s")))
+        per_user = sums.groupBy("user_id").agg(
+            F.any_value("cs").alias("cs"),
+            F.map_from_entries(F.collect_list(F.struct("cluster_id", "s"))).alias("m"))
 
         def update(x):
-            dim = ((F.size("s") - k) / k).cast("int")
-            part = F.slice(F.col("s"), x["cluster"] * dim + 1, dim)
+            part = F.element_at(F.col("m"), x["cluster"])
             n = F.sqrt(F.aggregate(part, F.lit(0.0), lambda acc, v: acc + v * v))
             unit = F.when(n > 0, F.transform(part, lambda v: v / n)).otherwise(F.transform(part, lambda v: v * 0.0))
-            members = F.element_at(F.col("s"), k * dim + x["cluster"] + 1)
-            return F.struct(x["cluster"].alias("cluster"), F.when(members > 0, unit).otherwise(x["c"]).alias("c"))
+            return F.struct(x["cluster"].alias("cluster"),
+                            F.when(part.isNotNull(), unit).otherwise(x["c"]).alias("c"))
 
-        table = agg.select("user_id", F.transform("cs", update).alias("cs"))
+        table = per_user.select("user_id", F.transform("cs", update).alias("cs"))
     return assigned.select("event_id", "user_id", "cluster_id")
 
 
