@@ -60,9 +60,20 @@ def top_edges(edges: DataFrame, k: int = C.TOP_EDGES) -> DataFrame:
                                           "weight", "transition_count", "positive_impact")
 
 
-def scored_edges(edges: DataFrame, k: int = C.SCORED_EDGES) -> DataFrame:
-    """Each user's k heaviest edges, the part of the graph that is scored."""
-    return _ranked_edges(edges, k).drop("rank")
+def scored_edges(edges: DataFrame, k: int = C.SCORED_EDGES, salts: int = 16) -> DataFrame:
+    """Each user's k heaviest edges, the part of the graph that is scored.
+
+    Exact in two steps: rank within (user, salt) groups, each holding about
+    1/salts of a user's edges, and keep each group's top k; the user's top k
+    is always among those candidates, at most salts × k per user, which are
+    then ranked per user.  No task sorts one account's whole graph.
+    """
+    salt = F.pmod(F.xxhash64("source_label", "target_label"), F.lit(salts))
+    order = [F.col("weight").desc(), "source_label", "target_label"]
+    first = (edges.withColumn("_salt", salt)
+             .withColumn("_r", F.row_number().over(Window.partitionBy("user_id", "_salt").orderBy(*order)))
+             .where(F.col("_r") <= k).drop("_salt", "_r"))
+    return _ranked_edges(first, k).drop("rank")
 
 
 def graph_nodes(scored: DataFrame) -> DataFrame:

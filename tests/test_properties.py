@@ -69,3 +69,14 @@ def test_hash_vectors_have_unit_or_zero_norm(spark, tables):
     for r in Q.hash_embed(spark, str(tables / "odd")).collect():
         n = float(np.linalg.norm(r.embedding))
         assert abs(n - 1.0) < 1e-9 or n == 0.0
+
+
+def test_salted_edge_ranking_equals_plain_ranking(spark, tables):
+    from pyspark.sql import Window
+    edges = read_table(spark, str(tables / "sf0.01"), "influence_edges")
+    w = Window.partitionBy("user_id").orderBy(F.col("weight").desc(), "source_label", "target_label")
+    for k in (3, 50, 700):
+        got = rows(G.scored_edges(edges, k).select("user_id", "source_label", "target_label"))
+        want = rows(edges.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k)
+                    .select("user_id", "source_label", "target_label"))
+        assert got == want, k
