@@ -7,7 +7,7 @@ snapshot folder and never overwrites the folder it reads from.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from focuslens.session import checkpointed
 
 
 def new_snapshot_path(base: str, name: str, as_of: datetime | None = None) -> str:
-    stamp = (as_of or datetime.utcnow()).strftime("%Y%m%dT%H%M%S")
+    stamp = (as_of or datetime.now(timezone.utc)).strftime("%Y%m%dT%H%M%S")
     return f"{base.rstrip('/')}/{name}/snapshot={stamp}-{uuid.uuid4().hex[:8]}"
 
 
