@@ -167,3 +167,18 @@ def test_batched_stream_sessionize_equals_batch_up_to_cutoff(spark, tables):
     assert len(have) == len(set(have))
     assert set(rows(batch.where(F.col("emitted_at") <= F.lit(cutoff)), *cols)) <= set(have)
     assert set(have) <= set(rows(batch, *cols))
+
+
+def test_refresh_focus_features_writes_the_three_tables(spark, tables):
+    import glob
+    root = str(tables / "sf0.01")
+    base = scratch()
+    summary = Q.refresh_focus_features(spark, root, out_base=base)
+    assert rows(summary, *summary.columns) == rows(Q.feature_store_summary(spark, root),
+                                                    *summary.columns)
+    for name, query in [("feature_frame", Q.feature_frame), ("quantile_forecast", Q.quantile_forecast),
+                        ("anomaly_risk", Q.anomaly_risk)]:
+        (path,) = glob.glob(f"{base}/{name}/snapshot=*")
+        written = spark.read.parquet(path)
+        expected = query(spark, root)
+        assert rows(written, *expected.columns) == rows(expected, *expected.columns), name
