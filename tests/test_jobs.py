@@ -91,13 +91,31 @@ def test_ingest_and_replay_agree(spark, tables):
     again = J.replay_buffer(spark, f"{base}/buffer-next", read_table(spark, root, "activity_events"), AS_OF,
                             scratch(), f"{base}/buffer-third")
     assert again.where("accepted").count() == 0
-    before = [r.value for r in spark.read.text(f"{base}/buffer-next").collect()]
-    after = [r.value for r in spark.read.text(f"{base}/buffer-third").collect()]
-    assert sorted(before) == sorted(after)
+    before = _lines_in_file_order(f"{base}/buffer-next")
+    after = _lines_in_file_order(f"{base}/buffer-third")
+    assert before == after
+    seqs = [json.loads(line)["seq"] for line in before]
+    assert seqs == sorted(seqs) and len(seqs) == len(bodies_rejected(spark, root))
     appended = spark.read.parquet(f"{base}/activity_events")
     assert appended.count() == len(ids) and appended.select("event_id").distinct().count() == len(ids)
 
 
+def _lines_in_file_order(folder):
+    """Buffer lines as a reader of the part files in name order sees them."""
+    lines = []
+    for name in sorted(os.listdir(folder)):
+        if name.startswith("part-"):
+            with open(os.path.join(folder, name), encoding="utf-8") as fh:
+                lines += fh.read().splitlines()
+    return lines
+
+
+def bodies_rejected(spark, root):
+    from focuslens.sources.ingest import validate_event_bodies
+    v = validate_event_bodies(read_table(spark, root, "payloads"), AS_OF)
+    return [r.payload_id for r in v.where(F.col("reason").isNotNull()).collect()]
+
+
 def test_stream_ingest_resumes_without_loss_or_repeat(spark, tables):
     from focuslens.streaming.ingest import run_ingest_once
     root = str(tables / "sf0.01")
