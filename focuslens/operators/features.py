@@ -17,7 +17,7 @@ from focuslens import config as C
 from focuslens.functions import classify as K
 from focuslens.functions.core import local_of, minutes_between, round_half_up
 from focuslens.operators.events import enrich
-from focuslens.operators.timeline import drop_bucket, hour_bucket, with_previous
+from focuslens.operators.timeline import drop_bucket, time_bucket, with_previous
 from focuslens.sources.tables import lookback
 
 FEATURE_COLUMNS = ["start_time", "event_type", "duration_minutes", "focus_score", "hour", "weekday",
@@ -25,7 +25,7 @@ FEATURE_COLUMNS = ["start_time", "event_type", "duration_minutes", "focus_score"
 
 
 def feature_frame(ev: DataFrame, as_of: datetime, tz: str = C.DEFAULT_TZ,
-                  days: int = C.FEATURE_LOOKBACK_DAYS) -> DataFrame:
+                  days: int = C.FEATURE_LOOKBACK_DAYS, bucket_minutes: int = 60) -> DataFrame:
     """One row per lookback event with local hour/weekday, activity flags,
     start-to-start gap from the previous event and a type-switch flag (both
     0 on the user's first lookback row)."""
@@ -33,7 +33,7 @@ def feature_frame(ev: DataFrame, as_of: datetime, tz: str = C.DEFAULT_TZ,
     e = (e.withColumn("is_productive", K.productive_flag(F.col("event_type"), F.col("meta.classification")))
          .withColumn("is_waste", K.waste_flag(F.col("event_type"), F.col("meta.classification"))))
     e = with_previous(e, ["user_id"], ["start_time", "event_id"], ["start_time", "event_type"],
-                      hour_bucket("start_time"))
+                      time_bucket("start_time", bucket_minutes))
     return drop_bucket(e).select(
         "event_id", "user_id", "start_time", "event_type", "duration_minutes", "focus_score", "hour", "weekday",
         "is_productive", "is_waste",

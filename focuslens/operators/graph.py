@@ -16,14 +16,15 @@ from focuslens import config as C
 from focuslens.functions import text as T
 from focuslens.functions.core import minutes_between, parse_metadata, round_half_up
 from focuslens.functions.classify import activity_class
-from focuslens.operators.timeline import drop_bucket, hour_bucket, with_previous
+from focuslens.operators.timeline import drop_bucket, time_bucket, with_previous
 from focuslens.sources.tables import lookback
 
 EDGE_COLUMNS = ["user_id", "source_label", "target_label", "weight", "transition_count", "avg_gap_minutes",
                 "positive_impact"]
 
 
-def transitions(ev: DataFrame, as_of: datetime, days: int = C.GRAPH_LOOKBACK_DAYS) -> DataFrame:
+def transitions(ev: DataFrame, as_of: datetime, days: int = C.GRAPH_LOOKBACK_DAYS,
+                bucket_minutes: int = 60) -> DataFrame:
     """Consecutive lookback events per user, ordered by (start_time, event_id)."""
     meta = F.col("meta")
     e = (lookback(ev, as_of, days=days).withColumn("meta", parse_metadata("metadata"))
@@ -31,7 +32,7 @@ def transitions(ev: DataFrame, as_of: datetime, days: int = C.GRAPH_LOOKBACK_DAY
                  T.graph_label(F.col("event_type"), meta).alias("label"),
                  (activity_class(F.col("event_type"), meta["classification"]) == "Productive").alias("productive")))
     e = drop_bucket(with_previous(e, ["user_id"], ["start_time", "event_id"], ["event_id", "start_time", "label"],
-                                  hour_bucket("start_time")))
+                                  time_bucket("start_time", bucket_minutes)))
     return e.where(F.col("prev").isNotNull()).select(
         "user_id", F.col("prev.event_id").alias("source_event_id"), F.col("event_id").alias("target_event_id"),
         F.col("prev.label").alias("source_label"), F.col("label").alias("target_label"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from focuslens import config as C
 from focuslens.functions.classify import extract_app, with_title_category
-from focuslens.operators.timeline import drop_bucket, hour_bucket, partition_by_bucket, with_runs
+from focuslens.operators.timeline import drop_bucket, partition_by_bucket, time_bucket, with_runs
 from focuslens.session import checkpointed
 
 SESSION_COLUMNS = ["user_id", "event_type", "start_time", "emitted_at", "duration_minutes", "metadata"]
@@ -48,7 +48,7 @@ def session_metadata(cat: F.Column, title: F.Column) -> F.Column:
                               cat["app"].alias("app"), title.alias("raw_title")))
 
 
-def label_samples(samples: DataFrame) -> DataFrame:
+def label_samples(samples: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     """Deduplicated samples with their categorisation (null = no activity).
 
     Copies of a sample share user and ts, so after one hash partitioning by
@@ -56,20 +56,21 @@ def label_samples(samples: DataFrame) -> DataFrame:
     and every later window on the timeline reuse that single shuffle.
     """
     parted = partition_by_bucket(samples.select("user_id", "sample_id", "ts", "window_title"), ["user_id"],
-                                 hour_bucket("ts"))
+                                 time_bucket("ts", bucket_minutes))
     dedup = parted.dropDuplicates(["user_id", "_tl_bucket", "sample_id"])
     return with_title_category(dedup).withColumn("atype", F.col("cat.event_type"))
 
 
-def sessionize(samples: DataFrame, min_samples: int = C.MIN_SESSION_SAMPLES, materialize: bool = True) -> DataFrame:
+def sessionize(samples: DataFrame, min_samples: int = C.MIN_SESSION_SAMPLES, materialize: bool = True,
+               bucket_minutes: int = 60) -> DataFrame:
     """Sessions of every user from raw samples (see module notes).
 
     The labelled samples are shuffled once by (user, hour bucket) and read
     by both passes of the run numbering; the per-run table feeds the
     next-run join, so with ``materialize`` it is checkpointed once.
     """
-    s = label_samples(samples)
-    s = drop_bucket(with_runs(s, ["user_id"], ["ts", "sample_id"], "atype", hour_bucket("ts")))
+    s = label_samples(samples, bucket_minutes)
+    s = drop_bucket(with_runs(s, ["user_id"], ["ts", "sample_id"], "atype", time_bucket("ts", bucket_minutes)))
     runs = s.groupBy("user_id", "run").agg(
         F.count("*").alias("n"),
         F.min_by(F.struct("ts", "window_title", "cat"), F.struct("ts", "sample_id")).alias("first"))

@@ -26,10 +26,16 @@ def partition_by_bucket(df: DataFrame, keys: list[str], bucket: Column) -> DataF
     return _with_bucket(df, bucket).repartition(*keys, _B)
 
 
+def time_bucket(ts: str, minutes: int = 60) -> Column:
+    """Whole ``minutes``-wide buckets since the epoch of a timestamp_ntz
+    (independent of the session time zone).  Narrower buckets keep each
+    window partition smaller for very busy accounts; the carry table grows
+    with the number of active buckets."""
+    return F.floor(F.timestamp_diff("MINUTE", F.expr("timestamp_ntz'1970-01-01 00:00:00'"), F.col(ts)) / minutes)
+
+
 def hour_bucket(ts: str) -> Column:
-    """Whole hours since the epoch of a timestamp_ntz (independent of the
-    session time zone)."""
-    return F.floor(F.timestamp_diff("MINUTE", F.expr("timestamp_ntz'1970-01-01 00:00:00'"), F.col(ts)) / 60)
+    return time_bucket(ts, 60)
 
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], cols: list[str], bucket: Column,

@@ -80,3 +80,12 @@ def test_salted_edge_ranking_equals_plain_ranking(spark, tables):
         want = rows(edges.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k)
                     .select("user_id", "source_label", "target_label"))
         assert got == want, k
+
+
+def test_timelines_do_not_depend_on_bucket_width(spark, tables):
+    root = str(tables / "odd")
+    ev = read_table(spark, root, "activity_events")
+    samples = read_table(spark, root, "focus_samples")
+    assert rows(FT.feature_frame(ev, AS_OF, bucket_minutes=7)) == rows(FT.feature_frame(ev, AS_OF))
+    assert rows(G.transitions(ev, AS_OF, bucket_minutes=1440)) == rows(G.transitions(ev, AS_OF))
+    assert rows(sessionize(samples, bucket_minutes=5)) == rows(sessionize(samples))
