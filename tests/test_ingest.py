@@ -6,7 +6,6 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
-import pytest
 
 from focuslens.sources.ingest import validate_decision_bodies, validate_event_bodies
 

@@ -6,8 +6,6 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
 
 from focuslens.operators import forecast as FC
 from focuslens.operators import insights as I

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import json
 import os
-import shutil
 import tempfile
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from focuslens.operators import regime as RG

@@ -3,12 +3,9 @@ prototype and clustering operators on rows built here."""
 
 from __future__ import annotations
 
-import math
 from datetime import datetime, timedelta
 
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
 
 from focuslens.functions.vectors import with_normalized
 from focuslens.operators import decisions as B

@@ -4,7 +4,6 @@ including odd rows (null and non-object metadata, padded and empty values)."""
 from __future__ import annotations
 
 import hashlib
-import json
 import re
 
 import numpy as np

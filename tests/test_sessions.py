@@ -10,7 +10,6 @@ from datetime import datetime, timedelta
 
 from focuslens.operators.sessions import sessionize
 from focuslens.operators.timeline import hour_bucket, with_previous
-from pyspark.sql import functions as F
 
 # Window titles made up for the test.
 TITLES = ["main.py - Visual Studio Code", "notes.pdf - Reader", "Netflix - Chrome", "Inbox - Mail", "", None,
