@@ -14,6 +14,18 @@ FREE_TEXT = {"rule_insights": ["message"], "seed_insights": ["message"], "levera
              "recommend_actions": ["why"], "insight_prompts": ["prompt"]}
 
 
+# Columns holding JSON text that is compared as a JSON value, not as text.
+JSON_TEXT = {"ingest_event_payloads": ["metadata"]}
+
+
+def _json_values(df, name):
+    import json
+    df = df.copy()
+    for c in JSON_TEXT.get(name, []):
+        df[c] = df[c].map(lambda t: json.dumps(json.loads(t), sort_keys=True))
+    return df
+
+
 def _blank_notices(df):
     """The notice shown when a response yields nothing is free wording."""
     if "source" in df.columns and "insights" in df.columns:
@@ -26,6 +38,6 @@ def _blank_notices(df):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, tables, name, folder):
     root = str(tables / folder)
-    got = _blank_notices(getattr(Q, name)(spark, root).drop(*FREE_TEXT.get(name, [])).toPandas())
-    ref = _blank_notices(duck(root, oracle_sql.load(name)))
+    got = _json_values(_blank_notices(getattr(Q, name)(spark, root).drop(*FREE_TEXT.get(name, [])).toPandas()), name)
+    ref = _json_values(_blank_notices(duck(root, oracle_sql.load(name))), name)
     assert_same(got, ref, atol=1e-9)
