@@ -15,7 +15,8 @@ FREE_TEXT = {"rule_insights": ["message"], "seed_insights": ["message"], "levera
 
 
 # Columns holding JSON text that is compared as a JSON value, not as text.
-JSON_TEXT = {"ingest_event_payloads": ["metadata"], "ingest_decision_posts": ["context"]}
+JSON_TEXT = {"ingest_event_payloads": ["metadata"], "ingest_decision_posts": ["context"],
+             "stream_ingest_payloads": ["metadata"]}
 
 
 def _json_values(df, name):
