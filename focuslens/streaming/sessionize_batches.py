@@ -2,8 +2,8 @@
 
 Each micro-batch (``foreachBatch``) merges the arriving samples with the
 samples still pending from earlier batches, moves the watermark to the
-largest time seen minus the delay, and folds every pending sample older than
-the watermark into sessions with the same bucketed run numbering as the
+largest time seen minus the delay, and folds every pending sample at or
+before the watermark into sessions with the same bucketed run numbering as the
 batch job.  The open run of each user is carried between batches as one
 row, so the fold never gathers one account's samples into a single task or
 state entry.
@@ -12,8 +12,8 @@ State lives in versioned folders ``<state>/v=<batch id>`` (pending samples,
 open runs, watermark), committed with a marker file after all three are
 written; sessions go to ``<sink>/batch=<batch id>``, overwritten if a batch
 is replayed.  With the source offsets in the query's checkpoint, a stopped
-stream resumes without losing or repeating a sample or a session.  Samples
-behind the watermark when they arrive are dropped as late.
+stream resumes without losing or repeating a sample or a session.  Samples at
+or behind the folded watermark when they arrive are dropped as late.
 """
 
 from __future__ import annotations
@@ -106,7 +106,7 @@ def make_batch_function(sink: str, state: str, delay: timedelta = timedelta(days
             frontier = spark.read.parquet(f"{base}/meta").first()["frontier"]
         incoming = batch.select("sample_id", "user_id", "ts", "window_title")
         if frontier is not None:
-            incoming = incoming.where(F.col("ts") >= ts_lit(frontier))
+            incoming = incoming.where(F.col("ts") > ts_lit(frontier))
         # The pool is bounded by the watermark delay; it is read by the
         # watermark, the fold and the new pending table, so it is kept.
         pool = pending.unionByName(incoming).dropDuplicates(["sample_id"]).persist()
@@ -118,8 +118,8 @@ def make_batch_function(sink: str, state: str, delay: timedelta = timedelta(days
             ready = pool.limit(0)
             remaining = pool
         else:
-            ready = pool.where(F.col("ts") < ts_lit(mark))
-            remaining = pool.where(F.col("ts") >= ts_lit(mark))
+            ready = pool.where(F.col("ts") <= ts_lit(mark))
+            remaining = pool.where(F.col("ts") > ts_lit(mark))
         sessions, still_open = fold_ready(ready, open_runs, min_samples)
         sessions.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
         out = f"{state}/v={batch_id}"
