@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session zone (timestamps are stored as UTC
 # wall clock), adaptive execution with skew-join splitting for the hot
-# accounts, and partial top-k below the shuffle for the ranking windows.
+# accounts, partial top-k below the shuffle for the ranking windows, and
+# removal of checkpoints once nothing refers to them.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +17,7 @@ SESSION_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.optimizer.windowGroupLimitThreshold": "5000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -39,24 +40,28 @@ def build_session(master: str | None = None, app_name: str = "focuslens",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a local one only when
-    the cluster configured none (single-machine runs and tests)."""
+    """Return the session's checkpoint folder. Where none is configured, use
+    one in the SQL warehouse, which the driver and all executors share."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current
-    local = tempfile.mkdtemp(prefix="focuslens-ckpt-")
-    sc.setCheckpointDir(local)
-    return local
+    if not current:
+        current = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
+    return current
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint folder for intermediate tables."""
-    base = ensure_checkpoint_dir(spark)
-    path = os.path.join(base, f"{name}-{os.urandom(6).hex()}")
-    return path
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{os.urandom(6).hex()}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh scratch folder and read it back: the
+    rows are computed once, and a lost executor costs no recomputation."""
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def checkpointed(df):
@@ -73,4 +78,3 @@ def checkpointed(df):
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
-
