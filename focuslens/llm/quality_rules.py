@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from focuslens.llm.filters import where_computed
 from focuslens.session import written
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -136,4 +137,4 @@ def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns included, that pass the rules."""
     cutoffs = written(select_cutoffs(written(_measured(docs), "measures"), labels), "cutoffs")
-    return judge(_measured(docs, F.struct("*").alias("row")), cutoffs).where("kept").select("row.*")
+    return where_computed(judge(_measured(docs, F.struct("*").alias("row")), cutoffs), "kept").select("row.*")

@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from focuslens.llm.filters import where_computed
 from focuslens.session import written
 
 TERM_BITS = 18
@@ -82,4 +83,4 @@ def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def civil_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns included, that are not predicted toxic."""
     rows = docs.select("text", F.struct("*").alias("row"))
-    return with_scores(rows, train(docs, labels)).where("predicted = 0").select("row.*")
+    return where_computed(with_scores(rows, train(docs, labels)), "predicted = 0").select("row.*")
