@@ -12,7 +12,7 @@ from focuslens import config as C
 # Shown when a generated response yields no usable line.
 NO_INSIGHT_NOTICE = (
     "No usable insight came back from the local language model.",
-    "Start the local model service to get personalised advice.",
+    "Advice written for you appears here after the next successful run.",
     "Meanwhile, the rule-based insights above still apply.",
 )
 

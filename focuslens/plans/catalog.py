@@ -469,12 +469,17 @@ def sessionize_samples(spark, root, out_base: str | None = None):
                                 out_base or scratch_dir(spark, "sessions"))
 
 
+def _arriving(root: str, table: str) -> str:
+    """A pattern for streams that matches the table as one file or as a folder
+    of part files; a plain path would have to be a folder."""
+    return f"{root}/{table}.parque[t]"
+
+
 def stream_ingest_payloads(spark, root, as_of: datetime = AS_OF, tz: str = TZ, out_base: str | None = None):
     """Continuous, checkpointed event ingest over arriving payload files."""
     from focuslens.streaming.ingest import run_ingest_once
     base = out_base or scratch_dir(spark, "stream-ingest")
-    run_ingest_once(spark, root, f"{base}/events", f"{base}/quarantine", f"{base}/checkpoint", as_of, tz,
-                    glob="payloads.parquet")
+    run_ingest_once(spark, _arriving(root, "payloads"), f"{base}/events", f"{base}/quarantine", f"{base}/checkpoint", as_of, tz)
     return spark.read.parquet(f"{base}/events").select("payload_id", "user_id", "event_type", "start_time",
                                                       "duration_minutes", "focus_score", "metadata")
 
@@ -483,6 +488,6 @@ def stream_sessionize_samples(spark, root, out_base: str | None = None):
     """Continuous sessionization with open runs carried between micro-batches."""
     from focuslens.streaming.sessionize_batches import read_sessions, run_sessionize_batches
     base = out_base or scratch_dir(spark, "stream-sessions")
-    run_sessionize_batches(spark, root, f"{base}/sessions", f"{base}/checkpoint", f"{base}/state",
-                           glob="focus_samples.parquet")
+    run_sessionize_batches(spark, _arriving(root, "focus_samples"), f"{base}/sessions", f"{base}/checkpoint",
+                           f"{base}/state")
     return read_sessions(spark, f"{base}/sessions")

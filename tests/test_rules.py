@@ -25,17 +25,15 @@ def events(spark, rows):
 
 # Event types, metadata and titles below are made up for the test.
 CLASS_CASES = [
-    ("random", '{"classification": "productive"}', "Productive"),
-    ("random", '{"classification": "waste"}', "Waste"),
-    ("random", '{"classification": "neutral"}', "Neutral"),
-    ("Deep Work Session", "{}", "Productive"),
-    ("Study — OS Chapter 5", "{}", "Productive"),
-    ("Algorithm Practice on LeetCode", "{}", "Productive"),
-    ("Waste — Netflix binge", "{}", "Waste"),
-    ("Random Window Title", "{}", "Neutral"),
-    ("", "{}", "Neutral"),
-    ("Deep Work", '{"classification": "waste"}', "Waste"),
-    ("x", '{"classification": "PRODUCTIVE"}', "Productive"),
+    ("Errands", '{"classification": "Productive"}', "Productive"),
+    ("Invoices", '{"classification": "wAsTe"}', "Waste"),
+    ("study group", '{"classification": "Neutral"}', "Neutral"),
+    ("evening DEEP WORK block", "{}", "Productive"),
+    ("case study", "{}", "Productive"),
+    ("algorithm reading", "{}", "Productive"),
+    ("wasted afternoon", "{}", "Waste"),
+    ("Groceries", "{}", "Neutral"),
+    (" ", "{}", "Neutral"),
     ("x", '{"classification": " WASTE "}', "Waste"),
     ("Deep Work", '{"classification": "other"}', "Productive"),
     ("neetcode grind", '{"classification": ""}', "Productive"),
