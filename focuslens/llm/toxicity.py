@@ -31,10 +31,15 @@ def is_held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % FOLDS == 0, F.lit(True))
 
 
+def _stems(letters: int):
+    """The first letters of every word, marked with their number."""
+    return F.array_distinct(F.transform("words", lambda word: F.concat(F.lit(f"{letters}:"), F.substring(word, 1, letters))))
+
+
 def _with_terms(docs: DataFrame) -> DataFrame:
     words = F.array_distinct(F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), ""))
     docs = docs.withColumn("words", words)
-    stems = [F.array_distinct(F.transform("words", lambda w, n=n: F.concat(F.lit(f"{n}:"), F.substring(w, 1, n)))) for n in (4, 5)]
+    stems = [_stems(letters) for letters in (4, 5)]
     return docs.withColumn("terms", F.concat("words", *stems)).drop("words")
 
 
