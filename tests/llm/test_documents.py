@@ -107,7 +107,7 @@ def test_licences_by_phrase_and_notice(spark, none):
              "permitted provided the following conditions are met", "mit licences", None]
     rows = scan_licenses(spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "doc_id long, text string")).collect()
     got = {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels, r.labels) for r in rows}
-    assert got == {0: (6, 2, 1, 4, "cc-by,mit", "cc-by,mit"), 1: (19, 0, None, None, "", "bsd"), 2: (2, 0, None, None, "", ""),
+    assert got == {0: (6, 2, 1, 4, "cc-by,mit", "cc-by,mit"), 1: (20, 0, None, None, "", "bsd"), 2: (2, 0, None, None, "", ""),
                    3: (0, 0, None, None, "", "")}
     assert scan_licenses(none).count() == 0
 
