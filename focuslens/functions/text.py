@@ -31,10 +31,17 @@ def graph_label(event_type: Column, meta: Column) -> Column:
     return F.substring(label, 1, 255)
 
 
-def rollup_label(event_type: Column, meta: Column) -> Column:
+def _string(meta: Column, metadata_text: Column, key: str) -> Column:
+    """A metadata value if it is a JSON string, else null. Only values that
+    look like another type are looked up again in the text."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(metadata_text), f"$.{key}", "variant"))
+    return F.when(~meta[key].rlike(r"^([-0-9\[{]|true$|false$)") | (kind == "STRING"), meta[key])
+
+
+def rollup_label(event_type: Column, meta: Column, metadata_text: Column) -> Column:
     """Unstripped raw title, else type, else 'Unknown Activity'."""
-    return F.coalesce(_nonempty(meta["raw_title"]), _nonempty(event_type), F.lit("Unknown Activity"))
+    return F.coalesce(_nonempty(_string(meta, metadata_text, "raw_title")), _nonempty(event_type), F.lit("Unknown Activity"))
 
 
-def rollup_app(meta: Column) -> Column:
-    return F.coalesce(_nonempty(meta["app"]), F.lit("Unknown"))
+def rollup_app(meta: Column, metadata_text: Column) -> Column:
+    return F.coalesce(_nonempty(_string(meta, metadata_text, "app")), F.lit("Unknown"))

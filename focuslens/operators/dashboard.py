@@ -178,8 +178,8 @@ def today_analysis(ev: DataFrame, users: DataFrame, as_of: datetime, tz: str = C
 def activity_rollup(ev: DataFrame, as_of: datetime, tz: str = C.DEFAULT_TZ) -> DataFrame:
     """Week minutes, sessions and last local start per (label, app, class)."""
     w = week_events(ev, as_of, tz)
-    return (w.withColumn("label", T.rollup_label(F.col("event_type"), F.col("meta")))
-            .withColumn("app", T.rollup_app(F.col("meta")))
+    return (w.withColumn("label", T.rollup_label(F.col("event_type"), F.col("meta"), F.col("metadata")))
+            .withColumn("app", T.rollup_app(F.col("meta"), F.col("metadata")))
             .groupBy("user_id", "label", "app", "class")
             .agg(F.sum("duration_minutes").cast("bigint").alias("minutes"),
                  F.count("*").cast("bigint").alias("sessions"),

@@ -77,8 +77,8 @@ def activity_label(ev: DataFrame) -> DataFrame:
     meta = F.col("meta")
     return ev.select("event_id", "user_id",
                      T.graph_label(F.col("event_type"), meta).alias("graph_label"),
-                     T.rollup_label(F.col("event_type"), meta).alias("rollup_label"),
-                     T.rollup_app(meta).alias("rollup_app"))
+                     T.rollup_label(F.col("event_type"), meta, F.col("metadata")).alias("rollup_label"),
+                     T.rollup_app(meta, F.col("metadata")).alias("rollup_app"))
 
 
 def with_event_text(ev: DataFrame) -> DataFrame:

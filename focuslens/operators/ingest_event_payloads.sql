@@ -14,8 +14,8 @@ v AS (SELECT *,
              THEN try_cast(regexp_extract(t_du, '^(-?[0-9]+)', 1) AS INTEGER) END AS du,
         CASE WHEN k_fs IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR') AND regexp_matches(t_fs, '^-?[0-9]+(\.0*)?$')
              THEN try_cast(regexp_extract(t_fs, '^(-?[0-9]+)', 1) AS INTEGER) END AS fs,
-        CASE WHEN NOT regexp_matches(t_st, '^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)?$') THEN NULL
-             WHEN regexp_matches(t_st, '(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$')
+        CASE WHEN NOT regexp_matches(t_st, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$') THEN NULL
+             WHEN length(t_st) > 10 AND regexp_matches(t_st, '(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$')
              THEN CAST(try_cast(replace(t_st, 'z', 'Z') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP)
              ELSE CAST(timezone('UTC', timezone('{tz}', try_cast(t_st AS TIMESTAMP))) AS TIMESTAMP) END AS st
       FROM f)

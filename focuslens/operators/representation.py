@@ -200,30 +200,25 @@ def embed_texts(df: DataFrame, encoder: Callable[[list[str]], np.ndarray] | None
                 out: str = "embedding", dim: int = C.HASH_DIM) -> DataFrame:
     """Unit vectors of ``text`` from a caller-supplied batch encoder.
 
-    The encoder maps a list of strings to an (n, d) array.  It is tried once
-    on the driver; when it is missing or fails, the whole job uses the hash
-    embedding instead, so vectors from the two spaces never mix.  Only
-    distinct texts are sent to Python, in Arrow batches.
+    The encoder maps a list of strings to an (n, d) array. When it is missing
+    or fails on any batch, the whole table gets the hash embedding instead, so
+    vectors from the two spaces never mix. Only distinct texts are sent to
+    Python, in Arrow batches.
     """
-    usable = encoder is not None
-    if usable:
-        try:
-            probe = np.asarray(encoder(["probe"]), dtype=float)
-            usable = probe.ndim == 2 and probe.shape[0] == 1
-            width = probe.shape[1]
-        except Exception:
-            usable = False
-    if not usable:
-        return with_hash_embedding(df, text, out, dim).withColumn("used_hash_fallback", F.lit(True))
-
     def encode(batches):
         for pdf in batches:
             texts = pdf[text].fillna("").tolist()
-            m = np.asarray(encoder(texts), dtype=float).reshape(len(texts), width)
-            norms = np.linalg.norm(m, axis=1, keepdims=True)
-            m = np.divide(m, norms, out=np.zeros_like(m), where=norms > 0)
-            yield pd.DataFrame({text: pdf[text], out: list(m)})
-
-    distinct = df.select(text).distinct()
-    vectors = distinct.mapInPandas(encode, schema=f"{text} string, {out} array<double>")
-    return df.join(vectors, text, "left").withColumn("used_hash_fallback", F.lit(False))
+            try:
+                m = np.asarray(encoder(texts), dtype=float).reshape(len(texts), -1)
+                norms = np.linalg.norm(m, axis=1, keepdims=True)
+                found = list(np.divide(m, norms, out=np.zeros_like(m), where=norms > 0))
+            except Exception:
+                found = [None] * len(texts)
+            yield pd.DataFrame({text: pdf[text], out: found})
+
+    if encoder is not None:
+        vectors = checkpointed(df.select(text).distinct().mapInPandas(
+            encode, schema=f"{text} string, {out} array<double>"))
+        if vectors.where(F.col(out).isNull()).isEmpty():
+            return df.join(vectors, text, "left").withColumn("used_hash_fallback", F.lit(False))
+    return with_hash_embedding(df, text, out, dim).withColumn("used_hash_fallback", F.lit(True))

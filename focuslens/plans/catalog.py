@@ -26,6 +26,7 @@ from focuslens.operators import sessions as S
 from focuslens.plans import jobs as J
 from focuslens.functions.core import round_half_up
 from focuslens.session import scratch_dir
+from focuslens.sources.snapshots import next_id
 from focuslens.sources.tables import read_table, users_of
 
 AS_OF = C.REPORT_AS_OF
@@ -447,10 +448,11 @@ def ingest_decision_posts(spark, root, out_base: str | None = None):
 
 
 def replay_offline_buffer(spark, root, as_of: datetime = AS_OF, tz: str = TZ, out_base: str | None = None):
-    """Write a JSON-lines buffer and replay it through ingest."""
+    """Write event bodies as a JSON-lines buffer and replay it through ingest."""
     base = out_base or scratch_dir(spark, "replay")
-    J.write_buffer(_t(spark, root, "payloads"), f"{base}/buffer")
-    return J.replay_buffer(spark, f"{base}/buffer", _ev(spark, root), as_of, base, f"{base}/buffer-next", tz)
+    payloads = _t(spark, root, "payloads")
+    J.write_buffer(payloads, f"{base}/buffer")
+    return J.replay_buffer(payloads, f"{base}/buffer", _ev(spark, root), as_of, base, f"{base}/buffer-next", tz)
 
 
 def extract_app(spark, root):
@@ -479,7 +481,8 @@ def stream_ingest_payloads(spark, root, as_of: datetime = AS_OF, tz: str = TZ, o
     """Continuous, checkpointed event ingest over arriving payload files."""
     from focuslens.streaming.ingest import run_ingest_once
     base = out_base or scratch_dir(spark, "stream-ingest")
-    run_ingest_once(spark, _arriving(root, "payloads"), f"{base}/events", f"{base}/quarantine", f"{base}/checkpoint", as_of, tz)
+    run_ingest_once(spark, _arriving(root, "payloads"), f"{base}/events", f"{base}/quarantine", f"{base}/checkpoint", as_of, tz,
+                    first_id=next_id(_ev(spark, root), "event_id"))
     return spark.read.parquet(f"{base}/events").select("payload_id", "user_id", "event_type", "start_time",
                                                       "duration_minutes", "focus_score", "metadata")
 

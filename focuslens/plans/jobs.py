@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from focuslens import config as C
@@ -24,7 +24,7 @@ from focuslens.operators.regime import detect_regime, regime_details
 from focuslens.operators.sessions import sessionize
 from focuslens.session import checkpointed
 from focuslens.sources import ingest as IN
-from focuslens.sources.snapshots import (assign_ids, merge_embeddings, merge_regime_snapshots, next_id,
+from focuslens.sources.snapshots import (assign_ids, merge_embeddings, merge_regime_snapshots, next_id_at,
                                          replace_edges, write_snapshot)
 from focuslens.sources.tables import lookback
 
@@ -94,8 +94,8 @@ def append_events(events: DataFrame, existing_events: DataFrame, out_base: str,
     contiguous slice (one or two dates) and the number of files stays near
     the number of tasks plus dates instead of tasks × dates.
     """
-    with_ids = assign_ids(events, "event_id", next_id(existing_events, "event_id"), stable)
     path = f"{out_base.rstrip('/')}/{name}"
+    with_ids = assign_ids(events, "event_id", next_id_at(path, existing_events, "event_id"), stable)
     (with_ids.repartitionByRange("event_date", "user_id")
      .write.mode("append").partitionBy("event_date").parquet(path))
     return path
@@ -119,32 +119,43 @@ def ingest_decision_posts(posts: DataFrame, existing_logs: DataFrame, out_base:
     accepted = v.where(F.col("reason").isNull()).select(
         "post_id", "user_id", "action", "context", "predicted_uplift", "reward", "accepted", "notes",
         F.col("received_at").alias("created_at"))
-    rows = assign_ids(accepted.drop("post_id"), "log_id", next_id(existing_logs, "log_id"), stable=True)
-    rows.write.mode("append").parquet(f"{out_base.rstrip('/')}/interventions")
+    path = f"{out_base.rstrip('/')}/interventions"
+    rows = assign_ids(accepted.drop("post_id"), "log_id", next_id_at(path, existing_logs, "log_id"), stable=True)
+    rows.write.mode("append").parquet(path)
     write_snapshot(IN.rejected(v, "post_id"), out_base, "quarantine", None)
     return accepted
 
 
-BUFFER_SCHEMA = "seq bigint, payload_id bigint, user_id bigint, body string"
+def _line(body: str) -> Column:
+    """A body as one line of text. JSON allows line breaks only between its
+    tokens, where a space means the same."""
+    return F.regexp_replace(F.coalesce(body, F.lit("")), r"[\r\n]+", " ")
 
 
 def write_buffer(payloads: DataFrame, path: str) -> None:
-    """Write bodies as a JSON-lines buffer, one line per payload, in
-    payload_id order (``seq`` keeps the order through later rewrites)."""
-    payloads.select(F.col("payload_id").alias("seq"), "payload_id", "user_id", "body") \
-        .orderBy("seq").write.mode("errorifexists").json(path)
+    """Write a text buffer with one body per line, in payload_id order."""
+    payloads.orderBy("payload_id").select(_line("body").alias("value")).write.mode("errorifexists").text(path)
 
 
-def replay_buffer(spark: SparkSession, buffer: str, existing_events: DataFrame, as_of: datetime, out_base: str,
+def replay_buffer(payloads: DataFrame, buffer: str, existing_events: DataFrame, as_of: datetime, out_base: str,
                   new_buffer: str, tz: str = C.DEFAULT_TZ) -> DataFrame:
     """Replay a buffer through ingest: append accepted lines as events and
     write the other lines, unchanged and in order, as ``new_buffer``.
-    Returns one row per line with ``accepted``."""
-    lines = spark.read.text(buffer).withColumnRenamed("value", "line")
-    parsed = lines.select("line", F.from_json("line", BUFFER_SCHEMA).alias("r")).select("line", "r.*")
-    v = checkpointed(IN.validate_event_bodies(parsed, as_of, tz))
+
+    A line holds the body alone; ``payloads`` (payload_id, user_id, body) tells
+    who sent it. Whether a line is accepted depends on the body alone, so each
+    distinct line is judged once. Returns one row per payload whose body is in
+    the buffer, with ``accepted``.
+    """
+    lines = _spark(payloads).read.text(buffer).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"))
+    judged = checkpointed(IN.validate_event_bodies(lines.select("line").distinct(), as_of, tz, "line"))
+    v = checkpointed(payloads.select("payload_id", "user_id", _line("body").alias("line")).join(judged, "line"))
     append_events(IN.events_for_table(IN.accepted_events(v)), existing_events, out_base, stable=True)
-    v.where(F.col("reason").isNotNull()).orderBy("seq").select("line").write.mode("errorifexists").text(new_buffer)
+    refused = judged.where(F.col("reason").isNotNull()).select("line")
+    (lines.join(refused, "line", "left_semi").orderBy("file", "block", "place").select("line")
+     .write.mode("errorifexists").text(new_buffer))
     return v.select("payload_id", "user_id", F.col("reason").isNull().alias("accepted"))
 
 

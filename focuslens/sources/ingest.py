@@ -18,9 +18,9 @@ from focuslens.functions.core import strip_ws, ts_lit
 
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 _INTEGRAL_TEXT = r"^-?[0-9]+(\.0*)?$"
-_ISO = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
-        r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)?$")
-_OFFSET = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_ISO = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
+        r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$")
+_OFFSET = r"(?<=:.{2,15})(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 EVENT_COLUMNS = ["event_type", "start_time", "duration_minutes", "focus_score", "metadata"]
 
@@ -29,8 +29,12 @@ def _parsed(df: DataFrame, body: str, fields: list[str], json_fields: tuple[str,
     """Parse the body once and extract, per field, its JSON type (``_k_<f>``:
     null when absent, 'VOID' for JSON null) and its text (``_t_<f>``), and
     for ``json_fields`` its JSON text (``_j_<f>``).  Each is its own column,
-    so later rules read them without parsing the body again."""
-    df = df.withColumn("_v", F.try_parse_json(F.col(body)))
+    so later rules read them without parsing the body again.
+
+    The body is parsed as the only element of an array, as the parser would
+    otherwise ignore text after the object."""
+    item = lambda i: F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), f"$[{i}]", "variant")
+    df = df.withColumn("_v", F.when(item(1).isNull(), item(0)))
     cols = [F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False)).alias("_obj")]
     for f in fields:
         cols += [F.schema_of_variant(F.try_variant_get(F.col("_v"), f"$.{f}", "variant")).alias(f"_k_{f}"),

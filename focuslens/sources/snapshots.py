@@ -9,7 +9,8 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from focuslens.functions.core import ts_lit
@@ -38,28 +39,38 @@ def next_id(df: DataFrame, column: str) -> int:
     return int(top or 0) + 1
 
 
+def next_id_at(path: str, existing: DataFrame, column: str) -> int:
+    """One past the largest id in ``existing`` and in the table that already
+    stands at ``path``, if there is one."""
+    first = next_id(existing, column)
+    try:
+        there = existing.sparkSession.read.schema(f"{column} bigint").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return first
+    return max(first, next_id(there, column))
+
+
 def assign_ids(df: DataFrame, column: str, start: int, stable: bool = False) -> DataFrame:
     """Add dense, unique ids ``start, start+1, …``.
 
     The input is checkpointed first so its partitions are fixed; ids are then
-    a per-partition offset (one number per partition reaches the driver)
-    plus the row's position in its partition, which stays the same when a
-    lost task is recomputed.  ``stable`` declares that ``df`` is already a
+    a per-partition offset (from a table of one row per partition) plus the
+    row's position in its partition, which stays the same when a lost task is
+    recomputed.  ``stable`` declares that ``df`` is already a
     narrow projection of checkpointed data (fixed partitions and row order),
     so no second checkpoint is written.
     """
     fixed = (df if stable else checkpointed(df)).withColumn("_pid", F.spark_partition_id())
     fixed = fixed.withColumn("_mono", F.monotonically_increasing_id())
-    counts = sorted((r[0], r[1]) for r in fixed.groupBy("_pid").count().collect())
-    offsets, acc = [], start
-    for pid, n in counts:
-        offsets += [F.lit(pid), F.lit(acc)]
-        acc += n
-    if not offsets:
-        return fixed.drop("_pid", "_mono").withColumn(column, F.lit(None).cast("bigint"))
-    base = F.create_map(*offsets)[F.col("_pid")]
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = fixed.groupBy("_pid").agg(F.count("*").alias("_n")).select(
+        "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return fixed.withColumn(column, (base + local).cast("bigint")).drop("_pid", "_mono")
+    return (fixed.join(F.broadcast(offsets), "_pid")
+            .withColumn(column, (F.lit(start) + F.col("_before") + local).cast("bigint"))
+            .drop("_pid", "_mono", "_before"))
 
 
 def merge_regime_snapshots(existing: DataFrame, regimes: DataFrame, as_of: datetime, snapshot_date) -> DataFrame:

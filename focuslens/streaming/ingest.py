@@ -33,10 +33,15 @@ def payload_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def start_ingest(stream: DataFrame, events_path: str, quarantine_path: str, checkpoint: str, as_of: datetime,
-                 tz: str = C.DEFAULT_TZ, available_now: bool = True):
-    """Start the two sink queries; returns them (await or stop as needed)."""
+                 tz: str = C.DEFAULT_TZ, available_now: bool = True, first_id: int = 1):
+    """Start the two sink queries; returns them (await or stop as needed).
+
+    The event of payload n gets the id ``first_id + n``. The value has to stay
+    the same when a stopped stream is started again.
+    """
     v = validate_event_bodies(stream, as_of, tz)
-    ok = v.where(F.col("reason").isNull()).select("payload_id", "user_id", *EVENT_COLUMNS,
+    ok = v.where(F.col("reason").isNull()).select((F.col("payload_id") + first_id).alias("event_id"),
+                                                  "payload_id", "user_id", *EVENT_COLUMNS,
                                                   F.to_date("start_time").alias("event_date"))
     bad = v.where(F.col("reason").isNotNull()).select("payload_id", "user_id", "body", "reason")
 
@@ -53,8 +58,8 @@ def start_ingest(stream: DataFrame, events_path: str, quarantine_path: str, chec
 
 def run_ingest_once(spark: SparkSession, source: str, events_path: str, quarantine_path: str, checkpoint: str,
                     as_of: datetime, tz: str = C.DEFAULT_TZ, max_files_per_trigger: int | None = None,
-                    glob: str | None = None) -> None:
+                    glob: str | None = None, first_id: int = 1) -> None:
     """Process everything that has arrived, then stop."""
     for q in start_ingest(payload_stream(spark, source, max_files_per_trigger, glob), events_path, quarantine_path,
-                          checkpoint, as_of, tz):
+                          checkpoint, as_of, tz, first_id=first_id):
         q.awaitTermination()

@@ -93,3 +93,13 @@ def test_decision_bodies(spark):
         assert json.loads(r.context) == context
     for j in range(len(DECISION_CASES), len(bodies)):
         assert got[j].reason is not None, bodies[j]
+
+
+def test_whole_bodies_and_bare_dates(spark):
+    """Bodies made up for the test: text after the object refuses it, a date alone is a start time."""
+    start = '{"event_type": "a", "duration_minutes": 5, "start_time": "2024-02-03"}'
+    bodies = [start, start + " x", start + "," + start, "", None]
+    df = spark.createDataFrame(list(enumerate(bodies)), "payload_id long, body string")
+    got = {r.payload_id: r for r in validate_event_bodies(df, AS_OF).collect()}
+    assert [i for i in got if got[i].reason is None] == [0]
+    assert got[0].start_time == datetime(2024, 2, 2, 18, 30)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 import tempfile
 from datetime import datetime
@@ -86,18 +85,28 @@ def test_ingest_and_replay_agree(spark, tables):
     replay = Q.replay_offline_buffer(spark, root, out_base=base)
     ids = {r.payload_id for r in accepted.collect()}
     assert {r.payload_id for r in replay.where("accepted").collect()} == ids
-    again = J.replay_buffer(spark, f"{base}/buffer-next", read_table(spark, root, "activity_events"), AS_OF,
+    payloads = read_table(spark, root, "payloads")
+    again = J.replay_buffer(payloads, f"{base}/buffer-next", read_table(spark, root, "activity_events"), AS_OF,
                             scratch(), f"{base}/buffer-third")
     assert again.where("accepted").count() == 0
     before = _lines_in_file_order(f"{base}/buffer-next")
-    after = _lines_in_file_order(f"{base}/buffer-third")
-    assert before == after
-    seqs = [json.loads(line)["seq"] for line in before]
-    assert seqs == sorted(seqs) and len(seqs) == len(bodies_rejected(spark, root))
+    assert before == _lines_in_file_order(f"{base}/buffer-third") == bodies_rejected(spark, root)
     appended = spark.read.parquet(f"{base}/activity_events")
     assert appended.count() == len(ids) and appended.select("event_id").distinct().count() == len(ids)
 
 
+def test_appending_twice_repeats_no_id(spark, tables):
+    root, base = str(tables / "sf0.001"), scratch()
+    for _ in range(2):
+        Q.ingest_event_payloads(spark, root, out_base=base)
+        Q.ingest_decision_posts(spark, root, out_base=base)
+    for table, key in (("activity_events", "event_id"), ("interventions", "log_id")):
+        added = spark.read.parquet(f"{base}/{table}")
+        old = read_table(spark, root, table)
+        assert added.select(key).distinct().count() == added.count() > 0
+        assert added.agg(F.min(key)).first()[0] > old.agg(F.max(key)).first()[0]
+
+
 def _lines_in_file_order(folder):
     """Buffer lines as a reader of the part files in name order sees them."""
     lines = []
@@ -111,7 +120,7 @@ def _lines_in_file_order(folder):
 def bodies_rejected(spark, root):
     from focuslens.sources.ingest import validate_event_bodies
     v = validate_event_bodies(read_table(spark, root, "payloads"), AS_OF)
-    return [r.payload_id for r in v.where(F.col("reason").isNotNull()).collect()]
+    return [r.body or "" for r in v.where(F.col("reason").isNotNull()).orderBy("payload_id").collect()]
 
 
 def test_stream_ingest_resumes_without_loss_or_repeat(spark, tables):
@@ -126,6 +135,7 @@ def test_stream_ingest_resumes_without_loss_or_repeat(spark, tables):
         run_ingest_once(spark, src, f"{out}/events", f"{out}/quarantine", f"{out}/ckpt", AS_OF,
                         max_files_per_trigger=1, glob="*.parquet")
     got = spark.read.parquet(f"{out}/events").drop("event_date")
+    assert got.select("event_id").distinct().count() == got.count()
     want = Q.ingest_event_payloads(spark, root, out_base=scratch())
     cols = ["payload_id", "event_type", "start_time", "duration_minutes", "focus_score"]
     assert rows(got, *cols) == rows(want, *cols)

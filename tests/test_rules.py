@@ -155,3 +155,13 @@ def test_hash_embed_whole_table_matches_python(spark, tables, folder):
     assert set(got) == set(texts)
     for eid, text in texts.items():
         assert np.allclose(got[eid], brute_hash(text), atol=1e-12), (eid, text)
+
+
+def test_rollup_labels_come_from_strings_only(spark):
+    """Metadata made up for the test."""
+    from focuslens.operators.events import activity_label
+    rows = [(1, 1, "t", '{"raw_title": 42, "app": 7}'), (2, 1, "t", '{"raw_title": "42", "app": "true"}'),
+            (3, 1, "t", '{"raw_title": ["a"], "app": {"b": 1}}'), (4, 1, "t", '{"raw_title": "x", "app": null}')]
+    df = spark.createDataFrame(rows, "event_id long, user_id long, event_type string, metadata string")
+    got = {r.event_id: (r.rollup_label, r.rollup_app) for r in activity_label(df).collect()}
+    assert got == {1: ("t", "Unknown"), 2: ("42", "true"), 3: ("t", "Unknown"), 4: ("x", "Unknown")}
