@@ -18,9 +18,9 @@ _WS = r"[\s\x{1c}-\x{1f}]"
 
 
 def round_half_up(col: Column | str, places: int) -> Column:
-    """Round half away from zero. Rounding to nine places first puts values
+    """Round half away from zero. Rounding to twelve places first puts values
     that arithmetic has moved off a tie back on it."""
-    return F.round(F.round(F.col(col) if isinstance(col, str) else col, 9), places)
+    return F.round(F.round(F.col(col) if isinstance(col, str) else col, 12), places)
 
 
 def strip_ws(col: Column) -> Column:

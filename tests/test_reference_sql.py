@@ -42,3 +42,10 @@ def test_matches_reference_sql(spark, tables, name, folder):
     got = _json_values(_blank_notices(getattr(Q, name)(spark, root).drop(*FREE_TEXT.get(name, [])).toPandas()), name)
     ref = _json_values(_blank_notices(duck(root, oracle_sql.load(name))), name)
     assert_same(got, ref, atol=1e-9)
+
+
+@pytest.mark.parametrize("name", ["blended_forecast", "classification_quality", "estimate_uplift"])
+def test_ties_round_half_up(spark, tables, name):
+    """The sf0.1 tables hold values on a tie; the statements round decimals."""
+    root = str(tables / "sf0.1")
+    assert_same(getattr(Q, name)(spark, root).toPandas(), duck(root, oracle_sql.load(name)), atol=1e-9)
