@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from focuslens.llm.text_encoder import TextEncoder
+from focuslens.llm.text_encoder import shared_encoder
 from focuslens.session import written
 
 # Items packed by one task, and the free tokens that count as nearly full.
@@ -28,7 +28,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: in
     by ``end_id``. Documents longer than ``length`` are cut into pieces of just
     that length; what remains is the first piece."""
     def cut(batches):
-        encoder = TextEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -32,7 +31,7 @@ class PieceTransducer(TextEncoder):
     """Encoder and decoder for the byte-pair SentencePiece model at ``path``,
     with an identity normaliser, a leading mark and byte fallback."""
 
-    def __init__(self, path: str, most_words: int = 500_000):
+    def __init__(self, path: str, most_words: int = 200_000):
         model = SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
         self.texts = [model.id_to_piece(i) for i in range(size)]
@@ -85,14 +84,15 @@ class PieceTransducer(TextEncoder):
             end -= len(last[end])
         return pieces[::-1]
 
-    def encode_words(self, words: list[str]) -> Iterator[list[int]]:
-        for word in words:
-            ids = []
+    def encode_new(self) -> tuple[np.ndarray, np.ndarray]:
+        ids, ends = [], [0]
+        for word in self.new:
             for part in re.findall(f"{MARK}+[^{MARK}]*", word.replace(" ", MARK)):
                 for piece in self.path(part):
                     known = self.pieces.get(piece)
                     ids += [known] if known is not None else [self.bytes[b] for b in piece.encode()]
-            yield ids
+            ends.append(len(ids))
+        return np.array(ids, np.uint32), np.diff(ends)
 
     def decode(self, ids: list[int]) -> str:
         """The text of encoded ids."""

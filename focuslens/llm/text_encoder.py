@@ -7,12 +7,22 @@ distinct word is encoded once and then looked up.
 
 from __future__ import annotations
 
+import os
 from array import array
-from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 from tokenizers import Tokenizer
 
+# How byte-level vocabularies spell a space.
+SPACE = "Ġ"
+# Words encoded as one text.
+RUN = 200
+# A task has one core; threads of its own would only cost memory.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
 
 class _Codes(dict):
     """Numbers for new keys in order; irregular ones get -1."""
@@ -25,7 +35,7 @@ class _Codes(dict):
         if not self.lead:
             code = self.encoder.number(self.encoder.opened(word))
         else:
-            code = self.encoder.number(self.lead + word) if word and not word[0].isspace() else -1
+            code = self.encoder.number(self.lead + word, True) if word and not word[0].isspace() else -1
         self[word] = code
         return code
 
@@ -36,34 +46,53 @@ class TextEncoder:
     At most about ``most_words`` distinct words are remembered at a time.
     """
 
-    def __init__(self, path: str, most_words: int = 500_000):
+    def __init__(self, path: str, most_words: int = 200_000):
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens_with_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens_with_space[[i for piece, i in vocabulary.items() if piece.startswith(SPACE)]] = True
         self.most_words = most_words
         self.forget()
 
     def forget(self) -> None:
-        self.ids, self.starts, self.new = array("I"), array("q", [0]), []
+        self.ids, self.starts, self.new, self.follows = array("I"), array("q", [0, 0]), [], []
         self.firsts, self.others = _Codes(self, ""), _Codes(self, " ")
+        self.firsts[""] = 0  # a text that starts with a space has no ids before it
 
     def opened(self, text: str) -> str:
         """The start of a text as the vocabulary sees it."""
         return text
 
-    def number(self, word: str) -> int:
+    def number(self, word: str, follows: bool = False) -> int:
+        """The code of new text; ``follows`` says that it is a space and one word."""
         self.new.append(word)
+        self.follows.append(follows)
         return len(self.starts) - 2 + len(self.new)
 
-    def encode_words(self, words: list[str]) -> Iterator[list[int]]:
-        """The ids of each word, which has a space before it unless it opens a text."""
-        for start in range(0, len(words), 10_000):
-            for found in self.tokenizer.encode_batch_fast(words[start:start + 10_000], add_special_tokens=False):
-                yield found.ids
+    def encode_new(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all new texts, and the number of ids of each. Words that
+        follow a space are encoded many at a time: only their first id opens
+        with a space, which tells them apart again."""
+        runs, joined = [], []
+        for follows, group in groupby(zip(self.follows, self.new, strict=True), itemgetter(0)):
+            words = [word for _, word in group]
+            step = RUN if follows else 1
+            found = ["".join(words[i:i + step]) for i in range(0, len(words), step)]
+            runs += found
+            joined += [follows] * len(found)
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
+        sizes = np.array([len(x) for x in found])
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())
+        first = self.opens_with_space[ids] & np.repeat(joined, sizes)
+        first[np.cumsum(sizes) - sizes] = True
+        return ids, np.diff(np.flatnonzero(first), append=len(ids))
 
     def _learn(self) -> None:
-        for ids in self.encode_words(self.new):
-            self.ids.extend(ids)
-            self.starts.append(len(self.ids))
-        self.new = []
+        if self.new:
+            ids, sizes = self.encode_new()
+            self.starts.frombytes((np.cumsum(sizes, dtype=np.int64) + len(self.ids)).tobytes())
+            self.ids.frombytes(ids.astype(np.uint32).tobytes())
+            self.new, self.follows = [], []
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and the offset of each text's first id."""
@@ -87,3 +116,9 @@ class TextEncoder:
         ends = np.concatenate(([0], np.cumsum(sizes)))
         ids = known[np.repeat(starts[codes] - ends[:-1], sizes) + np.arange(ends[-1])] if len(codes) else known[:0]
         return ids, ends[places]
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> TextEncoder:
+    """The encoder that all tasks of a Python worker use in turn."""
+    return TextEncoder(path)

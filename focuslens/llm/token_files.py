@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from focuslens.llm.storage import new_file, open_file
-from focuslens.llm.text_encoder import TextEncoder
+from focuslens.llm.text_encoder import shared_encoder
 from focuslens.session import scratch_dir, written
 
 MAGIC = b"PFORIDS1"
@@ -135,7 +135,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 0, folder:
     folder = folder or scratch_dir(docs.sparkSession, "token-files")
 
     def write(batches):
-        encoder = TextEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
 
         def encoded():
             for batch in batches:
