@@ -2,14 +2,17 @@
 
 Fixed base rules reject very short and very repetitive texts. Further rules
 bound a measure each. Their cutoffs are chosen per stratum (language) on
-labelled documents: a cutoff may be used only if an exact binomial test shows
-that it rejects few good documents, with the error probability shared among
-all strata and rules. Within a rule the rejected sets are nested, so its
-cutoffs are tested from the most lenient on and need no further correction.
+labelled documents: a set of cutoffs, one per rule, may be used only if an exact
+binomial test shows that all its rules together reject few good documents. Sets
+are tested in fixed orders, each set rejecting what the one before it rejects and
+more, from the most lenient on up to the first failure. So the error probability
+is shared among the strata and orders only, not among cutoffs or rules.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,14 @@ RULES = {
     "repeated_share": ("n_repeat_words", "n_words", (0.45, 0.4, 0.35, 0.3, 0.25, 0.2)),
     "same_line_share": ("n_dup_lines", "n_lines", (0.6, 0.5, 0.4, 0.3, 0.2)),
 }
+STEPS = [(rule, i) for rule, (*_, cutoffs) in RULES.items() for i in range(len(cutoffs))]
+# Orders in which cutoffs join the set, with their shares of the error. Good texts repeat themselves more often than they
+# are full of symbols, so repetition comes last. Where good texts do hold many symbols, that order ends before repetition
+# is looked at; the second one tightens all rules alike.
+ORDERS = (
+    (0.9, sorted(STEPS, key=lambda step: (step[0] in ("repeated_share", "same_line_share"), step[1]))),
+    (0.1, sorted(STEPS, key=lambda step: step[1])),
+)
 # Share of good documents that all rules together may reject, and the probability of exceeding it in any stratum.
 FALSE_REJECTION = 0.02
 ERROR = 0.05
@@ -81,33 +92,40 @@ def binomial_tail(found: Column, n: Column, share: float) -> Column:
 
 
 def select_cutoffs(measured: DataFrame, labels: DataFrame) -> DataFrame:
-    """(stratum, one column per rule) with the cutoff of each certified rule, else null.
+    """(stratum, one column per rule) with the cutoffs of the chosen set; null for a rule that it lacks.
 
     ``measured`` has doc_id, stratum and the counts; ``labels`` has doc_id and
     quality (1 good, 0 bad; null rows are left out, and of several labels of one
-    document the lowest holds). Of the certified cutoffs the one with the largest
-    surplus of bad over good rejected documents is taken, then the most lenient.
-    Without enough labels nothing is certified and only the base rules act.
+    document the lowest holds). Of the certified sets the one with the largest
+    surplus of bad over good rejected documents is taken, then the most lenient
+    of the first order that has it. Without enough labels nothing is certified
+    and only the base rules act.
     """
     judged = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     good = F.col("quality") == 1
-    counts = [F.count_if(good).alias("good")]
-    for rule, (*_, cutoffs) in RULES.items():
-        for i, cutoff in enumerate(cutoffs):
-            over = _measure(rule) > cutoff
-            counts += [F.count_if(good & over).alias(f"{rule}_{i}_good"), F.count_if(~good & over).alias(f"{rule}_{i}_bad")]
-    table = written(measured.where("not base_failed").join(judged, "doc_id").groupBy("stratum").agg(*counts), "holdouts")
-    strata = max(1, table.count())
-    tests = F.explode(F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), F.col(f"{rule}_{i}_good").alias("wrong"),
-                 F.col(f"{rule}_{i}_bad").alias("caught"))
-        for rule, (*_, cutoffs) in RULES.items() for i, cutoff in enumerate(cutoffs)]))
-    tests = table.select("stratum", "good", tests.alias("test")).select("stratum", "good", "test.*")
-    chance = binomial_tail(F.col("wrong"), F.col("good"), FALSE_REJECTION / len(RULES))
-    certified = tests.where((chance <= ERROR / len(RULES) / strata) & (F.col("caught") > F.col("wrong")))
-    best = F.struct((F.col("caught") - F.col("wrong")).alias("surplus"), "cutoff")
-    return certified.groupBy("stratum").agg(*[
-        F.max(F.when(F.col("rule") == rule, best))["cutoff"].alias(f"{rule}_cutoff") for rule in RULES])
+    counts, firsts, tests = [F.count_if(good).alias("good")], {}, []
+    for order, (share, steps) in enumerate(ORDERS):
+        firsts[f"first_{order}"] = F.least(*[
+            F.when(_measure(rule) > RULES[rule][2][i], step) for step, (rule, i) in enumerate(steps)])
+        chosen = dict.fromkeys(RULES)
+        for step, (rule, i) in enumerate(steps):
+            over, name = F.col(f"first_{order}") <= step, f"{order}_{step}"
+            counts += [F.count_if(good & over).alias(f"good_{name}"), F.count_if(~good & over).alias(f"bad_{name}")]
+            chosen[rule] = RULES[rule][2][i]
+            cutoffs = F.struct(*[F.lit(cutoff).cast("double").alias(f"{key}_cutoff") for key, cutoff in chosen.items()])
+            tests.append(F.struct(F.lit(share).alias("share"), F.lit(-step).alias("lenient"), F.col(f"good_{name}").alias("wrong"),
+                                  F.col(f"bad_{name}").alias("caught"), cutoffs.alias("cutoffs")))
+    table = written(measured.where("not base_failed").withColumns(firsts).join(judged, "doc_id")
+                    .groupBy("stratum").agg(*counts), "holdouts")
+    # A stratum with fewer good labels fails every test, even alone, and needs no share of the error.
+    least = math.log(ERROR * max(share for share, _ in ORDERS)) / math.log(1 - FALSE_REJECTION)
+    strata = max(1, table.where(F.col("good") >= least).count())
+    tests = table.select("stratum", "good", F.explode(F.array(*tests)).alias("test")).select("stratum", "good", "test.*")
+    # Wrong rejections only grow along an order, so no set after a failed one passes.
+    chance = binomial_tail(F.col("wrong"), F.col("good"), FALSE_REJECTION)
+    certified = tests.where((chance <= F.col("share") * ERROR / strata) & (F.col("caught") > F.col("wrong")))
+    best = F.max(F.struct((F.col("caught") - F.col("wrong")).alias("surplus"), "share", "lenient", "cutoffs"))
+    return certified.groupBy("stratum").agg(best.alias("best")).select("stratum", "best.cutoffs.*")
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:

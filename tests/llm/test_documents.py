@@ -124,6 +124,13 @@ def test_quality_cutoffs_need_enough_labels(spark, docs, none):
     assert kept.columns == docs.columns and kept.count() == 4500 and kept.where("doc_id % 4 = 0").count() == 0
 
 
+def test_quality_cutoffs_hold_in_languages_with_few_labels(spark):
+    rows = [(i, " ".join(f"a{i}b{j}" + "#" * (i % 5 == 0) for j in range(60)), f"l{i % 4}", "", "") for i in range(1200)]
+    labels = spark.createDataFrame([(i, int(i % 5 != 0), 0) for i in range(1200)], LABELS)
+    kept = {r.doc_id for r in good_documents(spark.createDataFrame(rows, SCHEMA), labels).collect()}
+    assert kept == {i for i in range(1200) if i % 5}
+
+
 def test_toxicity_on_held_out_texts(spark, docs, none):
     rng = random.Random(2)
     rows = [(i, " ".join(rng.choices([f"word{k}" for k in range(200)], k=30) + ["nastyword"] * (i % 3 == 0)), "", "", "")
