@@ -1,11 +1,12 @@
-"""Licence notices in texts: fixed phrases, and lines close to known notices.
-
-Lines are compared with notice templates as sets of words. A line matches a
-template when it holds at least 80 % of the template's words. Words are put in
-order of how many documents hold them, rarest first: a match must then share
-one of the first few words of both sides (prefix), have enough words (length),
-and have enough words left after the shared one (position). What remains is
-counted exactly.
+"""Licence notices in texts: fixed phrases, and passages close to known notices.
+
+Passages are compared with notice templates as sets of words, whatever the line
+ends between them. A run of words a little longer than a template matches it when
+it holds at least 80 % of the template's words. To find such runs, texts are cut
+into overlapping blocks. Words are put in order of how many documents hold them,
+rarest first: a match must then share one of the first few words of block and
+template (prefix), have enough words (length), and have enough words left after
+the shared one (position). In the blocks that remain every run is counted exactly.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import math
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from focuslens.session import written
@@ -55,10 +56,13 @@ def _lower(text):
     return F.translate(text, UPPER, LOWER)
 
 
-def _any_word(words) -> str:
-    """Pattern that finds one of the words, in any case, standing alone."""
-    edge = BETWEEN[:-1].replace("[", "[^")
-    return f"(?i)(?<!{edge})(?:{'|'.join(sorted(words))})(?!{edge})"
+def _texts(values) -> Column:
+    return F.array(*map(F.lit, values)).cast("array<string>")
+
+
+def _run(notice: str, contained: float) -> int:
+    """Number of words within which a notice must stand, a few foreign ones included."""
+    return math.ceil(len(re.findall(r"[0-9A-Za-z]+", notice)) / contained)
 
 
 def word_order(docs: DataFrame, vocabulary: list[str]) -> list[str]:
@@ -82,7 +86,7 @@ def scan_licenses(docs: DataFrame, notices=NOTICES, contained: float = CONTAINED
 
     ``n_base`` counts the places of the fixed phrases, ``first_word`` and
     ``last_word`` are the outermost. ``score`` is 1 where a phrase stands, else
-    the largest share of a notice found in one line, else 0. A null or empty
+    the largest share of a notice found in one passage, else 0. A null or empty
     text has no words and no labels (empty strings). Rows stand for themselves,
     so null and repeated doc_ids change nothing. Other columns are not read.
     """
@@ -93,16 +97,23 @@ def scan_licenses(docs: DataFrame, notices=NOTICES, contained: float = CONTAINED
     for number, (label, words) in enumerate(sets):
         need = math.ceil(contained * len(words))
         ranked = [w for w in order if w in words]
-        index += [(word, place, number, label, len(words), need, ranked) for place, word in
+        run = _run(notices[number][1], contained)
+        index += [(word, place, number, label, len(words), need, ranked, run) for place, word in
                   enumerate(ranked[:len(words) - need + 1])]
 
     rare = {row[0] for row in index}
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_any_word(rare)))
+    step = max(_run(text, contained) for _, text in notices)
+    fewest = min(row[5] for row in index)
+    # Any run of at most ``step`` words lies within one block.
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size("all_words") / step).cast("int")),
+                         lambda i: F.slice("all_words", i * step + 1, 2 * step - 1))
+    blocks = F.filter(blocks, lambda block: F.arrays_overlap(_texts(sorted(rare)), block))
+    blocks = F.filter(blocks, lambda block: F.size(F.array_intersect(_texts(order), block)) >= fewest)
     openings = {phrase.split()[0] for phrase in PHRASES}
     phrase = _holds_any(openings) & F.col("text").rlike(rf"(?i)(?:{'|'.join(openings)}){BETWEEN}")
-    rows = docs.withColumn("low", F.lower("text")).select(
-        "doc_id", F.size(_words(F.col("text"))).cast("long").alias("n_words"),
-        F.when(phrase, _words(_lower(F.col("text")))).alias("words"), F.when(_holds_any(rare), lines).alias("lines"))
+    rows = docs.withColumns({"low": F.lower("text"), "all_words": _words(_lower(F.col("text")))}).select(
+        "doc_id", F.size("all_words").cast("long").alias("n_words"), F.when(phrase, F.col("all_words")).alias("words"),
+        F.when(_holds_any(rare), blocks).alias("blocks"))
     places = F.when(F.size("words") > 0, F.array(*[_places(phrase.split()) for phrase in PHRASES]))
     rows = rows.withColumn("places", places).withColumn("all", F.flatten("places"))
     labels = F.array_compact(F.array(*[F.when(F.size(F.col("places")[i]) > 0, label)
@@ -111,7 +122,7 @@ def scan_licenses(docs: DataFrame, notices=NOTICES, contained: float = CONTAINED
         F.monotonically_increasing_id().alias("row"), "doc_id", "n_words",
         F.greatest(F.size("all"), F.lit(0)).cast("long").alias("n_base"), F.array_min("all").cast("long").alias("first_word"),
         F.array_max("all").cast("long").alias("last_word"),
-        F.coalesce(labels, F.array().cast("array<string>")).alias("own"), "lines"), "license-lines")
+        F.coalesce(labels, F.array().cast("array<string>")).alias("own"), "blocks"), "license-blocks")
 
     matches = _matches(rows, order, index).groupBy("row").agg(
         F.collect_set("label").alias("near"), F.max("share").alias("share"))
@@ -134,17 +145,27 @@ def _places(phrase: list[str]):
 
 
 def _matches(rows: DataFrame, order: list[str], index: list[tuple]) -> DataFrame:
-    """(row, label, share) of every line and notice that match."""
-    names = ("word", "place", "notice", "label", "size", "need", "notice_words")
+    """(row, label, share) of every block and notice that match."""
+    names = ("word", "place", "notice", "label", "size", "need", "notice_words", "run")
     entries = F.array(*[F.struct(*[
-        (F.array(*map(F.lit, value)) if isinstance(value, list) else F.lit(value)).alias(name)
+        (_texts(value) if isinstance(value, list) else F.lit(value)).alias(name)
         for name, value in zip(names, entry, strict=True)]) for entry in index])
     # As many rows as the notices have prefix words, whatever the data.
     prefixes = F.broadcast(rows.sparkSession.range(1).select(F.inline(entries)))
-    ranked = F.array_intersect(F.array(*map(F.lit, order)), _words(_lower(F.col("line"))))
-    lines = rows.select("row", F.explode("lines").alias("line")).select("row", ranked.alias("line_words"))
-    hits = lines.select("row", "line_words", F.posexplode("line_words").alias("line_place", "word")).join(prefixes, "word")
-    left = F.least(F.col("size") - F.col("place"), F.size("line_words") - F.col("line_place"))
-    shared = F.size(F.array_intersect("notice_words", "line_words"))
-    return hits.where((F.size("line_words") >= F.col("need")) & (left >= F.col("need"))).where(
-        shared >= F.col("need")).select("row", "label", (shared / F.col("size")).alias("share"))
+    blocks = rows.select("row", F.explode("blocks").alias("block")).withColumn(
+        "block_words", F.array_intersect(_texts(order), "block"))
+    hits = blocks.select("*", F.posexplode("block_words").alias("block_place", "word")).join(prefixes, "word")
+    left = F.least(F.col("size") - F.col("place"), F.size("block_words") - F.col("block_place"))
+    shared = F.array_intersect("block_words", "notice_words")
+    # Of several shared words the rarest stands for the pair, so that its runs are counted once.
+    hits = hits.where((F.size("block_words") >= F.col("need")) & (left >= F.col("need"))).where(
+        (F.size(shared) >= F.col("need")) & (F.get(shared, F.lit(0)) == F.col("word")))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("block") - F.col("run") + 1))
+    most = F.array_max(F.transform(starts, lambda at: _held(F.slice("block", at, F.col("run")))))
+    return hits.select("row", "label", "need", "size", most.alias("most")).where("most >= need").select(
+        "row", "label", (F.col("most") / F.col("size")).alias("share"))
+
+
+def _held(run: Column) -> Column:
+    """How many of the notice's words a run holds."""
+    return F.size(F.array_intersect("notice_words", run))

@@ -112,6 +112,15 @@ def test_licences_by_phrase_and_notice(spark, none):
     assert scan_licenses(none).count() == 0
 
 
+def test_licence_notices_wrapped_over_lines(spark):
+    lines = ["word " * 50 + "\n# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software "
+             "and associated documentation files (the Software), to deal", "Redistribution and use in source and binary forms, "
+             "with or without\nmodification, are permitted provided that the following conditions\nare met:",
+             "released words\n" + "under other words " * 9 + "the mit\n" + "and more words " * 9 + "license"]
+    rows = scan_licenses(spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.labels, r.score) for r in rows} == {0: ("mit", 1.0), 1: ("bsd", 1.0), 2: ("", 0.0)}
+
+
 def test_quality_cutoffs_need_enough_labels(spark, docs, none):
     few = spark.createDataFrame([(7, 1, 0), (8, 0, 0), (None, None, None)], LABELS)
     rows = {r.doc_id: r for r in quality_report(docs, few).collect()}
