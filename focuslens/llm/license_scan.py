@@ -2,8 +2,8 @@
 
 Passages are compared with notice templates as sets of words, whatever the line
 ends between them. A run of words a little longer than a template matches it when
-it holds at least 80 % of the template's words. To find such runs, texts are cut
-into overlapping blocks. Words are put in order of how many documents hold them,
+it holds at least 80 % of the template's words and those that tell it from similar
+ones. To find such runs, texts are cut into overlapping blocks. Words are put in order of how many documents hold them,
 rarest first: a match must then share one of the first few words of block and
 template (prefix), have enough words (length), and have enough words left after
 the shared one (position). In the blocks that remain every run is counted exactly.
@@ -26,21 +26,26 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-# Opening sentences of widely used licence notices.
+# Opening sentences of widely used licence notices, each with the words that tell it from its relatives: those that a match
+# must hold, and those that it must not.
 NOTICES = (
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-            "Public License as published by the Free Software Foundation"),
-    ("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
+            "Public License as published by the Free Software Foundation", "gnu", "lesser library affero"),
+    ("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+     "lesser", ""),
+    ("apache", "Licensed under the Apache License, Version 2.0", "apache", ""),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files"),
-    ("mit", "Released under the MIT License"),
+            "documentation files", "", "organization unicode font"),
+    ("mit", "Released under the MIT License", "mit", ""),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-            "the following conditions are met"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("cc0", "To the extent possible under law, the author has waived all copyright and related rights to this work"),
+            "the following conditions are met", "", ""),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License", "mozilla", ""),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License",
+     "attribution", "sharealike share noncommercial commercial noderivatives noderivs derivative"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+     "sharealike", "noncommercial commercial"),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related rights to this work",
+     "waived", ""),
 )
 CONTAINED = 0.8
 # Words are ASCII letters and digits and all characters beyond ASCII; this stands between them.
@@ -91,18 +96,19 @@ def scan_licenses(docs: DataFrame, notices=NOTICES, contained: float = CONTAINED
     so null and repeated doc_ids change nothing. Other columns are not read.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sets = [(label, set(re.findall(r"[0-9a-z]+", text.lower()))) for label, text in notices]
+    sets = [(label, set(re.findall(r"[0-9a-z]+", text.lower()))) for label, text, *_ in notices]
     order = word_order(docs, sorted(set().union(*(words for _, words in sets))))
     index = []
     for number, (label, words) in enumerate(sets):
         need = math.ceil(contained * len(words))
         ranked = [w for w in order if w in words]
-        run = _run(notices[number][1], contained)
-        index += [(word, place, number, label, len(words), need, ranked, run) for place, word in
+        _, text, must, never = notices[number]
+        rest = (ranked, _run(text, contained), must.split(), never.split())
+        index += [(word, place, number, label, len(words), need, *rest) for place, word in
                   enumerate(ranked[:len(words) - need + 1])]
 
     rare = {row[0] for row in index}
-    step = max(_run(text, contained) for _, text in notices)
+    step = max(_run(text, contained) for _, text, *_ in notices)
     fewest = min(row[5] for row in index)
     # Any run of at most ``step`` words lies within one block.
     blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size("all_words") / step).cast("int")),
@@ -146,7 +152,7 @@ def _places(phrase: list[str]):
 
 def _matches(rows: DataFrame, order: list[str], index: list[tuple]) -> DataFrame:
     """(row, label, share) of every block and notice that match."""
-    names = ("word", "place", "notice", "label", "size", "need", "notice_words", "run")
+    names = ("word", "place", "notice", "label", "size", "need", "notice_words", "run", "must", "never")
     entries = F.array(*[F.struct(*[
         (_texts(value) if isinstance(value, list) else F.lit(value)).alias(name)
         for name, value in zip(names, entry, strict=True)]) for entry in index])
@@ -167,5 +173,6 @@ def _matches(rows: DataFrame, order: list[str], index: list[tuple]) -> DataFrame
 
 
 def _held(run: Column) -> Column:
-    """How many of the notice's words a run holds."""
-    return F.size(F.array_intersect("notice_words", run))
+    """How many of the notice's words a run holds; 0 if it belongs to a relative."""
+    own = (F.size(F.array_except("must", run)) == 0) & (F.size(F.array_intersect("never", run)) == 0)
+    return F.when(own, F.size(F.array_intersect("notice_words", run))).otherwise(0)

@@ -121,6 +121,16 @@ def test_licence_notices_wrapped_over_lines(spark):
     assert {r.doc_id: (r.labels, r.score) for r in rows} == {0: ("mit", 1.0), 1: ("bsd", 1.0), 2: ("", 0.0)}
 
 
+def test_similar_licence_notices_are_told_apart(spark):
+    gnu = "under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+    work = "This work is licensed under a Creative Commons Attribution{} 4.0 International License"
+    lines = {"Released under the BSD License": "", "Released under the MIT License": "mit", gnu.format(""): "gpl",
+             "This program is free software: you can redistribute it and/or modify it " + gnu.format("Lesser "): "lgpl",
+             work.format(""): "cc-by", work.format("-ShareAlike"): "cc-by-sa", work.format("-NonCommercial"): ""}
+    rows = scan_licenses(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {list(lines)[r.doc_id]: r.labels for r in rows} == lines
+
+
 def test_quality_cutoffs_need_enough_labels(spark, docs, none):
     few = spark.createDataFrame([(7, 1, 0), (8, 0, 0), (None, None, None)], LABELS)
     rows = {r.doc_id: r for r in quality_report(docs, few).collect()}
