@@ -102,6 +102,16 @@ def test_shards_keep_equal_texts_together(docs, none):
     assert assign_shards(none).count() == 0
 
 
+@pytest.mark.parametrize("copies", [130, 500])
+def test_shards_beside_a_large_group_are_even(spark, copies):
+    rows = [(i, f"text {max(i, copies):06}") for i in range(1000 + copies)]
+    shards = assign_shards(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
+    sizes = sorted(shards.groupby("shard").doc_id.count())
+    assert len(sizes) == 8 and sizes[-1] <= max(copies + 1, 1.1 * (1000 + copies) / 8) and sizes[0] > 0.9 * sum(sizes[:7]) / 7
+    for _, slots in shards.groupby("shard").slot:
+        assert sorted(slots) == list(range(len(slots)))
+
+
 def test_licences_by_phrase_and_notice(spark, none):
     lines = ["x CC-BY y\nMIT, License", "Redistribution and use in source and binary forms with or without modification are "
              "permitted provided the following conditions are met", "mit licences", None]
