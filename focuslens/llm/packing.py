@@ -24,7 +24,7 @@ NEARLY = 4
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 2) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32) of every document's ids, closed
+    """(doc_id, piece, start, length, ids_crc32, doc_tokens) of every document's ids, closed
     by ``end_id``. Documents longer than ``length`` are cut into pieces of just
     that length; what remains is the first piece."""
     def cut(batches):
@@ -38,15 +38,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: in
                 for name, first, last in zip(part.column("doc_id").to_pylist(), offsets[:-1].tolist(),
                                              offsets[1:].tolist(), strict=True):
                     starts = [first, *range(first + ((last - first) % length or length), last, length), last]
-                    rows += [(name, i, a - first, b - a, zlib.crc32(ids[a:b].tobytes()))
+                    rows += [(name, i, a - first, b - a, zlib.crc32(ids[a:b].tobytes()), last - first)
                              for i, (a, b) in enumerate(zip(starts, starts[1:], strict=False))]
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+                kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 4]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)],
-                    ["doc_id", "piece", "start", "length", "ids_crc32"])
+                    ["doc_id", "piece", "start", "length", "ids_crc32", "doc_tokens"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, doc_tokens long")
 
 
 def best_fit(sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from focuslens.llm.first_fit_packing import pack_groups
+from focuslens.llm.infilling import fill_in_middle, original_text
 from focuslens.llm.license_scan import scan_licenses
 from focuslens.llm.near_duplicates import near_duplicates
 from focuslens.llm.packing import pack, token_pieces
@@ -46,6 +48,19 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return pack(token_pieces(docs, _vocabulary("byte_bpe_50k.json")))
 
 
+def grouped_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Place every document's tokens in sequences of at most 1,024, packed in random groups."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    return pack_groups(token_pieces(docs, _vocabulary("byte_bpe_50k.json"), end_id=0))
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Checksums of every document rearranged for infilling, and of the text rebuilt from that."""
+    rows = fill_in_middle(spark.read.parquet(f"{root}/documents.parquet"))
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(original_text(), 256).alias("restored_sha256"))
+
+
 def page_archives(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages to web archives and read the records back."""
     return read_records(write_archives(spark.read.parquet(f"{root}/pages.parquet")))
