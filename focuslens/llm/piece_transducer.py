@@ -20,7 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from focuslens.llm.text_encoder import TextEncoder
 
@@ -31,7 +31,9 @@ class PieceTransducer(TextEncoder):
     """Encoder and decoder for the byte-pair SentencePiece model at ``path``,
     with an identity normaliser, a leading mark and byte fallback."""
 
-    def __init__(self, path: str, most_words: int = 500_000):
+    def __init__(self, path: str, most_bytes: int = 200_000_000):
+        if SentencePieceNormalizer(model_file=path).normalize("ﬁ  a ") != "▁ﬁ▁▁a▁":
+            raise ValueError(f"{path} changes characters or spaces before it splits them")
         model = SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
         self.texts = [model.id_to_piece(i) for i in range(size)]
@@ -39,14 +41,14 @@ class PieceTransducer(TextEncoder):
         plain = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         self.pieces = {self.texts[i]: i for i in plain}
         self.rank = {self.texts[i]: -model.get_score(i) for i in plain}
-        self.longest = max(map(len, self.pieces))
+        self.prefixes = {piece[:end] for piece in self.pieces for end in range(1, len(piece) + 1)}
         if any(MARK in piece.lstrip(MARK) for piece in self.pieces):
             raise ValueError(f"{path} has pieces that go on after a space")
         self.outputs = [text.replace(MARK, " ").encode() for text in self.texts]
         for value, i in enumerate(self.bytes):
             self.outputs[i] = bytes([value])
         self.may_follow = lru_cache(1 << 18)(self._may_follow)
-        self.most_words = most_words
+        self.most_bytes = most_bytes
         self.forget()
 
     def forget(self) -> None:
@@ -69,20 +71,29 @@ class PieceTransducer(TextEncoder):
     def _may_follow(self, left: str, right: str) -> bool:
         return self.merged(left + right) == [left, right]
 
+    def arcs(self, word: str, start: int) -> list[str]:
+        """The pieces that can be read from ``start``, the shortest first; a character without a piece stands alone."""
+        found, end = [], start + 1
+        while end <= len(word) and (part := word[start:end]) in self.prefixes:
+            if part in self.pieces:
+                found.append(part)
+            end += 1
+        return found if found and len(found[0]) == 1 else [word[start], *found]
+
     def path(self, word: str) -> list[str]:
-        """The pieces of least total cost; a character without a piece stands alone."""
-        cost, last = [0.0] + [np.inf] * len(word), [""] * (len(word) + 1)
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = word[start:end]
-                if cost[start] + 1 < cost[end] and (piece in self.pieces or start == end - 1) and (
-                        start == 0 or self.may_follow(last[start], piece)):
-                    cost[end], last[end] = cost[start] + 1, piece
-        pieces, end = [], len(word)
-        while end:
-            pieces.append(last[end])
-            end -= len(last[end])
-        return pieces[::-1]
+        """The pieces of least total cost. Just one path to each place has a finite cost, so a search along the longest
+        arcs first meets no place twice and ends with the first path through the word."""
+        pieces, at, choices = [], 0, [self.arcs(word, 0)]
+        while at < len(word):
+            while not choices[-1]:
+                choices.pop()
+                at -= len(pieces.pop())
+            piece = choices[-1].pop()
+            if not pieces or self.may_follow(pieces[-1], piece):
+                pieces.append(piece)
+                at += len(piece)
+                choices.append(self.arcs(word, at) if at < len(word) else [])
+        return pieces
 
     def encode_new(self) -> tuple[np.ndarray, np.ndarray]:
         ids, ends = [], [0]
@@ -99,6 +110,12 @@ class PieceTransducer(TextEncoder):
         return b"".join(map(self.outputs.__getitem__, ids))[1:].decode(errors="replace")
 
 
+@lru_cache(maxsize=1)
+def shared_transducer(path: str) -> PieceTransducer:
+    """The transducer that all tasks of a Python worker use in turn."""
+    return PieceTransducer(path)
+
+
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     """(doc_id, n_ids, ids, ids_crc32, same_text) for every row of ``docs``;
     ``same_text`` says whether decoding gives the text back.
@@ -107,7 +124,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     Other columns are not read.
     """
     def encode(batches):
-        transducer = PieceTransducer(model)
+        transducer = shared_transducer(model)
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)

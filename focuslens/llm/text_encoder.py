@@ -12,6 +12,7 @@ from array import array
 from functools import lru_cache
 from itertools import chain, groupby
 from operator import itemgetter
+from sys import getsizeof
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -20,6 +21,8 @@ from tokenizers import Tokenizer
 SPACE = "Ġ"
 # Words encoded as one text.
 RUN = 200
+# What a remembered word takes besides its text and ids, in bytes.
+ENTRY = 120
 # A task has one core; threads of its own would only cost memory.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -43,20 +46,22 @@ class _Codes(dict):
 class TextEncoder:
     """Ids of texts for a byte-level BPE vocabulary stored at ``path``.
 
-    At most about ``most_words`` distinct words are remembered at a time.
+    Words are remembered until they take about ``most_bytes``, which holds a
+    million ordinary ones; then all are forgotten.
     """
 
-    def __init__(self, path: str, most_words: int = 200_000):
+    def __init__(self, path: str, most_bytes: int = 250_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab()
         self.opens_with_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens_with_space[[i for piece, i in vocabulary.items() if piece.startswith(SPACE)]] = True
-        self.most_words = most_words
+        self.most_bytes = most_bytes
         self.forget()
 
     def forget(self) -> None:
         self.ids, self.starts, self.new, self.follows = array("I"), array("q", [0, 0]), [], []
         self.firsts, self.others = _Codes(self, ""), _Codes(self, " ")
+        self.taken = 0
         self.firsts[""] = 0  # a text that starts with a space has no ids before it
 
     def opened(self, text: str) -> str:
@@ -92,11 +97,12 @@ class TextEncoder:
             ids, sizes = self.encode_new()
             self.starts.frombytes((np.cumsum(sizes, dtype=np.int64) + len(self.ids)).tobytes())
             self.ids.frombytes(ids.astype(np.uint32).tobytes())
+            self.taken += sum(map(getsizeof, self.new)) + ENTRY * len(self.new) + 4 * len(ids)
             self.new, self.follows = [], []
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and the offset of each text's first id."""
-        if len(self.starts) > self.most_words:
+        if self.taken > self.most_bytes:
             self.forget()
         codes, places = array("q"), [0]
         for text in texts:
@@ -111,11 +117,12 @@ class TextEncoder:
                 codes.append(self.number(self.opened(text)))
             places.append(len(codes))
         self._learn()
-        codes, starts, known = np.array(codes), np.array(self.starts), np.array(self.ids, np.uint32)
-        sizes = starts[codes + 1] - starts[codes] if len(codes) else np.zeros(0, np.int64)
+        if not self.ids:
+            return np.zeros(0, np.uint32), np.zeros(len(places), np.int64)
+        codes, starts, known = np.array(codes, np.int64), np.frombuffer(self.starts, np.int64), np.frombuffer(self.ids, np.uint32)
+        sizes = starts[codes + 1] - starts[codes]
         ends = np.concatenate(([0], np.cumsum(sizes)))
-        ids = known[np.repeat(starts[codes] - ends[:-1], sizes) + np.arange(ends[-1])] if len(codes) else known[:0]
-        return ids, ends[places]
+        return known[np.repeat(starts[codes] - ends[:-1], sizes) + np.arange(ends[-1])], ends[places]
 
 
 @lru_cache(maxsize=1)
