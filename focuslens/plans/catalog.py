@@ -26,7 +26,6 @@ from focuslens.operators import sessions as S
 from focuslens.plans import jobs as J
 from focuslens.functions.core import round_half_up
 from focuslens.session import scratch_dir
-from focuslens.sources.snapshots import next_id
 from focuslens.sources.tables import read_table, users_of
 
 AS_OF = C.REPORT_AS_OF
@@ -481,16 +480,16 @@ def stream_ingest_payloads(spark, root, as_of: datetime = AS_OF, tz: str = TZ, o
     """Continuous, checkpointed event ingest over arriving payload files."""
     from focuslens.streaming.ingest import run_ingest_once
     base = out_base or scratch_dir(spark, "stream-ingest")
-    run_ingest_once(spark, _arriving(root, "payloads"), f"{base}/events", f"{base}/quarantine", f"{base}/checkpoint", as_of, tz,
-                    first_id=next_id(_ev(spark, root), "event_id"))
-    return spark.read.parquet(f"{base}/events").select("payload_id", "user_id", "event_type", "start_time",
+    run_ingest_once(spark, _arriving(root, "payloads"), f"{base}/streamed_events", f"{base}/quarantine",
+                    f"{base}/checkpoint", as_of, tz)
+    return spark.read.parquet(f"{base}/streamed_events").select("payload_id", "user_id", "event_type", "start_time",
                                                       "duration_minutes", "focus_score", "metadata")
 
 
 def stream_sessionize_samples(spark, root, out_base: str | None = None):
     """Continuous sessionization with open runs carried between micro-batches."""
-    from focuslens.streaming.sessionize_batches import read_sessions, run_sessionize_batches
+    from focuslens.streaming.sessionize import read_batches, run_sessionize
     base = out_base or scratch_dir(spark, "stream-sessions")
-    run_sessionize_batches(spark, _arriving(root, "focus_samples"), f"{base}/sessions", f"{base}/checkpoint",
-                           f"{base}/state")
-    return read_sessions(spark, f"{base}/sessions")
+    run_sessionize(spark, _arriving(root, "focus_samples"), f"{base}/sessions", f"{base}/late_samples",
+                   f"{base}/checkpoint", f"{base}/state")
+    return read_batches(spark, f"{base}/sessions")

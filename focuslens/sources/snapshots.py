@@ -33,9 +33,13 @@ def write_snapshot(df: DataFrame, base: str, name: str, as_of: datetime | None =
     return path
 
 
+# Ids from here on are those of streamed rows; they stay exact in JSON numbers.
+STREAMED_IDS = 1 << 52
+
+
 def next_id(df: DataFrame, column: str) -> int:
-    """One past the largest id in ``df`` (1 for an empty table)."""
-    top = df.agg(F.max(column)).first()[0]
+    """One past the largest id in ``df`` that no stream gave (1 if there is none)."""
+    top = df.where(F.col(column) < STREAMED_IDS).agg(F.max(column)).first()[0]
     return int(top or 0) + 1
 
 

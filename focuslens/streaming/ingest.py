@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from focuslens import config as C
 from focuslens.sources.ingest import EVENT_COLUMNS, validate_event_bodies
+from focuslens.sources.snapshots import STREAMED_IDS
 
 PAYLOAD_SCHEMA = "payload_id bigint, user_id bigint, received_at timestamp_ntz, body string"
 
@@ -33,14 +34,16 @@ def payload_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def start_ingest(stream: DataFrame, events_path: str, quarantine_path: str, checkpoint: str, as_of: datetime,
-                 tz: str = C.DEFAULT_TZ, available_now: bool = True, first_id: int = 1):
+                 tz: str = C.DEFAULT_TZ, available_now: bool = True):
     """Start the two sink queries; returns them (await or stop as needed).
 
-    The event of payload n gets the id ``first_id + n``. The value has to stay
-    the same when a stopped stream is started again.
+    The event of payload n gets the id ``STREAMED_IDS + n``, also when a stopped
+    stream is started again. Appends in batches number theirs below, so the rows
+    of both can stand in one table. They need folders of their own, as a reader
+    finds only the stream's files in the folder of a stream.
     """
     v = validate_event_bodies(stream, as_of, tz)
-    ok = v.where(F.col("reason").isNull()).select((F.col("payload_id") + first_id).alias("event_id"),
+    ok = v.where(F.col("reason").isNull()).select((F.col("payload_id") + STREAMED_IDS).alias("event_id"),
                                                   "payload_id", "user_id", *EVENT_COLUMNS,
                                                   F.to_date("start_time").alias("event_date"))
     bad = v.where(F.col("reason").isNotNull()).select("payload_id", "user_id", "body", "reason")
@@ -58,8 +61,8 @@ def start_ingest(stream: DataFrame, events_path: str, quarantine_path: str, chec
 
 def run_ingest_once(spark: SparkSession, source: str, events_path: str, quarantine_path: str, checkpoint: str,
                     as_of: datetime, tz: str = C.DEFAULT_TZ, max_files_per_trigger: int | None = None,
-                    glob: str | None = None, first_id: int = 1) -> None:
+                    glob: str | None = None) -> None:
     """Process everything that has arrived, then stop."""
     for q in start_ingest(payload_stream(spark, source, max_files_per_trigger, glob), events_path, quarantine_path,
-                          checkpoint, as_of, tz, first_id=first_id):
+                          checkpoint, as_of, tz):
         q.awaitTermination()

@@ -1,111 +1,170 @@
-"""Live sessionization of window samples with checkpointed per-user state.
-
-This is the low-latency form: a state-store operator keyed by user.  Its
-state per user is bounded by the watermark delay, not by history, but one
-very hot account keeps its whole in-delay backlog in a single state entry;
-``focuslens.streaming.sessionize_batches`` is the form that scales with such
-accounts and is the one the query catalog runs.
-
-Samples may arrive late and out of order, so each user's state holds the
-samples not yet behind the watermark plus the open run.  When the watermark
-passes a sample it is folded, in (ts, sample_id) order, into the run; a run
-ends at the next sample of another type or with no activity and is emitted
-then.  Categorisation happens in Spark before the state step, so the Python
-function only does the run bookkeeping.  Redelivered samples are dropped by
-``dropDuplicatesWithinWatermark`` on sample_id.  State per user is bounded
-by the samples inside the watermark delay, not by the user's history.
+"""Live sessionization that scales with a very hot account.
+
+Samples arrive in the order of their sample_id, which is not that of their time.
+A sample is late when one that arrived before it is newer by more than the
+delay. Each micro-batch (``foreachBatch``) judges its samples by the largest
+time that arrived before each of them, writes the late ones to a table of their
+own, and adds the others to those pending from earlier batches. Every pending
+sample that is at least the delay older than the newest one is then folded into
+sessions with the same bucketed run numbering as the batch job, since none can
+arrive before it any more. The open run of each user is carried between batches
+as one row, so the fold never gathers one account's samples into a single task
+or state entry.
+
+State lives in versioned folders ``<state>/v=<batch id>`` (pending samples,
+open runs, newest time and last id), committed with a marker file after all
+three are written; sessions and late samples go to ``batch=<batch id>`` folders,
+overwritten if a batch is replayed. With the source offsets in the query's
+checkpoint, a stopped stream resumes without losing or repeating a sample or a
+session. A redelivered sample counts once.
 """
 
 from __future__ import annotations
 
-import json
-from typing import Iterator
+from datetime import datetime, timedelta
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from focuslens import config as C
 from focuslens.functions.classify import with_title_category
+from focuslens.functions.core import ts_lit
 from focuslens.operators.sessions import session_metadata
+from focuslens.operators.timeline import drop_bucket, hour_bucket, with_runs
+from focuslens.session import checkpointed
 
 SAMPLE_SCHEMA = "sample_id bigint, user_id bigint, ts timestamp_ntz, window_title string"
-OUTPUT_SCHEMA = ("user_id long, event_type string, start_us long, emitted_us long, "
-                 "duration_minutes int, metadata string")
-STATE_SCHEMA = ("run_type string, run_start long, run_meta string, run_count long, last_ts long, last_sid long, "
-                "pending string")
-
-
-def _labelled(stream: DataFrame, delay: str) -> DataFrame:
-    deduped = (stream.withColumn("ts", F.col("ts").cast("timestamp"))
-               .withWatermark("ts", delay)
-               .dropDuplicatesWithinWatermark(["sample_id"]))
-    # Times cross into Python as epoch microseconds, the unit of the watermark.
-    return with_title_category(deduped).select("user_id", "sample_id", "ts", F.unix_micros("ts").alias("us"),
-                                               F.col("cat.event_type").alias("atype"),
-                                               session_metadata(F.col("cat"), F.col("window_title")).alias("meta"))
-
-
-def _fold(min_samples: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            run_type, run_start, run_meta, run_count, last_ts, last_sid, pending = state.get
-            pending = json.loads(pending)
+CAT_TYPE = ("struct<event_type:string, classification:string, platform:string, context:string, "
+            "trigger:string, app:string>")
+OPEN_SCHEMA = (f"user_id bigint, sample_id bigint, ts timestamp_ntz, atype string, w bigint, "
+               f"first_ts timestamp_ntz, first_title string, first_cat {CAT_TYPE}")
+META_SCHEMA = "newest timestamp_ntz, last_id bigint"
+COMMIT_MARK = "_COMMITTED"
+# Consecutive ids that one window partition holds.
+SPAN = 100_000
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _latest_version(spark: SparkSession, state: str, before: int) -> int | None:
+    root, fs = _fs(spark, state)
+    if not fs.exists(root):
+        return None
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("v=") and int(name[2:]) < before and \
+                fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARK)):
+            found.append(int(name[2:]))
+    return max(found) if found else None
+
+
+def with_lateness(samples: DataFrame, newest: datetime | None, delay: timedelta) -> DataFrame:
+    """Add ``late``: whether ``newest`` or a sample of a smaller id is newer by
+    more than ``delay``. The running maximum is taken within spans of ids, and
+    carried between them by a table of one row per span."""
+    samples = samples.withColumn("_span", F.floor(F.col("sample_id") / SPAN))
+    before = Window.orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = samples.groupBy("_span").agg(F.max("ts").alias("_top")).select("_span", F.max("_top").over(before).alias("_carried"))
+    within = Window.partitionBy("_span").orderBy("sample_id").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.lit(None).cast("timestamp_ntz") if newest is None else ts_lit(newest)
+    top = F.greatest(first, F.col("_carried"), F.max("ts").over(within))
+    late = F.coalesce(F.col("ts") + F.lit(delay) < top, F.lit(False))
+    return samples.join(spans, "_span").withColumn("late", late).drop("_span", "_carried")
+
+
+def fold_ready(ready: DataFrame, open_runs: DataFrame, min_samples: int = C.MIN_SESSION_SAMPLES):
+    """Sessions ended among ``ready`` samples (continuing each user's open
+    run) and the new open runs.  Returns (sessions, open_runs)."""
+    cat = with_title_category(ready).withColumn("atype", F.col("cat.event_type"))
+    real = cat.select("user_id", "sample_id", "ts", "atype", F.lit(1).cast("bigint").alias("w"),
+                      F.col("ts").alias("first_ts"), F.col("window_title").alias("first_title"),
+                      F.col("cat").alias("first_cat"))
+    rows = real.unionByName(open_runs.select(*real.columns))
+    numbered = drop_bucket(with_runs(rows, ["user_id"], ["ts", "sample_id"], "atype", hour_bucket("ts")))
+    order = F.struct("ts", "sample_id")
+    runs = numbered.groupBy("user_id", "run").agg(
+        F.sum("w").alias("n"),
+        F.min_by(F.struct("first_ts", "first_title", "first_cat", "atype"), order).alias("first"),
+        F.max_by(F.struct("ts", "sample_id"), order).alias("last"))
+    # Both the ended sessions and the new open runs come from this table.
+    runs = checkpointed(runs)
+    nxt = runs.select("user_id", (F.col("run") - 1).alias("run"), F.col("first.first_ts").alias("emitted_at"))
+    closed = runs.join(nxt, ["user_id", "run"])
+    sessions = (closed.where(F.col("first.atype").isNotNull() & (F.col("n") >= min_samples))
+                .select("user_id", F.col("first.atype").alias("event_type"),
+                        F.col("first.first_ts").alias("start_time"), "emitted_at",
+                        F.col("n").cast("int").alias("duration_minutes"),
+                        session_metadata(F.col("first.first_cat"), F.col("first.first_title")).alias("metadata")))
+    still_open = runs.join(nxt, ["user_id", "run"], "left_anti").select(
+        "user_id", F.col("last.sample_id").alias("sample_id"), F.col("last.ts").alias("ts"),
+        F.col("first.atype").alias("atype"), F.col("n").alias("w"), F.col("first.first_ts").alias("first_ts"),
+        F.col("first.first_title").alias("first_title"), F.col("first.first_cat").alias("first_cat"))
+    return sessions, still_open
+
+
+def make_batch_function(sink: str, late_sink: str, state: str, delay: timedelta = timedelta(days=4),
+                        min_samples: int = C.MIN_SESSION_SAMPLES):
+    """The ``foreachBatch`` function folding each micro-batch."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        arrived = batch.select("sample_id", "user_id", "ts", "window_title").dropDuplicates(["sample_id"])
+        prev = _latest_version(spark, state, batch_id)
+        if prev is None:
+            pending = spark.createDataFrame([], SAMPLE_SCHEMA)
+            open_runs = spark.createDataFrame([], OPEN_SCHEMA)
+            newest = last_id = None
         else:
-            run_type, run_start, run_meta, run_count, last_ts, last_sid, pending = None, None, None, 0, None, None, []
-        for pdf in batches:
-            us = pdf["us"]
-            pending.extend([[int(t), int(s), a if isinstance(a, str) else None, m]
-                            for t, s, a, m in zip(us, pdf["sample_id"], pdf["atype"], pdf["meta"])])
-        # Samples before the watermark can no longer be preceded by a late
-        # arrival, so they are folded in order; the rest wait in state.
-        wm = state.getCurrentWatermarkMs() * 1000
-        pending.sort(key=lambda r: (r[0], r[1]))
-        ready = [r for r in pending if r[0] < wm]
-        pending = [r for r in pending if r[0] >= wm]
-        out = []
-        for ts, sid, atype, meta in ready:
-            if last_ts is not None and (ts, sid) <= (last_ts, last_sid):
-                continue
-            last_ts, last_sid = ts, sid
-            if run_count and atype is not None and atype == run_type:
-                run_count += 1
-                continue
-            if run_count and run_type is not None and run_count >= min_samples:
-                out.append((key[0], run_type, run_start, ts, run_count, run_meta))
-            run_type, run_start, run_meta, run_count = atype, ts, meta, 1
-        state.update((run_type, run_start, run_meta, int(run_count), last_ts, last_sid, json.dumps(pending)))
-        if pending:
-            state.setTimeoutTimestamp(pending[0][0] // 1000 + 1)
-        if out:
-            df = pd.DataFrame(out, columns=["user_id", "event_type", "start_us", "emitted_us", "duration_minutes",
-                                            "metadata"])
-            df["duration_minutes"] = df["duration_minutes"].astype("int32")
-            yield df
-
-    return step
-
-
-def sessionize_stream(stream: DataFrame, delay: str = "4 days", min_samples: int = C.MIN_SESSION_SAMPLES) -> DataFrame:
-    """Streaming sessions from a streaming sample frame (append mode)."""
-    out = (_labelled(stream, delay).groupBy("user_id")
-           .applyInPandasWithState(_fold(min_samples), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                   GroupStateTimeout.EventTimeTimeout))
-    return out.select("user_id", "event_type", F.timestamp_micros("start_us").cast("timestamp_ntz").alias("start_time"),
-                      F.timestamp_micros("emitted_us").cast("timestamp_ntz").alias("emitted_at"), "duration_minutes",
-                      "metadata")
-
-
-def run_sessionize_once(spark, source: str, sink: str, checkpoint: str, delay: str = "4 days",
-                        max_files_per_trigger: int | None = None, glob: str | None = None) -> None:
-    """Process all samples that have arrived in folder ``source`` (optionally
-    only names matching ``glob``) into the session sink, then stop."""
+            base = f"{state}/v={prev}"
+            pending = spark.read.parquet(f"{base}/pending")
+            open_runs = spark.read.parquet(f"{base}/open_runs")
+            newest, last_id = spark.read.parquet(f"{base}/meta").first()
+        if newest is not None:
+            # Samples of earlier ids are redelivered; those folded or found late before are done with.
+            arrived = arrived.where((F.col("sample_id") > last_id) | (F.col("ts") > ts_lit(newest - delay)))
+        judged = with_lateness(arrived, newest, delay).persist()
+        judged.where("late").drop("late").write.mode("overwrite").parquet(f"{late_sink}/batch={batch_id}")
+        top, top_id = judged.agg(F.max("ts"), F.max("sample_id")).first()
+        newest = max((x for x in (newest, top) if x is not None), default=None)
+        last_id = max((x for x in (last_id, top_id) if x is not None), default=None)
+        # Pending samples are bounded by the delay; the fold and the new
+        # pending table both read them, so they are kept.
+        pool = pending.unionByName(judged.where("not late").drop("late")).dropDuplicates(["sample_id"]).persist()
+        is_ready = F.lit(False) if newest is None else F.col("ts") <= ts_lit(newest - delay)
+        sessions, still_open = fold_ready(pool.where(is_ready), open_runs, min_samples)
+        sessions.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        out = f"{state}/v={batch_id}"
+        pool.where(~is_ready).write.mode("overwrite").parquet(f"{out}/pending")
+        still_open.write.mode("overwrite").parquet(f"{out}/open_runs")
+        spark.createDataFrame([(newest, last_id)], META_SCHEMA).write.mode("overwrite").parquet(f"{out}/meta")
+        path, fs = _fs(spark, f"{out}/{COMMIT_MARK}")
+        fs.create(path, True).close()
+        pool.unpersist()
+        judged.unpersist()
+
+    return run
+
+
+def run_sessionize(spark: SparkSession, source: str, sink: str, late_sink: str, checkpoint: str, state: str,
+                   delay: timedelta = timedelta(days=4), max_files_per_trigger: int | None = None,
+                   glob: str | None = None) -> None:
+    """Process all samples that have arrived in folder ``source`` into the
+    session sink and the table of late samples, then stop."""
     reader = spark.readStream.schema(SAMPLE_SCHEMA).option("latestFirst", "false")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    q = (sessionize_stream(reader.parquet(source), delay).writeStream.format("parquet").option("path", sink)
-         .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
+    q = (reader.parquet(source).writeStream.foreachBatch(make_batch_function(sink, late_sink, state, delay))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
+
+
+def read_batches(spark: SparkSession, sink: str) -> DataFrame:
+    """All rows of a session sink or a table of late samples."""
+    return spark.read.parquet(sink).drop("batch")

@@ -107,6 +107,21 @@ def test_appending_twice_repeats_no_id(spark, tables):
         assert added.agg(F.min(key)).first()[0] > old.agg(F.max(key)).first()[0]
 
 
+def test_streams_and_batches_append_without_repeating_ids(spark, tables):
+    from focuslens.streaming.ingest import run_ingest_once
+    root, base, src = str(tables / "sf0.001"), scratch(), scratch()
+    payloads, events = read_table(spark, root, "payloads"), read_table(spark, root, "activity_events")
+    for i in range(2):
+        payloads.where(F.col("payload_id") % 2 == i).write.parquet(f"{src}/batch={i}")
+        run_ingest_once(spark, src, f"{base}/streamed", f"{base}/quarantined", f"{base}/ckpt", AS_OF, glob="*.parquet")
+        streamed = spark.read.parquet(f"{base}/streamed")
+        J.ingest_event_payloads(payloads, events.select("event_id").union(streamed.select("event_id")), AS_OF, base)
+    ids = spark.read.parquet(f"{base}/activity_events").select("event_id").union(streamed.select("event_id"))
+    ids = ids.union(events.select("event_id"))
+    accepted = payloads.count() - len(bodies_rejected(spark, root))
+    assert ids.distinct().count() == ids.count() == events.count() + 3 * accepted
+
+
 def _lines_in_file_order(folder):
     """Buffer lines as a reader of the part files in name order sees them."""
     lines = []
@@ -144,36 +159,8 @@ def test_stream_ingest_resumes_without_loss_or_repeat(spark, tables):
 
 
 def test_stream_sessionize_equals_batch_up_to_cutoff(spark, tables):
-    from focuslens.streaming.sessionize import run_sessionize_once
-    root = str(tables / "sf0.001")
-    samples = read_table(spark, root, "focus_samples")
-    src, out = scratch(), scratch()
-    # Batches follow arrival order (sample_id is assigned on arrival), so no
-    # sample is later than the lateness the tables promise.
-    lo, hi = samples.agg(F.min("sample_id"), F.max("sample_id")).first()
-    edges = [lo + (hi - lo + 1) * i // 3 for i in range(4)]
-    for i in range(3):
-        samples.where((F.col("sample_id") >= edges[i]) & (F.col("sample_id") < edges[i + 1])) \
-            .write.parquet(f"{src}/part={i}")
-    for _ in range(2):
-        run_sessionize_once(spark, src, f"{out}/sessions", f"{out}/ckpt", max_files_per_trigger=1,
-                            glob="*.parquet")
-    got = spark.read.parquet(f"{out}/sessions")
-    cutoff = samples.agg(F.max("ts")).first()[0]
-    from datetime import timedelta
-    cutoff = cutoff - timedelta(days=4)
-    batch = sessionize(samples)
-    cols = ["user_id", "event_type", "start_time", "emitted_at", "duration_minutes", "metadata"]
-    want = rows(batch.where(F.col("emitted_at") <= F.lit(cutoff)), *cols)
-    have = rows(got, *cols)
-    assert len(have) == len(set(have))
-    assert set(want) <= set(have)
-    assert set(have) <= set(rows(batch, *cols))
-
-
-def test_batched_stream_sessionize_equals_batch_up_to_cutoff(spark, tables):
     from datetime import timedelta
-    from focuslens.streaming.sessionize_batches import read_sessions, run_sessionize_batches
+    from focuslens.streaming.sessionize import read_batches, run_sessionize
     root = str(tables / "sf0.001")
     samples = read_table(spark, root, "focus_samples")
     src, out = scratch(), scratch()
@@ -183,9 +170,9 @@ def test_batched_stream_sessionize_equals_batch_up_to_cutoff(spark, tables):
         samples.where((F.col("sample_id") >= edges[i]) & (F.col("sample_id") < edges[i + 1])) \
             .write.parquet(f"{src}/part={i}")
         # A fresh run after each arrival: it resumes from checkpoint and state.
-        run_sessionize_batches(spark, src, f"{out}/sessions", f"{out}/ckpt", f"{out}/state",
-                               max_files_per_trigger=1, glob="*.parquet")
-    got = read_sessions(spark, f"{out}/sessions")
+        run_sessionize(spark, src, f"{out}/sessions", f"{out}/late", f"{out}/ckpt", f"{out}/state",
+                       max_files_per_trigger=1, glob="*.parquet")
+    got = read_batches(spark, f"{out}/sessions")
     cutoff = samples.agg(F.max("ts")).first()[0] - timedelta(days=4)
     batch = sessionize(samples)
     cols = ["user_id", "event_type", "start_time", "emitted_at", "duration_minutes", "metadata"]
@@ -195,6 +182,42 @@ def test_batched_stream_sessionize_equals_batch_up_to_cutoff(spark, tables):
     assert set(have) <= set(rows(batch, *cols))
 
 
+def test_late_samples_join_no_session(spark):
+    """Made-up samples of two users, most in order of time, some up to six days behind."""
+    import random
+    from datetime import timedelta
+    from focuslens.streaming.sessionize import SAMPLE_SCHEMA, read_batches, run_sessionize
+    rng, start = random.Random(4), datetime(2024, 1, 1)
+    delay, samples = timedelta(days=4), []
+    for i in range(400):
+        behind = timedelta(minutes=rng.choice([0, 0, 0, 0, 100, 4000, 8000]))
+        title = rng.choice(["main.py - PyCharm", "main.py - PyCharm", "Netflix", ""])
+        samples.append((i, rng.randrange(2), start + timedelta(minutes=60 * i) - behind, title))
+    samples[50] = (50, 0, samples[49][2] - delay, "Netflix")  # just within the delay
+    top, late = start - timedelta(days=99), set()
+    for i, _, ts, _ in samples:
+        if top - ts > delay:
+            late.add(i)
+        top = max(top, ts)
+    assert 20 < len(late) < 100 and 50 not in late
+    on_time = spark.createDataFrame([s for s in samples if s[0] not in late], SAMPLE_SCHEMA)
+    cols = ["user_id", "event_type", "start_time", "emitted_at", "duration_minutes", "metadata"]
+    every = rows(sessionize(on_time), *cols)
+    again = [samples[i] for i in [*sorted(late)[:5], 3, 4, 200]]  # delivered a second time, at the end
+    for edges in ([0, 400], [0, 1, 90, 91, 250, 400]):
+        src, out = scratch(), scratch()
+        for k, (a, b) in enumerate(zip(edges, edges[1:])):
+            part = samples[a:b] + (again if b == 400 else [])
+            rng.shuffle(part)
+            spark.createDataFrame(part, SAMPLE_SCHEMA).coalesce(1).write.parquet(f"{src}/part={k}")
+            run_sessionize(spark, src, f"{out}/sessions", f"{out}/late", f"{out}/ckpt", f"{out}/state", delay,
+                           glob="*.parquet")
+        assert [r[0] for r in rows(read_batches(spark, f"{out}/late"), "sample_id")] == sorted(late)
+        have = rows(read_batches(spark, f"{out}/sessions"), *cols)
+        assert len(have) == len(set(have)) and set(have) <= set(every)
+        assert {r for r in every if r[3] <= top - delay} <= set(have)
+
+
 def test_refresh_focus_features_writes_the_three_tables(spark, tables):
     import glob
     root = str(tables / "sf0.01")
