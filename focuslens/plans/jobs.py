@@ -59,7 +59,7 @@ def refresh_embeddings(ev: DataFrame, existing: DataFrame, users: DataFrame, as_
                        tz: str = C.DEFAULT_TZ) -> tuple[DataFrame, DataFrame]:
     """Two-hourly: embed, classify and cluster lookback events and upsert
     them into the embedding table.  Returns (merged table, summary)."""
-    vectors = checkpointed(R.lookback_vectors(ev, as_of, tz))
+    vectors = R.dealt(R.lookback_vectors(ev, as_of, tz))
     classified, clusters = R.representation(vectors)
     classified = checkpointed(classified)
     rows = R.embedding_rows(classified, clusters)
