@@ -96,7 +96,8 @@ def node_scores(scored: DataFrame, k: int = C.TOP_NODES) -> DataFrame:
 
 def leverage_recommendations(scored: DataFrame, scores: DataFrame, users: DataFrame | None = None,
                              anchors: int = C.LEVERAGE_ANCHORS, per_anchor: int = C.LEVERAGE_TARGETS) -> DataFrame:
-    """For the top anchors, their up to ``per_anchor`` heaviest outgoing targets."""
+    """For the top anchors, their up to ``per_anchor`` heaviest outgoing targets.
+    With ``users``, those without a graph get one row that says so."""
     top = scores.where(F.col("rank") <= anchors)
     wt = Window.partitionBy("user_id", "source_label").orderBy(F.col("weight").desc(), "target_label")
     outs = (scored.join(top.select("user_id", F.col("label").alias("source_label")), ["user_id", "source_label"],
@@ -118,6 +119,6 @@ def leverage_recommendations(scored: DataFrame, scores: DataFrame, users: DataFr
     empty = (users.join(scored.select("user_id").distinct(), "user_id", "left_anti")
              .select("user_id", F.lit("no_graph").alias("status"), F.lit(None).cast("int").alias("rank"),
                      F.lit(None).cast("string").alias("anchor"), F.lit(None).cast("double").alias("influence_score"),
-                     F.array().cast("array<string>").alias("targets"), F.lit(0).alias("target_count"),
+                     F.lit(None).cast("array<string>").alias("targets"), F.lit(None).cast("int").alias("target_count"),
                      F.lit("No transition graph yet: log a few more activities.").alias("message")))
     return out.unionByName(empty)

@@ -7,3 +7,5 @@ t AS (SELECT user_id, source_label, list(target_label ORDER BY k) AS targets FRO
 SELECT a.user_id, 'ok' AS status, a.rank, a.label AS anchor, a.score AS influence_score,
   COALESCE(t.targets, []) AS targets, CAST(len(COALESCE(t.targets, [])) AS INTEGER) AS target_count
 FROM a LEFT JOIN t ON t.user_id = a.user_id AND t.source_label = a.label
+UNION ALL SELECT user_id, 'no_graph', NULL, NULL, NULL, NULL, NULL FROM profiles
+WHERE user_id NOT IN (SELECT user_id FROM influence_edges)

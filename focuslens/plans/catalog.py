@@ -26,7 +26,7 @@ from focuslens.operators import sessions as S
 from focuslens.plans import jobs as J
 from focuslens.functions.core import round_half_up
 from focuslens.session import scratch_dir
-from focuslens.sources.tables import read_table, users_of
+from focuslens.sources.tables import TABLES, read_table, users_of
 
 AS_OF = C.REPORT_AS_OF
 TZ = C.DEFAULT_TZ
@@ -342,7 +342,20 @@ def node_scores(spark, root):
 def leverage_recommendations(spark, root):
     """For the eight most influential labels, up to three likely next activities."""
     scored = G.scored_edges(_edges(spark, root))
-    return G.leverage_recommendations(scored, G.node_scores(scored))
+    return G.leverage_recommendations(scored, G.node_scores(scored), _users(spark, root))
+
+
+# ---- upkeep of the tables ----------------------------------------------------------
+
+def remove_resent_events(spark, root, out_base: str | None = None):
+    """The event table without copies that clients stored again after a timed-out request."""
+    return J.remove_resent_events(_ev(spark, root), _t(spark, root, "activity_embeddings"),
+                                  out_base or scratch_dir(spark, "resent"))
+
+
+def export_user_data(spark, root, out_base: str | None = None):
+    """Every stored record of every user as JSON, also written to a folder per user."""
+    return J.export_user_data({name: _t(spark, root, name) for name in TABLES}, out_base or scratch_dir(spark, "export"))
 
 
 # ---- embeddings -------------------------------------------------------------------

@@ -20,6 +20,7 @@ from focuslens.operators import features as FT
 from focuslens.operators import graph as G
 from focuslens.operators import insights as I
 from focuslens.operators import representation as R
+from focuslens.operators import upkeep as U
 from focuslens.operators.regime import detect_regime, regime_details
 from focuslens.operators.sessions import sessionize
 from focuslens.session import checkpointed
@@ -58,20 +59,22 @@ def regime_snapshot_job(ev: DataFrame, users: DataFrame, existing: DataFrame, as
 def refresh_embeddings(ev: DataFrame, existing: DataFrame, users: DataFrame, as_of: datetime, out_base: str,
                        tz: str = C.DEFAULT_TZ) -> tuple[DataFrame, DataFrame]:
     """Two-hourly: embed, classify and cluster lookback events and upsert
-    them into the embedding table.  Returns (merged table, summary)."""
+    them into the embedding table.  Writes a summary per user beside it.
+    Returns (merged table, summary)."""
     vectors = R.dealt(R.lookback_vectors(ev, as_of, tz))
     classified, clusters = R.representation(vectors)
     classified = checkpointed(classified)
     rows = R.embedding_rows(classified, clusters)
     path = write_snapshot(merge_embeddings(existing, rows, as_of), out_base, "activity_embeddings", as_of)
-    return _spark(ev).read.parquet(path), R.representation_summary(classified, users)
+    summary = write_snapshot(R.representation_summary(classified, users), out_base, "representation_summary", as_of)
+    return _spark(ev).read.parquet(path), _spark(ev).read.parquet(summary)
 
 
 def rebuild_influence_graph(ev: DataFrame, existing: DataFrame, as_of: datetime, out_base: str,
                             days: int = C.GRAPH_LOOKBACK_DAYS, min_events: int = 2) -> tuple[DataFrame, DataFrame]:
     """Six-hourly: rebuild graphs of users with enough lookback events and
-    keep the stored graph of the others.  Returns (edge table, per-user
-    status with edge count)."""
+    keep the stored graph of the others.  Writes each user's status and edge
+    count beside it.  Returns (edge table, status)."""
     counts = lookback(ev, as_of, days=days).groupBy("user_id").agg(F.count("*").alias("n"))
     rebuilt_users = counts.where(F.col("n") >= min_events).select("user_id")
     edges = G.influence_edges(G.transitions(ev, as_of, days)).join(rebuilt_users, "user_id", "left_semi")
@@ -83,7 +86,27 @@ def rebuild_influence_graph(ev: DataFrame, existing: DataFrame, as_of: datetime,
               .join(out.groupBy("user_id").agg(F.count("*").alias("edge_count")), "user_id", "left")
               .select("user_id", F.when(F.col("ok"), "ok").otherwise("insufficient_data").alias("status"),
                       F.coalesce("edge_count", F.lit(0)).alias("edge_count")))
-    return out, status
+    return out, _spark(ev).read.parquet(write_snapshot(status, out_base, "graph_status", as_of))
+
+
+def remove_resent_events(ev: DataFrame, embeddings: DataFrame, out_base: str) -> DataFrame:
+    """Write the event table without resent copies, the embedding table without
+    theirs, and the removed events with the event kept instead. Returns the
+    cleaned events with the number of copies removed."""
+    kept = checkpointed(U.distinct_events(ev))
+    write_snapshot(kept.drop("copies_removed"), out_base, "activity_events")
+    removed = _spark(ev).read.parquet(write_snapshot(U.removed_copies(ev, kept), out_base, "removed_events"))
+    write_snapshot(embeddings.join(removed, "event_id", "left_anti").select(*embeddings.columns), out_base,
+                   "activity_embeddings")
+    return kept
+
+
+def export_user_data(tables: dict[str, DataFrame], out_base: str) -> DataFrame:
+    """Write everything stored about each user as JSON lines in a folder per
+    user. Returns the exported records."""
+    records = U.user_records(tables)
+    U.write_user_files(records, f"{out_base.rstrip('/')}/users")
+    return records
 
 
 def append_events(events: DataFrame, existing_events: DataFrame, out_base: str, name: str = "activity_events",

@@ -17,6 +17,9 @@ from focuslens import config as C
 from focuslens.functions.core import strip_ws, ts_lit
 
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+# Numbers written without an exponent.
+_PLAIN = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL.*)$"
+_END = "end of the posted body"
 _INTEGRAL_TEXT = r"^-?[0-9]+(\.0*)?$"
 _ISO = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
         r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$")
@@ -31,10 +34,13 @@ def _parsed(df: DataFrame, body: str, fields: list[str], json_fields: tuple[str,
     for ``json_fields`` its JSON text (``_j_<f>``).  Each is its own column,
     so later rules read them without parsing the body again.
 
-    The body is parsed as the only element of an array, as the parser would
-    otherwise ignore text after the object."""
-    item = lambda i: F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), f"$[{i}]", "variant")
-    df = df.withColumn("_v", F.when(item(1).isNull(), item(0)))
+    The body is parsed as the first of two elements of an array, as the parser
+    would otherwise ignore text after the object. Of a repeated key, the last
+    value counts; the parser has to be told so by a setting."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    items = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
+    item = lambda i, kind: F.try_variant_get(items, f"$[{i}]", kind)
+    df = df.withColumn("_v", F.when(item(1, "string") == _END, item(0, "variant")))
     cols = [F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False)).alias("_obj")]
     for f in fields:
         cols += [F.schema_of_variant(F.try_variant_get(F.col("_v"), f"$.{f}", "variant")).alias(f"_k_{f}"),
@@ -54,7 +60,7 @@ def _t(f: str) -> Column:
 
 def _integral(f: str) -> tuple[Column, Column]:
     """(ok, value) for an integer given as a number or numeric text."""
-    looks = (_k(f).rlike(_NUMERIC) | (_k(f) == "STRING")) & _t(f).rlike(_INTEGRAL_TEXT)
+    looks = (_k(f).rlike(_PLAIN) | (_k(f) == "STRING")) & _t(f).rlike(_INTEGRAL_TEXT)
     value = F.regexp_extract(_t(f), r"^(-?[0-9]+)", 1).try_cast("int")
     return looks & value.isNotNull(), value
 

@@ -26,9 +26,13 @@ EVENT_CASES = [
     ('{"event_type": "x", "duration_minutes": -5, "focus_score": 99}', ("x", AS_OF, -5, 99, {})),
     ('{"event_type": "\\u00e9t\\u00e9", "duration_minutes": 1, "metadata": {"a": [1, {"b": null}]}}',
      ("été", AS_OF, 1, None, {"a": [1, {"b": None}]})),
+    ('{"event_type": "first", "duration_minutes": 3, "event_type": "last"}', ("last", AS_OF, 3, None, {})),
 ]
 
 REJECTED = [
+    '{"event_type": "x", "duration_minutes": 1e2}',                 # not written as an integer
+    '{"event_type": "x", "duration_minutes": 3}] junk',             # text after the object
+    '{"event_type": "x", "duration_minutes": 3}, {"a": 1}',
     '{"event_type": "Guitar", "focus_score": 5}',                   # no duration
     '{"event_type": "x", "duration_minutes": 26.5}',                # fractional
     '{"event_type": "x", "duration_minutes": "abc"}',
@@ -62,7 +66,7 @@ def test_event_bodies(spark):
         assert json.loads(r.metadata) == meta
     for j in range(len(EVENT_CASES), len(bodies)):
         assert got[j].reason is not None, bodies[j]
-    assert got[len(EVENT_CASES) + 14].reason == "event_type longer than 100 characters"
+    assert got[len(EVENT_CASES) + 17].reason == "event_type longer than 100 characters"
 
 
 DECISION_CASES = [

@@ -25,24 +25,27 @@ def events(spark, rows):
 
 # Event types, metadata and titles below are made up for the test.
 CLASS_CASES = [
-    ("Errands", '{"classification": "Productive"}', "Productive"),
-    ("Invoices", '{"classification": "wAsTe"}', "Waste"),
-    ("study group", '{"classification": "Neutral"}', "Neutral"),
-    ("evening DEEP WORK block", "{}", "Productive"),
-    ("case study", "{}", "Productive"),
-    ("algorithm reading", "{}", "Productive"),
-    ("wasted afternoon", "{}", "Waste"),
-    ("Groceries", "{}", "Neutral"),
-    (" ", "{}", "Neutral"),
-    ("x", '{"classification": " WASTE "}', "Waste"),
-    ("Deep Work", '{"classification": "other"}', "Productive"),
-    ("neetcode grind", '{"classification": ""}', "Productive"),
-    ("Waste", "[]", "Waste"),
-    ("Study", "null", "Productive"),
-    ("x", '"n/a"', "Neutral"),
-    ("x", "42", "Neutral"),
-    ("x", '{"classification": null}', "Neutral"),
-    ("x", '{"classification": 7}', "Neutral"),
+    # A known classification wins over the type, whatever its case and white space.
+    ("algorithm drills", '{"classification": "waste"}', "Waste"),
+    ("wasted hours", '{"classification": "\\tPRODUCTIVE\\n"}', "Productive"),
+    ("LeetCode", '{"app": "x", "classification": "neutral"}', "Neutral"),
+    # Any other value leaves it to the type.
+    ("Study", '{"classification": "productive time"}', "Productive"),
+    ("Waste", '{"classification": null}', "Waste"),
+    ("tea", '{"classification": 7}', "Neutral"),
+    # The type is searched for its words, also inside longer ones; productive ones come first.
+    ("predeep workshop", "{}", "Productive"),
+    ("understudy rehearsal", '{"note": "waste"}', "Productive"),
+    ("zero-waste study", "{}", "Productive"),
+    ("NeetCode", "{}", "Productive"),
+    ("biowaste", "{}", "Waste"),
+    ("deep  work", "{}", "Neutral"),
+    ("", "{}", "Neutral"),
+    # Metadata that is not an object counts as empty.
+    ("logarithms and algorithms", '["waste"]', "Productive"),
+    ("tea", '"productive"', "Neutral"),
+    ("tea", "null", "Neutral"),
+    ("tea", '{"classification": "waste"', "Neutral"),
 ]
 
 
