@@ -40,9 +40,10 @@ def recent_context(ev: DataFrame, users: DataFrame, regimes: DataFrame, as_of: d
                     F.coalesce("regime_label", F.lit("insufficient_data")).alias("regime")))
 
 
-def action_prior(actions: DataFrame, context: DataFrame) -> DataFrame:
-    """Context prior of each candidate action."""
-    j = actions.join(context, "user_id")
+def action_prior(actions: DataFrame, context: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Context prior of each candidate action; ``keys`` (by default user_id) name a context."""
+    keys = keys or ["user_id"]
+    j = actions.join(context, keys)
     a, p, w, h, reg = (F.col("action"), F.col("productive_minutes"), F.col("waste_minutes"), F.col("hour"),
                        F.col("regime"))
     deep = (F.when((h >= 8) & (h <= 13), F.lit(0.5)).otherwise(F.lit(0.35))
@@ -52,7 +53,7 @@ def action_prior(actions: DataFrame, context: DataFrame) -> DataFrame:
              .when(a == "short_break", F.when((reg == "burnout") | (p >= 90), F.lit(0.55)).otherwise(F.lit(0.25)))
              .when(a == "start_deep_work", F.least(F.lit(0.9), F.greatest(F.lit(0.1), deep)))
              .otherwise(F.lit(0.25)))
-    return j.select("user_id", "action", prior.alias("prior"))
+    return j.select(*keys, "action", prior.alias("prior"))
 
 
 def ranked_logs(logs: DataFrame, recent: int = C.RECENT_LOGS, rewarded: int = C.REWARDED_LOGS) -> DataFrame:
@@ -82,6 +83,17 @@ def latest_interventions(logs: DataFrame, recent: int = C.RECENT_LOGS, rewarded:
     return ranked_logs(logs, recent, rewarded).select("user_id", "log_id", "rank_all", "rank_rewarded")
 
 
+def with_score(actions: DataFrame, exploration: float = 0.35) -> DataFrame:
+    """Score actions by prior + mean reward + exploration bonus. ``n`` rewards of
+    an action with mean ``mean`` stand among a user's ``n_logs`` recent logs."""
+    return (actions.withColumn("n", F.coalesce("n", F.lit(0)))
+            .withColumn("n_logs", F.coalesce("n_logs", F.lit(0)))
+            .withColumn("mean_reward", F.coalesce("mean", F.lit(0.0)))
+            .withColumn("bonus", F.sqrt(2.0 * F.log(F.col("n_logs") + 1.0) / (F.col("n") + 1.0)))
+            .withColumn("raw", F.col("prior") + F.col("mean_reward") + exploration * F.col("bonus"))
+            .withColumn("score", round_half_up("raw", 4)))
+
+
 def recommend_actions(actions: DataFrame, priors: DataFrame, ranks: DataFrame, users: DataFrame,
                       k: int = C.RECOMMENDATIONS, exploration: float = 0.35) -> DataFrame:
     """Rank actions by prior + mean reward + exploration bonus; keep k.
@@ -90,14 +102,8 @@ def recommend_actions(actions: DataFrame, priors: DataFrame, ranks: DataFrame, u
     big_n = window.groupBy("user_id").agg(F.count("*").alias("n_logs"))
     stats = (window.where(F.col("reward").isNotNull()).groupBy("user_id", "action")
              .agg(F.count("*").alias("n"), F.avg("reward").alias("mean")))
-    j = (actions.join(users, "user_id", "left_semi").join(priors, ["user_id", "action"], "left")
-         .join(stats, ["user_id", "action"], "left").join(big_n, "user_id", "left")
-         .withColumn("n", F.coalesce("n", F.lit(0)))
-         .withColumn("n_logs", F.coalesce("n_logs", F.lit(0)))
-         .withColumn("mean_reward", F.coalesce("mean", F.lit(0.0)))
-         .withColumn("bonus", F.sqrt(2.0 * F.log(F.col("n_logs") + 1.0) / (F.col("n") + 1.0)))
-         .withColumn("raw", F.col("prior") + F.col("mean_reward") + exploration * F.col("bonus"))
-         .withColumn("score", round_half_up("raw", 4)))
+    j = with_score(actions.join(users, "user_id", "left_semi").join(priors, ["user_id", "action"], "left")
+                   .join(stats, ["user_id", "action"], "left").join(big_n, "user_id", "left"), exploration)
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("action"))
     top = j.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     why = F.format_string("prior %.2f + mean reward %.2f + exploration bonus %.2f",

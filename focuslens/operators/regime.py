@@ -44,7 +44,8 @@ def _daily_by_instant(ev: DataFrame, first_as_of: datetime, n_instants: int, tz:
         F.sum("focus_sum").alias("focus_sum"), F.sum("focus_n").alias("focus_n"))
 
 
-def _regime_from_daily(daily: DataFrame, min_events: int, min_days: int) -> DataFrame:
+def regime_from_daily(daily: DataFrame, min_events: int = 8, min_days: int = 8) -> DataFrame:
+    """Regime of each (user_id, j) from one row per observed local date."""
     w = Window.partitionBy("user_id", "j")
     s = (daily.withColumn("rank", F.row_number().over(w.orderBy("local_date")))
          .withColumn("n", F.count("*").over(w)))
@@ -102,7 +103,7 @@ def regime_series(ev: DataFrame, users: DataFrame, first_as_of: datetime, n_inst
     """Regime of every user at ``first_as_of + j days`` for j < n_instants,
     with column ``j``."""
     daily = _daily_by_instant(ev, first_as_of, n_instants, tz, days)
-    return _fill_users(_regime_from_daily(daily, min_events, min_days), users, n_instants)
+    return _fill_users(regime_from_daily(daily, min_events, min_days), users, n_instants)
 
 
 def detect_regime(ev: DataFrame, users: DataFrame, as_of: datetime, tz: str = C.DEFAULT_TZ,

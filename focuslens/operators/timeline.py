@@ -92,3 +92,16 @@ def with_runs(df: DataFrame, keys: list[str], order: list[str], value: str, buck
            .withColumn("is_start", F.col("prev").isNull() | ~F.col("prev.v").eqNullSafe(F.col(value))))
     running = F.sum(F.col("is_start").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0))
     return out.withColumn("run", F.col("_tl_off") + running).drop("_tl_lag", "_tl_carry", "_tl_off")
+
+
+def with_totals(df: DataFrame, keys: list[str], order: list[str], values: list[str], bucket: Column) -> DataFrame:
+    """Add ``total_<value>`` for each of ``values``: its sum over the key's rows up to
+    and including this one in ``order``. ``bucket`` must be non-decreasing in it."""
+    df = _with_bucket(df, bucket)
+    sums = df.groupBy(*keys, _B).agg(*[F.sum(v).alias(f"_tl_{v}") for v in values])
+    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(*keys, _B, *[F.coalesce(F.sum(f"_tl_{v}").over(before), F.lit(0)).alias(f"_tl_{v}") for v in values])
+    within = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    out = df.join(sums, [*keys, _B]).withColumns(
+        {f"total_{v}": F.col(f"_tl_{v}") + F.coalesce(F.sum(v).over(within), F.lit(0)) for v in values})
+    return out.drop(_B, *[f"_tl_{v}" for v in values])

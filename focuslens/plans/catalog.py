@@ -301,6 +301,12 @@ def estimate_uplift(spark, root):
     return B.estimate_uplift(B.action_space(users, logs), B.ranked_logs(logs), users)
 
 
+def evaluate_recommendations(spark, root, tz: str = TZ, out_base: str | None = None):
+    """Rewards of logs that did what would have been recommended just before, and of the others."""
+    return J.evaluate_recommendations(_logs(spark, root), _ev(spark, root), _users(spark, root),
+                                      out_base or scratch_dir(spark, "evaluation"), tz)
+
+
 # ---- transition graph -----------------------------------------------------------
 
 def _edges(spark, root):

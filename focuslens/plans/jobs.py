@@ -19,6 +19,7 @@ from focuslens.operators import dashboard as D
 from focuslens.operators import features as FT
 from focuslens.operators import graph as G
 from focuslens.operators import insights as I
+from focuslens.operators import replay as RP
 from focuslens.operators import representation as R
 from focuslens.operators import upkeep as U
 from focuslens.operators.regime import detect_regime, regime_details
@@ -101,6 +102,14 @@ def remove_resent_events(ev: DataFrame, embeddings: DataFrame, out_base: str) ->
     return kept
 
 
+def evaluate_recommendations(logs: DataFrame, ev: DataFrame, users: DataFrame, out_base: str,
+                             tz: str = C.DEFAULT_TZ) -> DataFrame:
+    """Replay the recommender over the whole action log and write every judged
+    log. Returns rewards per user, with and without a followed recommendation."""
+    path = write_snapshot(RP.judged_logs(logs, ev, users, tz), out_base, "judged_logs")
+    return RP.followed_rewards(_spark(ev).read.parquet(path), users)
+
+
 def export_user_data(tables: dict[str, DataFrame], out_base: str) -> DataFrame:
     """Write everything stored about each user as JSON lines in a folder per
     user. Returns the exported records."""
