@@ -27,6 +27,9 @@ SEASONAL_LOOKBACK_DAYS = 90
 QUALITY_LOOKBACK_DAYS = 30
 RECENT_CONTEXT_HOURS = 3
 
+# Fewest focus scores that the seasonal regression is fitted on.
+SEASONAL_MIN_SCORES = 10
+
 # Default candidate actions of the recommender.
 DEFAULT_ACTIONS = ("start_deep_work", "short_break", "block_social_app")
 

@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from focuslens import config as C
+from focuslens.operators import backtest as BT
 from focuslens.operators import dashboard as D
 from focuslens.operators import decisions as B
 from focuslens.operators import events as E
@@ -261,6 +262,11 @@ def tomorrow_peak_hours(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
     return FC.tomorrow_peak_hours(seasonal_forecast(spark, root, as_of, tz))
 
 
+def backtest_focus_forecasts(spark, root, tz: str = TZ):
+    """How far the three focus forecasts of each past day were from the scores then given."""
+    return BT.forecast_errors(BT.scored_forecasts(_ev(spark, root), tz))
+
+
 # ---- decisions ----------------------------------------------------------------
 
 def _logs(spark, root):

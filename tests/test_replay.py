@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from focuslens.functions.core import ts_lit
+from focuslens.operators import backtest as BT
 from focuslens.operators import decisions as B
+from focuslens.operators import features as FT
+from focuslens.operators import forecast as FC
 from focuslens.operators import regime as RG
 from focuslens.operators.replay import followed_rewards, judged_logs
 from focuslens.plans import catalog as Q
@@ -35,3 +39,39 @@ def test_recommendations_equal_separate_runs(spark, tables, folder):
     per_user = {r.user_id: r for r in followed_rewards(judged, users).collect()}
     assert len(per_user) == users.count() and sum(r.judged for r in per_user.values()) == len(rows)
     assert sum(r.followed for r in per_user.values()) == sum(r.followed for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_forecasts_equal_separate_runs(spark, tables, folder):
+    ev = Q._ev(spark, str(tables / folder)).where(F.col("user_id") % 5 == 1)
+    forecasts = BT.scored_forecasts(ev)
+    rows = forecasts.collect()
+    slots = {(r.user_id, r.day, r.hour): r for r in rows}
+    scored = ev.where(F.col("focus_score").isNotNull())
+    users = ev.select("user_id").distinct()
+    all_days = sorted({r.day for r in rows})
+    for day in (all_days[0], all_days[len(all_days) // 2], all_days[-1]):
+        date = datetime(1970, 1, 1) + timedelta(days=day)
+        at = date - timedelta(hours=6)
+        parts = [FT.quantile_forecast(FT.feature_frame(ev, at), at).select("user_id", "hour", "p10", "p50", "p90"),
+                 FC.blended_forecast(ev, FT.recent_focus_mean(ev, users, at), at).select("user_id", "hour", "predicted_focus"),
+                 FC.seasonal_forecast(ev, at).select("user_id", "hour", "yhat")]
+        want = {(r.user_id, r.hour): r for r in parts[0].join(parts[1], ["user_id", "hour"]).join(parts[2], ["user_id", "hour"]).collect()}
+        local = F.convert_timezone(F.lit("UTC"), F.lit(Q.TZ), F.col("start_time"))
+        given = scored.where(F.to_date(local) == F.lit(date.date())).select("user_id", F.hour(local).alias("hour")).distinct()
+        expected = {(r.user_id, day, r.hour) for r in given.collect() if (r.user_id, r.hour) in want}
+        assert expected and expected == {slot for slot in slots if slot[1] == day}
+        for user, _, hour in expected:
+            got, row = slots[user, day, hour], want[user, hour]
+            assert (got.p10, got.p50, got.p90, got.blended) == (row.p10, row.p50, row.p90, row.predicted_focus)
+            assert got.seasonal == pytest.approx(row.yhat, abs=1e-8)
+    errors = {(r.user_id, r.model): r for r in BT.forecast_errors(forecasts).collect()}
+    for user in {r.user_id for r in rows}:
+        own = [r for r in rows if r.user_id == user]
+        n = sum(r.n for r in own)
+        for model, column in (("quantile", "p50"), ("blended", "blended"), ("seasonal", "seasonal")):
+            got = errors[user, model]
+            assert got.scores == n
+            assert got.mean_abs_error == pytest.approx(sum(r.n * abs(r.focus_score - r[column]) for r in own) / n, abs=1e-6)
+        share = sum(r.n * (r.p10 <= r.focus_score <= r.p90) for r in own) / n
+        assert errors[user, "quantile"].band_share == pytest.approx(share) and errors[user, "blended"].band_share is None
