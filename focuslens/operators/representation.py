@@ -2,10 +2,9 @@
 k-means, and the quality report of stored predictions.
 
 Vector sums use Spark ML's ``Summarizer`` aggregate, which combines partial
-sums per partition before the shuffle. Vectors are dealt once by account and
-part, where an account holding a large share of all events has many parts, and
-prototypes and centroids are copied for each of them. So no task ever gathers
-all vectors of such an account.
+sums per partition before the shuffle. The vectors of busy accounts, which hold a
+large share of all events, are never shuffled by account: there are few of
+these, so their prototypes and centroids are broadcast to where the vectors are.
 """
 
 from __future__ import annotations
@@ -37,26 +36,17 @@ def lookback_vectors(ev: DataFrame, as_of: datetime, tz: str = C.DEFAULT_TZ,
                                                              "class")
 
 
-def dealt(vectors: DataFrame, least: int = 10_000) -> DataFrame:
-    """Checkpoint vectors, dealt by (user_id, part); ``parts`` is the user's number of parts.
-
-    Users with more than a thousandth of all vectors, and more than ``least``,
-    get parts of about that size. There are fewer than a thousand of them, so
-    their table can be broadcast at any scale.
-    """
-    if "part" in vectors.columns:
+def with_busy(vectors: DataFrame, least: int = 10_000) -> DataFrame:
+    """Checkpoint vectors and add ``busy``: whether their user has more than a
+    thousandth of all vectors, and more than ``least``. Fewer than a thousand users
+    can have so many, so tables of one row for each of them can be broadcast."""
+    if "busy" in vectors.columns:
         return vectors
-    size = max(vectors.count() // 1000, least)
-    busy = (vectors.groupBy("user_id").agg(F.count("*").alias("n")).where(F.col("n") > size)
-            .select("user_id", F.ceil(F.col("n") / size).cast("int").alias("parts")))
-    rows = vectors.join(F.broadcast(busy), "user_id", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("event_id"), F.col("parts")).cast("int"))
-    return checkpointed(rows.repartition("user_id", "part"))
-
-
-def _copied(table: DataFrame) -> DataFrame:
-    """A row per user as one row for each of the user's parts."""
-    return table.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    most = max(vectors.count() // 1000, least)
+    busy = (vectors.groupBy("user_id").agg(F.count("*").alias("n")).where(F.col("n") > most)
+            .select("user_id", F.lit(True).alias("busy")))
+    rows = vectors.join(F.broadcast(busy), "user_id", "left")
+    return checkpointed(rows.withColumn("busy", F.coalesce("busy", F.lit(False))))
 
 
 def _vector_sum(vec: str) -> F.Column:
@@ -86,9 +76,9 @@ def prototype_classify(vectors: DataFrame, protos: DataFrame,
                        threshold: float = C.PROTOTYPE_THRESHOLD) -> DataFrame:
     """Softmax over the dot products with the user's prototypes; argmax in
     class order on 9-place values; keyword fallback below ``threshold``."""
-    vectors = dealt(vectors)
-    parts = vectors.select("user_id", "parts").distinct()
-    j = vectors.drop("parts").join(_copied(_prototype_rows(protos).join(parts, "user_id")), ["user_id", "part"])
+    vectors, rows = with_busy(vectors), _prototype_rows(protos)
+    few = rows.join(vectors.where("busy").select("user_id").distinct(), "user_id", "left_semi")
+    j = vectors.where("not busy").join(rows, "user_id").unionByName(vectors.where("busy").join(F.broadcast(few), "user_id"))
     for i in range(3):
         j = j.withColumn(f"s{i}", dot(F.col("vec"), F.col(f"proto_{i}")))
     m = F.greatest("s0", "s1", "s2")
@@ -111,34 +101,29 @@ def prototype_classify(vectors: DataFrame, protos: DataFrame,
         unsure.alias("used_fallback"))
 
 
-def spherical_kmeans(vectors: DataFrame, k: int = C.KMEANS_K, steps: int = C.KMEANS_STEPS) -> DataFrame:
-    """Cosine k-means per user with the first k vectors (by start_time,
-    event_id) as seeds; returns the assignment of the last step, made before
-    that step's centroid update.
+def _clusters(vectors: DataFrame, sent: Callable[[DataFrame], DataFrame], k: int, steps: int) -> DataFrame:
+    """The assignments of the last step; ``sent`` marks how a step's centroids reach the vectors.
 
-    Each step joins the dealt vectors to a copy of their user's centroid row and
-    sums the members per (user, cluster) with a partial aggregate, then
-    gathers each user's at most k sums.  The old centroids travel along the
-    aggregates, so each step's centroid table depends on the previous one
-    only once and the whole iteration is one linear plan.
+    Each step joins the vectors to their user's centroid row and sums the
+    members per (user, cluster) with a partial aggregate, then gathers each
+    user's at most k sums.  The old centroids travel along the aggregates, so
+    each step's centroid table depends on the previous one only once and the
+    whole iteration is one linear plan.
     """
-    vectors = dealt(vectors)
     w = Window.partitionBy("user_id").orderBy("start_time", "event_id")
     seeds = (vectors.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)
-             .select("user_id", "parts", (F.col("rn") - 1).cast("int").alias("cluster"), F.col("vec").alias("c")))
-    table = seeds.groupBy("user_id", "parts").agg(F.sort_array(F.collect_list(F.struct("cluster", "c"))).alias("cs"))
+             .select("user_id", (F.col("rn") - 1).cast("int").alias("cluster"), F.col("vec").alias("c")))
+    table = seeds.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("cluster", "c"))).alias("cs"))
     assigned = None
     for step in range(steps):
-        a = (vectors.select("event_id", "user_id", "part", "parts", "vec").join(_copied(table), ["user_id", "part"])
+        a = (vectors.select("event_id", "user_id", "vec").join(sent(table), "user_id")
              .withColumn("d", F.transform("cs", lambda x: F.round(dot(F.col("vec"), x["c"]), 9))))
         assigned = a.withColumn("cluster_id", (F.array_position("d", F.array_max("d")) - 1).cast("int"))
         if step == steps - 1:
             break
-        # Member sums per (user, cluster), partially aggregated; the old
-        # centroids ride along so the next table depends on this one once.
-        sums = (assigned.groupBy("user_id", "parts", "cluster_id")
+        sums = (assigned.groupBy("user_id", "cluster_id")
                 .agg(F.any_value("cs").alias("cs"), _vector_sum("vec").alias("s")))
-        per_user = sums.groupBy("user_id", "parts").agg(
+        per_user = sums.groupBy("user_id").agg(
             F.any_value("cs").alias("cs"),
             F.map_from_entries(F.collect_list(F.struct("cluster_id", "s"))).alias("m"))
 
@@ -149,10 +134,20 @@ def spherical_kmeans(vectors: DataFrame, k: int = C.KMEANS_K, steps: int = C.KME
             return F.struct(x["cluster"].alias("cluster"),
                             F.when(part.isNotNull(), unit).otherwise(x["c"]).alias("c"))
 
-        table = per_user.select("user_id", "parts", F.transform("cs", update).alias("cs"))
+        table = per_user.select("user_id", F.transform("cs", update).alias("cs"))
     return assigned.select("event_id", "user_id", "cluster_id")
 
 
+def spherical_kmeans(vectors: DataFrame, k: int = C.KMEANS_K, steps: int = C.KMEANS_STEPS) -> DataFrame:
+    """Cosine k-means per user with the first k vectors (by start_time,
+    event_id) as seeds; returns the assignment of the last step, made before
+    that step's centroid update."""
+    vectors = with_busy(vectors)
+    found = _clusters(vectors.where("not busy"), lambda table: table, k, steps)
+    busy = vectors.where("busy")
+    return found if busy.isEmpty() else found.unionByName(_clusters(busy, F.broadcast, k, steps))
+
+
 def representation(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Prototype classification and cluster ids of lookback vectors."""
     protos = class_prototypes(vectors)

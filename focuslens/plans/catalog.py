@@ -389,7 +389,7 @@ def class_prototypes(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
 
 def prototype_classify(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
     """Softmax prototype classification with keyword fallback."""
-    v = R.dealt(_vectors(spark, root, as_of, tz))
+    v = R.with_busy(_vectors(spark, root, as_of, tz))
     out = R.prototype_classify(v, R.class_prototypes(v))
     return out.select("event_id", "user_id", "predicted_class",
                       round_half_up("raw_confidence", 4).alias("confidence"), "used_fallback")
@@ -409,7 +409,7 @@ def refresh_embeddings(spark, root, as_of: datetime = AS_OF, tz: str = TZ, out_b
 
 def representation_summary(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
     """Per user: events processed, fallbacks, class counts and mean confidence."""
-    v = R.dealt(_vectors(spark, root, as_of, tz))
+    v = R.with_busy(_vectors(spark, root, as_of, tz))
     return R.representation_summary(R.prototype_classify(v, R.class_prototypes(v)), _users(spark, root))
 
 

@@ -62,7 +62,7 @@ def refresh_embeddings(ev: DataFrame, existing: DataFrame, users: DataFrame, as_
     """Two-hourly: embed, classify and cluster lookback events and upsert
     them into the embedding table.  Writes a summary per user beside it.
     Returns (merged table, summary)."""
-    vectors = R.dealt(R.lookback_vectors(ev, as_of, tz))
+    vectors = R.with_busy(R.lookback_vectors(ev, as_of, tz))
     classified, clusters = R.representation(vectors)
     classified = checkpointed(classified)
     rows = R.embedding_rows(classified, clusters)

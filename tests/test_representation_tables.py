@@ -61,3 +61,14 @@ def test_prototypes_and_classification(spark, tables, folder):
             assert (r.predicted_class, r.used_fallback) == (cls, fb), eid
             half_up = float(Decimal(repr(float(conf))).quantize(Decimal("0.0001"), ROUND_HALF_UP))
             assert abs(r.confidence - half_up) < 1e-9, eid
+
+
+def test_busy_accounts_get_the_same_results(spark, tables):
+    vectors = Q._vectors(spark, str(tables / "sf0.001"), Q.AS_OF, Q.TZ)
+    found = []
+    for least in (10_000, 5):
+        v = R.with_busy(vectors, least)
+        assert v.where("busy").isEmpty() == (least > 5)
+        found.append((sorted(R.spherical_kmeans(v).collect()), sorted(
+            R.prototype_classify(v, R.class_prototypes(v)).select("event_id", "predicted_class", "used_fallback").collect())))
+    assert found[0] == found[1]
