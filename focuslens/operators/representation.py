@@ -143,7 +143,9 @@ def spherical_kmeans(vectors: DataFrame, k: int = C.KMEANS_K, steps: int = C.KME
     event_id) as seeds; returns the assignment of the last step, made before
     that step's centroid update."""
     vectors = with_busy(vectors)
-    found = _clusters(vectors.where("not busy"), lambda table: table, k, steps)
+    # One shuffle serves all steps. Its number of tasks is given, as their work is far larger than their bytes.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = _clusters(vectors.where("not busy").repartition(tasks, "user_id"), lambda table: table, k, steps)
     busy = vectors.where("busy")
     return found if busy.isEmpty() else found.unionByName(_clusters(busy, F.broadcast, k, steps))
 
