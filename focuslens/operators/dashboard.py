@@ -1,10 +1,12 @@
 """Dashboard aggregates: today, streak, weekly trend, heatmap, rollups.
 
-Every operator takes the raw event table, the ``users`` frame (one row per
-account, so accounts without events still get a row) where the result has
-one row per user, the reporting instant ``as_of`` (UTC) and the zone ``tz``.
-Scans are bounded on the raw UTC ``start_time`` so the bounds reach Parquet;
-local dates are then derived from the surviving rows only.
+``today_events`` and ``week_events`` cut a slice out of the raw event table for
+the reporting instant ``as_of`` (UTC) and the zone ``tz``. Their scans are bounded
+on the raw UTC ``start_time`` so the bounds reach Parquet; local dates are then
+derived from the surviving rows only. The operators over a day or a week take
+such a slice, so that several can share one, and the ``users`` frame (one row per
+account, so accounts without events still get a row) where the result has one row
+per user.
 """
 
 from __future__ import annotations
@@ -34,18 +36,18 @@ def week_events(ev: DataFrame, as_of: datetime, tz: str) -> DataFrame:
     return out.where(F.col("local_date") >= F.lit(first))
 
 
-def deep_work_today(ev: DataFrame, users: DataFrame, as_of: datetime, tz: str = C.DEFAULT_TZ) -> DataFrame:
+def deep_work_today(today: DataFrame, users: DataFrame) -> DataFrame:
     """Minutes today of events whose type mentions deep work."""
-    per_user = (today_events(ev, as_of, tz)
+    per_user = (today
                 .where(K.type_matches(F.col("event_type"), C.DEEP_WORK_TOKENS))
                 .groupBy("user_id").agg(F.sum("duration_minutes").alias("m")))
     return (users.join(per_user, "user_id", "left")
             .select("user_id", F.coalesce("m", F.lit(0)).cast("bigint").alias("deep_work_minutes")))
 
 
-def best_focus_hour(ev: DataFrame, users: DataFrame, as_of: datetime, tz: str = C.DEFAULT_TZ) -> DataFrame:
+def best_focus_hour(today: DataFrame, users: DataFrame) -> DataFrame:
     """Today's local hour with the highest mean focus, as 'HH:00'; ties → earliest."""
-    hourly = (today_events(ev, as_of, tz).where(F.col("focus_score").isNotNull())
+    hourly = (today.where(F.col("focus_score").isNotNull())
               .groupBy("user_id", "hour").agg(F.avg("focus_score").alias("m")))
     best = hourly.groupBy("user_id").agg(
         F.max_by("hour", F.struct(F.col("m"), -F.col("hour"))).alias("h"))
@@ -84,10 +86,10 @@ def _week_dates(users: DataFrame, as_of: datetime, tz: str) -> DataFrame:
     return users.select("user_id", F.explode(F.sequence(F.lit(first), F.lit(today))).alias("local_date"))
 
 
-def weekly_trend(ev: DataFrame, users: DataFrame, as_of: datetime, tz: str = C.DEFAULT_TZ) -> DataFrame:
+def weekly_trend(week: DataFrame, users: DataFrame, as_of: datetime, tz: str = C.DEFAULT_TZ) -> DataFrame:
     """Per user and each of the week's seven dates: mean focus (2 places) and
     minutes of events whose type names focused study work; empty days kept."""
-    daily = (week_events(ev, as_of, tz)
+    daily = (week
              .where(K.type_matches(F.col("event_type"), C.FOCUSED_WORK_TOKENS))
              .groupBy("user_id", "local_date")
              .agg(F.avg("focus_score").alias("f"), F.sum("duration_minutes").alias("m")))
@@ -96,10 +98,10 @@ def weekly_trend(ev: DataFrame, users: DataFrame, as_of: datetime, tz: str = C.D
                     F.coalesce("m", F.lit(0)).cast("bigint").alias("total_minutes")))
 
 
-def focus_heatmap(ev: DataFrame, users: DataFrame, as_of: datetime, tz: str = C.DEFAULT_TZ) -> DataFrame:
+def focus_heatmap(week: DataFrame, users: DataFrame, as_of: datetime, tz: str = C.DEFAULT_TZ) -> DataFrame:
     """Dense 7×24 grid of mean focus (2 places) per day index and local hour."""
     first, _, _ = week_bounds(as_of, tz)
-    cells = (week_events(ev, as_of, tz).where(F.col("focus_score").isNotNull())
+    cells = (week.where(F.col("focus_score").isNotNull())
              .withColumn("day_index", F.datediff(F.col("local_date"), F.lit(first)))
              .groupBy("user_id", "day_index", "hour").agg(F.avg("focus_score").alias("f")))
     grid = (users.select("user_id", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("day_index"))
@@ -141,9 +143,9 @@ def best_focus_window(profile: DataFrame) -> DataFrame:
                        F.col("b.window_score").alias("window_score"))
 
 
-def class_totals(ev: DataFrame, users: DataFrame, as_of: datetime, tz: str = C.DEFAULT_TZ) -> DataFrame:
+def class_totals(week: DataFrame, users: DataFrame) -> DataFrame:
     """Week minutes per class; all three classes present for every user."""
-    sums = week_events(ev, as_of, tz).groupBy("user_id", "class").agg(F.sum("duration_minutes").alias("m"))
+    sums = week.groupBy("user_id", "class").agg(F.sum("duration_minutes").alias("m"))
     grid = users.select("user_id", F.explode(F.array(*[F.lit(c) for c in C.CLASSES])).alias("class"))
     return (grid.join(sums, ["user_id", "class"], "left")
             .select("user_id", "class", F.coalesce("m", F.lit(0)).cast("bigint").alias("minutes")))
@@ -164,10 +166,10 @@ def week_shares(totals: DataFrame) -> DataFrame:
                     pct("productive").alias("productive_pct"), pct("waste").alias("waste_pct"))
 
 
-def today_analysis(ev: DataFrame, users: DataFrame, as_of: datetime, tz: str = C.DEFAULT_TZ) -> DataFrame:
-    t = today_events(ev, as_of, tz)
+def today_analysis(today: DataFrame, users: DataFrame) -> DataFrame:
+    """Today's minutes per class and mean focus (2 places)."""
     s = lambda c: F.sum(F.when(F.col("class") == c, F.col("duration_minutes")).otherwise(F.lit(0)))
-    agg = t.groupBy("user_id").agg(s("Productive").alias("p"), s("Neutral").alias("n"), s("Waste").alias("w"),
+    agg = today.groupBy("user_id").agg(s("Productive").alias("p"), s("Neutral").alias("n"), s("Waste").alias("w"),
                                    F.avg("focus_score").alias("f"))
     z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
     return users.join(agg, "user_id", "left").select(
@@ -175,12 +177,15 @@ def today_analysis(ev: DataFrame, users: DataFrame, as_of: datetime, tz: str = C
         z("w").alias("waste_minutes"), round_half_up("f", 2).alias("avg_focus"))
 
 
-def activity_rollup(ev: DataFrame, as_of: datetime, tz: str = C.DEFAULT_TZ) -> DataFrame:
-    """Week minutes, sessions and last local start per (label, app, class)."""
-    w = week_events(ev, as_of, tz)
-    return (w.withColumn("label", T.rollup_label(F.col("event_type"), F.col("meta"), F.col("metadata")))
-            .withColumn("app", T.rollup_app(F.col("meta"), F.col("metadata")))
-            .groupBy("user_id", "label", "app", "class")
+def with_activity(events: DataFrame) -> DataFrame:
+    """Add the ``label`` and ``app`` that the rollup groups by."""
+    return events.withColumns({"label": T.rollup_label(F.col("event_type"), F.col("meta"), F.col("metadata")),
+                               "app": T.rollup_app(F.col("meta"), F.col("metadata"))})
+
+
+def activity_rollup(week: DataFrame) -> DataFrame:
+    """Minutes, sessions and last local start per (label, app, class)."""
+    return (week.groupBy("user_id", "label", "app", "class")
             .agg(F.sum("duration_minutes").cast("bigint").alias("minutes"),
                  F.count("*").cast("bigint").alias("sessions"),
                  F.max("local_time").alias("last_seen")))

@@ -92,12 +92,12 @@ def hash_embed(spark, root):
 
 def deep_work_today(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
     """Minutes of deep work each user logged today."""
-    return D.deep_work_today(_ev(spark, root), _users(spark, root), as_of, tz)
+    return D.deep_work_today(D.today_events(_ev(spark, root), as_of, tz), _users(spark, root))
 
 
 def best_focus_hour(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
     """Each user's local hour of today with the highest mean focus."""
-    return D.best_focus_hour(_ev(spark, root), _users(spark, root), as_of, tz)
+    return D.best_focus_hour(D.today_events(_ev(spark, root), as_of, tz), _users(spark, root))
 
 
 def deep_work_days(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
@@ -112,12 +112,12 @@ def deep_work_streak(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
 
 def weekly_trend(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
     """Daily focus and minutes of focused study work over the week, empty days kept."""
-    return D.weekly_trend(_ev(spark, root), _users(spark, root), as_of, tz)
+    return D.weekly_trend(D.week_events(_ev(spark, root), as_of, tz), _users(spark, root), as_of, tz)
 
 
 def focus_heatmap(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
     """Mean focus per day of the week and local hour: a dense 7×24 grid per user."""
-    return D.focus_heatmap(_ev(spark, root), _users(spark, root), as_of, tz)
+    return D.focus_heatmap(D.week_events(_ev(spark, root), as_of, tz), _users(spark, root), as_of, tz)
 
 
 def heatmap_coverage(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
@@ -137,7 +137,7 @@ def best_focus_window(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
 
 def class_totals(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
     """Week minutes per activity class, all three classes per user."""
-    return D.class_totals(_ev(spark, root), _users(spark, root), as_of, tz)
+    return D.class_totals(D.week_events(_ev(spark, root), as_of, tz), _users(spark, root))
 
 
 def week_shares(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
@@ -147,12 +147,12 @@ def week_shares(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
 
 def today_analysis(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
     """Today's minutes per class and mean focus."""
-    return D.today_analysis(_ev(spark, root), _users(spark, root), as_of, tz)
+    return D.today_analysis(D.today_events(_ev(spark, root), as_of, tz), _users(spark, root))
 
 
 def activity_rollup(spark, root, as_of: datetime = AS_OF, tz: str = TZ):
     """Week minutes, sessions and last-seen time per activity (label, app, class)."""
-    return D.activity_rollup(_ev(spark, root), as_of, tz)
+    return D.activity_rollup(D.with_activity(D.week_events(_ev(spark, root), as_of, tz)))
 
 
 def top_activities(spark, root, as_of: datetime = AS_OF, tz: str = TZ):

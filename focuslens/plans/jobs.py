@@ -24,7 +24,7 @@ from focuslens.operators import representation as R
 from focuslens.operators import upkeep as U
 from focuslens.operators.regime import detect_regime, regime_details
 from focuslens.operators.sessions import sessionize
-from focuslens.session import checkpointed
+from focuslens.session import checkpointed, written
 from focuslens.sources import ingest as IN
 from focuslens.sources.snapshots import (assign_ids, merge_embeddings, merge_regime_snapshots, next_id_at,
                                          replace_edges, write_snapshot)
@@ -203,21 +203,25 @@ def user_dashboard(ev: DataFrame, users: DataFrame, responses: DataFrame, as_of:
                    tz: str = C.DEFAULT_TZ) -> DataFrame:
     """One row per user with the whole dashboard as nested columns and a
     JSON document.  Every nested list is bounded (7 days, 7×24 cells, 40
-    activities, 24 hours), so the per-user collects stay small.  Each part
-    reads only its own time slice of the events (pushed down to the scan),
-    which is cheaper than caching the whole table."""
-    today = D.deep_work_today(ev, users, as_of, tz).join(D.best_focus_hour(ev, users, as_of, tz), "user_id") \
-        .join(D.today_analysis(ev, users, as_of, tz), "user_id")
+    activities, 24 hours), so the per-user collects stay small.  The week's
+    events are read and classified once, and written as a narrow table from
+    which all parts over the day and the week are derived."""
+    week = written(D.with_activity(D.week_events(ev, as_of, tz)).select(
+        "user_id", "event_type", "duration_minutes", "focus_score", "class", "local_time", "local_date", "hour", "label",
+        "app"), "week-events")
+    day = week.where(F.col("local_date") == F.lit(local_today(as_of, tz)))
+    today = D.deep_work_today(day, users).join(D.best_focus_hour(day, users), "user_id").join(
+        D.today_analysis(day, users), "user_id")
     streak = D.deep_work_streak(ev, users, as_of, tz)
-    trend = D.weekly_trend(ev, users, as_of, tz).groupBy("user_id").agg(
+    trend = D.weekly_trend(week, users, as_of, tz).groupBy("user_id").agg(
         F.sort_array(F.collect_list(F.struct("local_date", "avg_focus", "total_minutes"))).alias("weekly_trend"))
-    heat = D.focus_heatmap(ev, users, as_of, tz)
+    heat = D.focus_heatmap(week, users, as_of, tz)
     grid = (heat.groupBy("user_id", "day_index").agg(F.sort_array(F.collect_list(F.struct("hour", "avg_focus"))).alias("h"))
             .groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("day_index", F.transform("h", lambda x: x["avg_focus"]).alias("cells")))).alias("d"))
             .select("user_id", F.transform("d", lambda x: x["cells"]).alias("heatmap")))
-    totals = D.class_totals(ev, users, as_of, tz)
+    totals = D.class_totals(week, users)
     totals_doc = totals.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("class", "minutes"))).alias("class_totals"))
-    top = D.top_activities(D.activity_rollup(ev, as_of, tz))
+    top = D.top_activities(D.activity_rollup(week))
     top_doc = top.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("rank", "label", "app", "class", "minutes", "sessions"))).alias("top_activities"))
     drivers = D.top_drivers(top, users)
     shares = D.week_shares(totals)
