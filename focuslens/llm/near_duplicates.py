@@ -174,15 +174,16 @@ def distinct_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     One row of each group stays: that of the smallest doc_id, and of rows that
     repeat it only one. Rows without a doc_id stay.
     """
+    columns = ["`" + name.replace("`", "``") + "`" for name in docs.columns]
     groups = near_duplicates(docs, percent).where("doc_id is not null").groupBy("doc_id").agg(
         F.min("kept").alias("kept"), F.count("*").alias("rows"))
     dropped = groups.where("not kept").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(dropped, "doc_id", "left_anti").select(*columns)
     repeated = groups.where("kept and rows > 1").select("doc_id")
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(*columns).unionByName(once)
 
 
 def _between_components(members: DataFrame, found: DataFrame, firsts: DataFrame, sets: DataFrame,

@@ -7,6 +7,9 @@ binomial test shows that all its rules together reject few good documents. Sets
 are tested in fixed orders, each set rejecting what the one before it rejects and
 more, from the most lenient on up to the first failure. So the error probability
 is shared among the strata and orders only, not among cutoffs or rules.
+
+The limit covers the rules with chosen cutoffs, on documents that pass the base
+rules. What the base rules reject comes on top and is not limited.
 """
 
 from __future__ import annotations
@@ -16,7 +19,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from focuslens.llm.filters import where_computed
 from focuslens.session import written
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -154,5 +156,6 @@ def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns included, that pass the rules."""
-    cutoffs = written(select_cutoffs(written(_measured(docs), "measures"), labels), "cutoffs")
-    return where_computed(judge(_measured(docs, F.struct("*").alias("row")), cutoffs), "kept").select("row.*")
+    measured = written(_measured(docs, F.struct("*").alias("row")), "measures")
+    cutoffs = written(select_cutoffs(measured, labels), "cutoffs")
+    return judge(measured, cutoffs).where("kept").select("row.*")

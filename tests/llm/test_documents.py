@@ -54,6 +54,34 @@ def test_near_duplicates_link_small_changes_and_copies(docs, none):
     assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 1, 2, 3, 4, 5, 8, 10]
 
 
+def test_filters_keep_columns_of_any_name(spark, docs):
+    odd = docs.withColumnsRenamed({"kept": "a.b", "score": "row `x`"})
+    few = spark.createDataFrame([(7, 1, 0)], LABELS)
+    for left in (distinct_documents(odd), good_documents(odd, few), civil_documents(odd, few)):
+        assert left.columns == odd.columns and {tuple(r)[3:] for r in left.collect()} == {("x", "y")}
+
+
+def test_links_equal_those_of_all_pairs(spark):
+    rng = random.Random(8)
+    bases = [[f"w{rng.randrange(900)}" for _ in range(150)] for _ in range(12)]
+    rows = []
+    for i in range(240):
+        words = list(bases[i % 12])
+        for _ in range(rng.randrange(9)):
+            words[rng.randrange(150)] = f"x{rng.randrange(900)}"
+        rows.append((i, " ".join(words)))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(146)} for _, t in rows]
+    group = list(range(240))
+    for a in range(240):
+        for b in range(a):
+            shared = len(sets[a] & sets[b])
+            if 100 * shared >= 75 * (len(sets[a]) + len(sets[b]) - shared) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in range(240)}
+
+
 def test_token_files_round_trip(docs, none):
     tokenizer = Tokenizer.from_file(BPE)
     files = write_token_files(docs, BPE)
