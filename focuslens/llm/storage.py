@@ -10,8 +10,13 @@ from contextlib import contextmanager
 import pyarrow.fs as pafs
 
 
+def storage_uri(uri: str) -> str:
+    """The address as Arrow writes it; Spark names the same stores s3a or s3n."""
+    return re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "file:///", uri))
+
+
 def _located(uri: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri))
+    return pafs.FileSystem.from_uri(storage_uri(uri))
 
 
 @contextmanager

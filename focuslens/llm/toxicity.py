@@ -3,7 +3,8 @@
 Besides a weight per term the model learns how pairs of terms act together, so
 an insult may count for more next to the people it is aimed at. Terms are the
 text's words and their first four and five letters, which catch the inflected
-forms of a stem. Terms that tell nothing about the label are dropped first.
+forms of a stem. Terms that tell nothing about the label are dropped first, so a
+pair is learnt only where each of its terms alone tells a little.
 """
 
 from __future__ import annotations
