@@ -90,6 +90,26 @@ def _pick(values, rule: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v).cast("string") for v in values]), rule + 1)
 
 
+def _title_rule(title: Column, lower: Column) -> Column:
+    """Number of the first rule that fires on a title (0 = no activity)."""
+    youtube = lower.contains("youtube")
+    return (F.when(title.isNull() | (title == ""), F.lit(0))
+            .when(contains_any(lower, C.EDITOR_WORDS), F.lit(1))
+            .when(contains_any(lower, C.ALGORITHM_SITE_WORDS), F.lit(2))
+            .when(contains_any(lower, C.STUDY_DOC_WORDS), F.lit(3))
+            .when(youtube & contains_any(lower, C.LEARNING_WORDS), F.lit(4))
+            .when(youtube, F.lit(5))
+            .when(contains_any(lower, C.WASTE_WORDS), F.lit(6))
+            .otherwise(F.lit(7)))
+
+
+def with_title_type(df: DataFrame, title: str = "window_title", out: str = "atype") -> DataFrame:
+    """Add only the activity type that ``with_title_category`` gives."""
+    lt, rule = f"_{out}_lt", f"_{out}_rule"
+    df = df.withColumn(lt, F.lower(F.col(title))).withColumn(rule, _title_rule(F.col(title), F.col(lt)))
+    return df.withColumn(out, _pick(_RULE_TYPE, F.col(rule))).drop(lt, rule)
+
+
 def with_title_category(df: DataFrame, title: str = "window_title", out: str = "cat") -> DataFrame:
     """Add struct ``out`` (event_type, classification, platform, context,
     trigger, app) by the poller's first-match rules on ``title``; null for a
@@ -102,16 +122,7 @@ def with_title_category(df: DataFrame, title: str = "window_title", out: str = "
     lt, rule, trig = f"_{out}_lt", f"_{out}_rule", f"_{out}_trigger"
     df = df.withColumn(lt, F.lower(F.col(title)))
     t = F.col(lt)
-    youtube = t.contains("youtube")
-    number = (F.when(F.col(title).isNull() | (F.col(title) == ""), F.lit(0))
-              .when(contains_any(t, C.EDITOR_WORDS), F.lit(1))
-              .when(contains_any(t, C.ALGORITHM_SITE_WORDS), F.lit(2))
-              .when(contains_any(t, C.STUDY_DOC_WORDS), F.lit(3))
-              .when(youtube & contains_any(t, C.LEARNING_WORDS), F.lit(4))
-              .when(youtube, F.lit(5))
-              .when(contains_any(t, C.WASTE_WORDS), F.lit(6))
-              .otherwise(F.lit(7)))
-    df = df.withColumn(rule, number)
+    df = df.withColumn(rule, _title_rule(F.col(title), t))
     r = F.col(rule)
     df = df.withColumn(trig, F.when(r == 4, first_word_present(t, C.LEARNING_WORDS))
                        .when(r == 6, first_word_present(t, C.WASTE_WORDS)))

@@ -7,9 +7,8 @@ activity, whose ts is the session's ``emitted_at``; its duration is its
 sample count.  Runs shorter than the minimum are dropped without merging
 their neighbours, and a user's last run, never ended, is not emitted.
 
-The run boundaries come from the bucketed neighbour and running-count
-helpers, so one busy account is spread over many tasks; the per-run
-aggregate is keyed by (user, run) and is spread out the same way.
+Runs are found within each hour of a user first, so one busy account is
+spread over many tasks; then those at the edges of the hours are joined.
 """
 
 from __future__ import annotations
@@ -18,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from focuslens import config as C
-from focuslens.functions.classify import extract_app, with_title_category
-from focuslens.operators.timeline import drop_bucket, partition_by_bucket, time_bucket, with_runs
-from focuslens.session import checkpointed
+from focuslens.functions.classify import extract_app, with_title_category, with_title_type
+from focuslens.operators.timeline import bucket_runs, joined_runs, partition_by_bucket, time_bucket
+from focuslens.session import written
 
 SESSION_COLUMNS = ["user_id", "event_type", "start_time", "emitted_at", "duration_minutes", "metadata"]
 
@@ -49,7 +48,7 @@ def session_metadata(cat: F.Column, title: F.Column) -> F.Column:
 
 
 def label_samples(samples: DataFrame, bucket_minutes: int = 60) -> DataFrame:
-    """Deduplicated samples with their categorisation (null = no activity).
+    """Deduplicated samples with their activity type (null = no activity).
 
     Copies of a sample share user and ts, so after one hash partitioning by
     (user, hour bucket) they meet in the same partition: the deduplication
@@ -57,29 +56,23 @@ def label_samples(samples: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     """
     parted = partition_by_bucket(samples.select("user_id", "sample_id", "ts", "window_title"), ["user_id"],
                                  time_bucket("ts", bucket_minutes))
-    dedup = parted.dropDuplicates(["user_id", "_tl_bucket", "sample_id"])
-    return with_title_category(dedup).withColumn("atype", F.col("cat.event_type"))
+    return with_title_type(parted.dropDuplicates(["user_id", "_tl_bucket", "sample_id"]))
 
 
 def sessionize(samples: DataFrame, min_samples: int = C.MIN_SESSION_SAMPLES, materialize: bool = True,
                bucket_minutes: int = 60) -> DataFrame:
     """Sessions of every user from raw samples (see module notes).
 
-    The labelled samples are shuffled once by (user, hour bucket) and read
-    by both passes of the run numbering; the per-run table feeds the
-    next-run join, so with ``materialize`` it is checkpointed once.
+    The samples are shuffled once by (user, hour bucket).  The runs of each
+    bucket are read twice, so with ``materialize`` they are written once.
+    Only the first title of a session is categorised in full.
     """
-    s = label_samples(samples, bucket_minutes)
-    s = drop_bucket(with_runs(s, ["user_id"], ["ts", "sample_id"], "atype", time_bucket("ts", bucket_minutes)))
-    runs = s.groupBy("user_id", "run").agg(
-        F.count("*").alias("n"),
-        F.min_by(F.struct("ts", "window_title", "cat"), F.struct("ts", "sample_id")).alias("first"))
-    if materialize:
-        runs = checkpointed(runs)
-    nxt = runs.select("user_id", (F.col("run") - 1).alias("run"), F.col("first.ts").alias("emitted_at"))
-    done = (runs.where(F.col("first.cat").isNotNull() & (F.col("n") >= min_samples))
-            .join(nxt, ["user_id", "run"], "inner"))
-    return done.select("user_id", F.col("first.cat.event_type").alias("event_type"),
-                       F.col("first.ts").alias("start_time"), "emitted_at",
-                       F.col("n").cast("int").alias("duration_minutes"),
-                       session_metadata(F.col("first.cat"), F.col("first.window_title")).alias("metadata"))
+    timeline = ["user_id"], ["ts", "sample_id"], "atype", "ts"
+    parts = bucket_runs(label_samples(samples, bucket_minutes).withColumn("n", F.lit(1).cast("long")), *timeline,
+                        time_bucket("ts", bucket_minutes))
+    runs = joined_runs(written(parts, "bucket-runs") if materialize else parts, *timeline)
+    done = runs.where(F.col("atype").isNotNull() & F.col("ended_at").isNotNull() & (F.col("n") >= min_samples))
+    return with_title_category(done).select(
+        "user_id", F.col("atype").alias("event_type"), F.col("ts").alias("start_time"),
+        F.col("ended_at").alias("emitted_at"), F.col("n").cast("int").alias("duration_minutes"),
+        session_metadata(F.col("cat"), F.col("window_title")).alias("metadata"))

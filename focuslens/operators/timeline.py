@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _B = "_tl_bucket"
+# Rows that one task of a partitioned timeline sorts, on average.
+ROWS_PER_TASK = 250_000
 
 
 def _with_bucket(df: DataFrame, bucket: Column) -> DataFrame:
@@ -21,9 +23,11 @@ def _with_bucket(df: DataFrame, bucket: Column) -> DataFrame:
 
 def partition_by_bucket(df: DataFrame, keys: list[str], bucket: Column) -> DataFrame:
     """Add the bucket column and hash-partition by (keys, bucket) once, so the
-    bucket summaries, the windows and any grouping that includes these
-    columns reuse that partitioning instead of shuffling again."""
-    return _with_bucket(df, bucket).repartition(*keys, _B)
+    windows and any grouping that includes these columns reuse that partitioning
+    instead of shuffling again.  The number of partitions follows the number of
+    rows, which keeps the memory of each task the same however large the table."""
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // ROWS_PER_TASK + 1)
+    return _with_bucket(df, bucket).repartition(tasks, *keys, _B)
 
 
 def time_bucket(ts: str, minutes: int = 60) -> Column:
@@ -61,37 +65,54 @@ def drop_bucket(df: DataFrame) -> DataFrame:
     return df.drop(_B)
 
 
-def with_runs(df: DataFrame, keys: list[str], order: list[str], value: str, bucket: Column) -> DataFrame:
-    """Add ``prev`` (struct of the previous row's ``value``, null on a key's
-    first row), ``is_start`` (value differs from the previous row's, nulls
-    equal) and ``run`` (1-based number of the run of equal values).
+def _merged(df: DataFrame, by: list[str], order: list[str], value: str, start: str) -> DataFrame:
+    """The first row of each run of equal ``value`` along ``order`` within ``by``.
 
-    Both passes read the same (keys, bucket) partitioning: the first finds,
-    per bucket, its first and last value and its internal changes; a small
-    window over buckets turns those into carries and run offsets; the
-    second pass adds them to in-bucket lags and running counts.
+    Each row stands for a stretch of ``n`` samples up to ``last``; one with an
+    ``ended_at`` is complete, so the next row begins a run whatever its value.
+    The first rows get the ``n``, ``last`` and ``ended_at`` of their run, and
+    ``_tl_opens``, whether no row stands before it.
     """
-    df = _with_bucket(df, bucket)
-    w = Window.partitionBy(*keys, _B).orderBy(*order)
-    row = F.struct(F.col(value).alias("v"))
-    order_key = F.struct(*[F.col(c) for c in order])
-    lagged = df.withColumn("_tl_lag", F.lag(row).over(w))
-    change = F.col("_tl_lag").isNotNull() & ~F.col("_tl_lag.v").eqNullSafe(F.col(value))
-    stats = lagged.groupBy(*keys, _B).agg(
-        F.min_by(row, order_key).alias("_tl_first"), F.max_by(row, order_key).alias("_tl_last"),
-        F.sum(change.cast("long")).alias("_tl_inner"))
-    wb = Window.partitionBy(*keys).orderBy(_B)
-    opens = F.col("_tl_carry").isNull() | ~F.col("_tl_carry.v").eqNullSafe(F.col("_tl_first.v"))
-    stats = (stats.withColumn("_tl_carry", F.lag("_tl_last").over(wb))
-             .withColumn("_tl_starts", F.col("_tl_inner") + opens.cast("long")))
-    stats = stats.select(*keys, _B, "_tl_carry", F.coalesce(
-        F.sum("_tl_starts").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_tl_off"))
-    prev = F.coalesce(F.col("_tl_lag"), F.col("_tl_carry"))
-    out = (lagged.join(stats, [*keys, _B], "left")
-           .withColumn("prev", prev)
-           .withColumn("is_start", F.col("prev").isNull() | ~F.col("prev.v").eqNullSafe(F.col(value))))
-    running = F.sum(F.col("is_start").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return out.withColumn("run", F.col("_tl_off") + running).drop("_tl_lag", "_tl_carry", "_tl_off")
+    w = Window.partitionBy(*by).orderBy(*order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    row = F.struct(F.col(value).alias("v"), "last", "ended_at")
+    rows = df.withColumns({"_tl_prev": F.lag(row).over(w), "_tl_final": F.last(row).over(whole),
+                           "_tl_before": F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)),
+                           "_tl_all": F.sum("n").over(whole)})
+    firsts = rows.where(F.col("_tl_prev").isNull() | F.col("_tl_prev.ended_at").isNotNull()
+                        | ~F.col("_tl_prev.v").eqNullSafe(F.col(value)))
+    following = F.struct(F.col(start).alias("start"), F.col("_tl_before").alias("before"), F.col("_tl_prev").alias("prev"))
+    return (firsts.withColumn("_tl_next", F.lead(following).over(w))
+            .withColumns({"n": F.coalesce("_tl_next.before", "_tl_all") - F.coalesce("_tl_before", F.lit(0)),
+                          "last": F.coalesce("_tl_next.prev.last", "_tl_final.last"),
+                          "ended_at": F.coalesce("_tl_next.prev.ended_at", "_tl_next.start", "_tl_final.ended_at"),
+                          "_tl_opens": F.col("_tl_prev").isNull()})
+            .drop("_tl_prev", "_tl_final", "_tl_before", "_tl_all", "_tl_next"))
+
+
+def bucket_runs(df: DataFrame, keys: list[str], order: list[str], value: str, start: str, bucket: Column) -> DataFrame:
+    """Runs of equal ``value`` (nulls equal) within each bucket: the columns of
+    their first row, with ``n`` (the sum of column ``n``), ``last`` (the ``order``
+    columns of their last row) and ``ended_at`` (``start`` of the row after it;
+    null at the end of a bucket).  Rows without a key or bucket are left out.
+
+    Windows over (keys, bucket) find them without a join or an aggregate, so the
+    rows are shuffled once and sorted once."""
+    parted = df if _B in df.columns else partition_by_bucket(df, keys, bucket)
+    known = parted.dropna(subset=[*keys, _B]).withColumns(
+        {"last": F.struct(*order), "ended_at": F.lit(None).cast(df.schema[start].dataType)})
+    return _merged(known, [*keys, _B], order, value, start)
+
+
+def joined_runs(parts: DataFrame, keys: list[str], order: list[str], value: str, start: str) -> DataFrame:
+    """Runs along each key's whole timeline from those of ``bucket_runs``.
+
+    Only the first and the last run of a bucket can go on in another one, so at
+    most two rows per bucket are brought together; all others are complete.
+    ``ended_at`` is null for the last run of each key. ``parts`` is read twice."""
+    at_edge = F.col("_tl_opens") | F.col("ended_at").isNull()
+    joined = _merged(parts.where(at_edge), keys, order, value, start)
+    return parts.where(~at_edge).unionByName(joined).drop(_B, "_tl_opens")
 
 
 def with_totals(df: DataFrame, keys: list[str], order: list[str], values: list[str], bucket: Column) -> DataFrame:

@@ -193,9 +193,9 @@ def replay_buffer(payloads: DataFrame, buffer: str, existing_events: DataFrame,
 
 def sessionize_samples(samples: DataFrame, existing_events: DataFrame, out_base: str) -> DataFrame:
     """Build sessions from samples and append them as events with new ids."""
-    sessions = sessionize(samples)
+    sessions = checkpointed(sessionize(samples))
     append_events(sessions.withColumn("focus_score", F.lit(None).cast("int"))
-                  .withColumn("event_date", F.to_date("start_time")), existing_events, out_base)
+                  .withColumn("event_date", F.to_date("start_time")), existing_events, out_base, stable=True)
     return sessions
 
 

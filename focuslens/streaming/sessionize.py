@@ -6,7 +6,7 @@ delay. Each micro-batch (``foreachBatch``) judges its samples by the largest
 time that arrived before each of them, writes the late ones to a table of their
 own, and adds the others to those pending from earlier batches. Every pending
 sample that is at least the delay older than the newest one is then folded into
-sessions with the same bucketed run numbering as the batch job, since none can
+sessions with the same runs per hour as the batch job, since none can
 arrive before it any more. The open run of each user is carried between batches
 as one row, so the fold never gathers one account's samples into a single task
 or state entry.
@@ -30,8 +30,8 @@ from focuslens import config as C
 from focuslens.functions.classify import with_title_category
 from focuslens.functions.core import ts_lit
 from focuslens.operators.sessions import session_metadata
-from focuslens.operators.timeline import drop_bucket, hour_bucket, with_runs
-from focuslens.session import checkpointed
+from focuslens.operators.timeline import bucket_runs, hour_bucket, joined_runs
+from focuslens.session import written
 
 SAMPLE_SCHEMA = "sample_id bigint, user_id bigint, ts timestamp_ntz, window_title string"
 CAT_TYPE = ("struct<event_type:string, classification:string, platform:string, context:string, "
@@ -84,26 +84,16 @@ def fold_ready(ready: DataFrame, open_runs: DataFrame, min_samples: int = C.MIN_
     real = cat.select("user_id", "sample_id", "ts", "atype", F.lit(1).cast("bigint").alias("w"),
                       F.col("ts").alias("first_ts"), F.col("window_title").alias("first_title"),
                       F.col("cat").alias("first_cat"))
-    rows = real.unionByName(open_runs.select(*real.columns))
-    numbered = drop_bucket(with_runs(rows, ["user_id"], ["ts", "sample_id"], "atype", hour_bucket("ts")))
-    order = F.struct("ts", "sample_id")
-    runs = numbered.groupBy("user_id", "run").agg(
-        F.sum("w").alias("n"),
-        F.min_by(F.struct("first_ts", "first_title", "first_cat", "atype"), order).alias("first"),
-        F.max_by(F.struct("ts", "sample_id"), order).alias("last"))
+    rows = real.unionByName(open_runs.select(*real.columns)).withColumnRenamed("w", "n")
+    timeline = ["user_id"], ["ts", "sample_id"], "atype", "first_ts"
     # Both the ended sessions and the new open runs come from this table.
-    runs = checkpointed(runs)
-    nxt = runs.select("user_id", (F.col("run") - 1).alias("run"), F.col("first.first_ts").alias("emitted_at"))
-    closed = runs.join(nxt, ["user_id", "run"])
-    sessions = (closed.where(F.col("first.atype").isNotNull() & (F.col("n") >= min_samples))
-                .select("user_id", F.col("first.atype").alias("event_type"),
-                        F.col("first.first_ts").alias("start_time"), "emitted_at",
-                        F.col("n").cast("int").alias("duration_minutes"),
-                        session_metadata(F.col("first.first_cat"), F.col("first.first_title")).alias("metadata")))
-    still_open = runs.join(nxt, ["user_id", "run"], "left_anti").select(
-        "user_id", F.col("last.sample_id").alias("sample_id"), F.col("last.ts").alias("ts"),
-        F.col("first.atype").alias("atype"), F.col("n").alias("w"), F.col("first.first_ts").alias("first_ts"),
-        F.col("first.first_title").alias("first_title"), F.col("first.first_cat").alias("first_cat"))
+    runs = joined_runs(written(bucket_runs(rows, *timeline, hour_bucket("ts")), "bucket-runs"), *timeline)
+    sessions = (runs.where(F.col("ended_at").isNotNull() & F.col("atype").isNotNull() & (F.col("n") >= min_samples))
+                .select("user_id", F.col("atype").alias("event_type"), F.col("first_ts").alias("start_time"),
+                        F.col("ended_at").alias("emitted_at"), F.col("n").cast("int").alias("duration_minutes"),
+                        session_metadata(F.col("first_cat"), F.col("first_title")).alias("metadata")))
+    still_open = runs.where(F.col("ended_at").isNull()).select(
+        "user_id", "last.sample_id", "last.ts", "atype", F.col("n").alias("w"), "first_ts", "first_title", "first_cat")
     return sessions, still_open
 
 

@@ -8,7 +8,8 @@ import json
 import random
 from datetime import datetime, timedelta
 
-from focuslens.operators.sessions import sessionize
+from focuslens.operators import timeline
+from focuslens.operators.sessions import label_samples, sessionize
 from focuslens.operators.timeline import hour_bucket, with_previous
 
 # Window titles made up for the test.
@@ -84,6 +85,16 @@ def test_sessionize_matches_poller_loop(spark):
     assert got
 
 
+def test_more_samples_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "ROWS_PER_TASK", 50)
+    rows = make_samples(seed=8)
+    df = spark.createDataFrame(rows, "sample_id long, user_id long, ts timestamp_ntz, window_title string")
+    assert label_samples(df).rdd.getNumPartitions() == len(rows) // 50 + 1
+    got = {(r.user_id, r.event_type, r.start_time, r.emitted_at, r.duration_minutes,
+            json.loads(r.metadata)["raw_title"]) for r in sessionize(df).collect()}
+    assert got == brute(rows)
+
+
 def test_previous_row_crosses_bucket_edges(spark):
     base = datetime(2024, 1, 1, 0, 0)
     rows = [(1, i, base + timedelta(minutes=37 * i)) for i in range(40)] + [(2, 100, base)]
