@@ -111,11 +111,12 @@ def evaluate_recommendations(logs: DataFrame, ev: DataFrame, users: DataFrame, o
 
 
 def export_user_data(tables: dict[str, DataFrame], out_base: str) -> DataFrame:
-    """Write everything stored about each user as JSON lines in a folder per
-    user. Returns the exported records."""
+    """Write everything stored about each user as compressed JSON lines in a
+    folder per user. Returns the exported records, read back from there."""
+    path = f"{out_base.rstrip('/')}/users"
     records = U.user_records(tables)
-    U.write_user_files(records, f"{out_base.rstrip('/')}/users")
-    return records
+    U.write_user_files(records, path, "gzip")
+    return U.read_user_files(_spark(records), path)
 
 
 def append_events(events: DataFrame, existing_events: DataFrame, out_base: str, name: str = "activity_events",

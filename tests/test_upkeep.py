@@ -9,6 +9,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from focuslens.operators import upkeep
 from focuslens.operators.graph import leverage_recommendations, node_scores
 from focuslens.operators.upkeep import distinct_events, user_records, write_user_files
 from focuslens.plans import jobs as J
@@ -63,6 +64,21 @@ def test_records_keep_every_value(spark, tmp_path):
         assert all(got[x["section"], x["record_id"]] == (user, x["record"]) for x in lines)
 
 
+def test_export_is_compressed_and_read_back(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upkeep, "ROWS_PER_TASK", 30)
+    titles = ['x","record":{}}', "a\u2028b\r\nc\u0085", None, ""]
+    samples = [(i, 1 if i < 100 else i, titles[i % 4]) for i in range(120)]
+    tables = {"profiles": spark.createDataFrame([(1, "ann"), (500, None)], "user_id long, handle string"),
+              "focus_samples": spark.createDataFrame(samples + samples[:50], "sample_id long, user_id long, window_title string")}
+    records = J.export_user_data(tables, str(tmp_path))
+    got = sorted((r.section, r.record_id, r.user_id, str(json.loads(r.record))) for r in records.collect())
+    want = [("focus_samples", i, u, str({"sample_id": i, "user_id": u, "window_title": t})) for i, u, t in samples]
+    assert got == want + [("profiles", u, u, str({"user_id": u, "handle": h})) for u, h in ((1, "ann"), (500, None))]
+    files = {u: [f for f in os.listdir(f"{tmp_path}/users/user_id={u}") if f.startswith("part-")] for u in (1, 110, 500)}
+    assert all(f.endswith(".gz") for found in files.values() for f in found)
+    assert len(files[1]) > 1 and len(files[110]) == len(files[500]) == 1
+
+
 def test_users_without_a_graph_are_told(spark):
     edges = spark.createDataFrame([(1, "a", "b", 2.0)], "user_id long, source_label string, target_label string, weight double")
     users = spark.createDataFrame([(1,), (2,)], "user_id long")
